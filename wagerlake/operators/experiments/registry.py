@@ -15,10 +15,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sites a definition may target, and metrics an experiment may use.
-KNOWN_SITES = ("site_a", "site_b", "site_c")
-EXPERIMENT_METRICS = ("sessions_7d", "ggr_usd_7d", "bet_amount_usd_7d",
-                      "withdrawal_to_deposit_ratio_7d", "bonus_claims_30d")
+from wagerlake.operators.domain import EXPERIMENT_METRICS, KNOWN_SITES
+
 SAFE_IDENTIFIER = r"^[A-Za-z0-9][A-Za-z0-9_-]{0,63}\z"
 
 IMAGE_FIELDS = ("name", "owner", "created_by", "updated_by", "state", "game_id", "client_site_id",
@@ -76,14 +74,15 @@ def _unsafe_id(c: Column) -> Column:
 
 
 def _variants_bad(v: Column) -> Column:
-    weights_sum = F.aggregate(v, F.lit(0).cast("decimal(38,18)"),
-                              lambda acc, x: acc + x["weight"].cast("string").cast("decimal(38,18)"))
+    weights_sum = F.aggregate(
+        v, F.lit(0).cast("decimal(30,15)"),
+        lambda acc, x: (acc + x["weight"].cast("string").cast("decimal(30,15)")).cast("decimal(30,15)"))
     return (v.isNull() | (F.size(v) != 2)
             | (F.element_at(v, 1)["name"] != "control")
             | (F.element_at(v, 2)["name"] != "treatment")
             | ~F.forall(v, lambda x: x["weight"].isNotNull() & (x["weight"] > 0)
                         & ~F.isnan(x["weight"]) & (F.abs(x["weight"]) != float("inf")))
-            | (weights_sum != F.lit(1).cast("decimal(38,18)")))
+            | (weights_sum != F.lit(1).cast("decimal(30,15)")))
 
 
 def _guardrails_bad(g: Column) -> Column:

@@ -52,11 +52,9 @@ def player_day_activity(events: DataFrame, end: _dt.date | str | None = None) ->
     (default: the last landing day present), with that day's activity. Idle days
     have 0 and empty arrays; money sums are unrounded with NULLs ignored."""
     regs = first_registrations(events)
-    if end is None:
-        last = events.agg(F.max("dt").alias("_end"))
-    else:
-        last = events.sparkSession.range(1).select(F.lit(end).cast("date").alias("_end"))
-    spine = (regs.crossJoin(F.broadcast(last))
+    last = (events.select(F.max("dt")).scalar() if end is None
+            else F.lit(end).cast("date"))
+    spine = (regs.withColumn("_end", last)
              .where(F.col("registration_date") <= F.col("_end"))
              .select("player_id", "client_site_id", "region", "registration_date",
                      F.explode(F.sequence("registration_date", "_end")).alias("dt")))
@@ -142,12 +140,10 @@ def player_feature_table(player_days: DataFrame) -> DataFrame:
 def player_feature_history(features: DataFrame, as_of: _dt.date | str | None = None,
                            n: int = 10) -> DataFrame:
     """The ``n`` latest snapshots of each player up to ``as_of`` (default: the
-    latest snapshot date), rank 1 for the latest."""
+    latest snapshot date, so no filter), rank 1 for the latest. Spark plans the
+    rank filter as a per-partition group limit before the window."""
     feats = features
-    if as_of is None:
-        top = features.agg(F.max("snapshot_date").alias("_as_of"))
-        feats = feats.crossJoin(F.broadcast(top)).where(F.col("snapshot_date") <= F.col("_as_of"))
-    else:
+    if as_of is not None:
         feats = feats.where(F.col("snapshot_date") <= F.lit(as_of).cast("date"))
     w = Window.partitionBy("player_id").orderBy(F.col("snapshot_date").desc())
     ranked = feats.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)

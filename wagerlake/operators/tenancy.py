@@ -13,27 +13,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def visible_sites(grants: DataFrame, sites: DataFrame) -> DataFrame:
-    """Distinct (principal, client_site_id) pairs a principal may see.
+def _analyst_pairs(grants: DataFrame) -> DataFrame:
+    return (grants.where((F.col("role") == "analyst") & F.col("client_site_id").isNotNull())
+            .select("principal", "client_site_id").distinct())
+
+
+def _operator_names(grants: DataFrame):
+    """Sorted operator principals as one array value (a scalar subquery over
+    the small grants table)."""
+    return (grants.where(F.col("role") == "operator")
+            .select(F.array_sort(F.collect_set("principal"))).scalar())
 
-    ``sites`` lists the sites present in the data (NULL included), which
-    operators see in full."""
-    analysts = (grants.where((F.col("role") == "analyst") & F.col("client_site_id").isNotNull())
-                .select("principal", "client_site_id"))
-    operators = (grants.where(F.col("role") == "operator").select("principal").distinct()
-                 .withColumn("_all", F.lit(1)))
-    all_sites = sites.select("client_site_id").distinct().withColumn("_all", F.lit(1))
-    ops = operators.join(all_sites, "_all").select("principal", "client_site_id")
-    return analysts.unionByName(ops).distinct()
+
+def visible_sites(grants: DataFrame, sites: DataFrame) -> DataFrame:
+    """Distinct (principal, client_site_id) pairs a principal may see: an
+    analyst's granted sites, and for an operator every non-NULL site present
+    in ``sites``."""
+    all_sites = sites.select("client_site_id").where(F.col("client_site_id").isNotNull()).distinct()
+    ops = all_sites.select(F.explode(_operator_names(grants)).alias("principal"), "client_site_id")
+    return _analyst_pairs(grants).unionByName(ops).distinct()
 
 
 def tenant_rows(df: DataFrame, grants: DataFrame) -> DataFrame:
     """Every (principal, row) pair where the principal may see the row's site.
 
-    Repeated grants do not repeat rows; repeated data rows stay repeated."""
-    pairs = visible_sites(grants, df.select("client_site_id"))
-    return df.join(pairs.withColumnRenamed("client_site_id", "_site"),
-                   df["client_site_id"].eqNullSafe(F.col("_site")), "inner").drop("_site")
+    Analyst rows come from an equi-join on the site against the analyst
+    grants, which are bounded by the number of principals and broadcast, so a
+    site holding most rows is never a shuffle hot spot. Operator rows attach
+    the operator names to every row without a join. Repeated grants do not
+    repeat rows; repeated data rows stay repeated; a NULL site is visible to
+    operators only."""
+    pairs = _analyst_pairs(grants).withColumnRenamed("client_site_id", "_site")
+    analysts = df.join(F.broadcast(pairs), df["client_site_id"] == F.col("_site"), "inner").drop("_site")
+    operators = df.select(F.explode(_operator_names(grants)).alias("principal"), *df.columns)
+    return analysts.select("principal", *df.columns).unionByName(operators)
 
 
 def granted_sites(grants: DataFrame, sites: DataFrame) -> DataFrame:

@@ -42,3 +42,24 @@ def checkpoint_folder(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder for one job run's outputs, under the shared
+    checkpoint folder of the session (``spark.checkpoint.dir``).
+
+    On a cluster that setting names shared storage and must be set. Only a
+    local-mode session without it falls back to a new folder under the local
+    temporary directory, which is then also set as its checkpoint folder."""
+    import tempfile
+    import uuid
+
+    base = checkpoint_folder(spark)
+    if not base:
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
+        base = tempfile.mkdtemp(prefix="wagerlake-")
+        spark.sparkContext.setCheckpointDir(base)
+        base = spark.sparkContext.getCheckpointDir() or base
+    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
