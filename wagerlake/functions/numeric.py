@@ -50,3 +50,18 @@ def pct_change(actual: Column, baseline: Column, places: int = 2) -> Column:
 
     The baseline is signed, so a negative baseline flips the sign."""
     return F.round(safe_ratio(actual - baseline, baseline) * 100, places)
+
+
+# Money is summed as exact decimals, so totals do not depend on the order in
+# which partitions are combined, and rounded half-up on the exact sum.
+MONEY = "decimal(38,10)"
+
+
+def money(amount: Column) -> Column:
+    """A US-dollar amount as an exact decimal for summing."""
+    return amount.cast(MONEY)
+
+
+def round_money(total: Column, places: int = 2) -> Column:
+    """A decimal total rounded half-up, returned as a double."""
+    return F.round(total, places).cast("double")

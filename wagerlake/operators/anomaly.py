@@ -142,15 +142,16 @@ def retention_anomalies(weeks: DataFrame, max_weeks: int = 6, min_weeks: int = 4
             F.lit(m).alias("metric"), F.col("cohort_size").alias("n"), F.col(c).alias("x"),
             F.coalesce(F.col("_n0"), F.lit(0)).alias("n0"),
             F.coalesce(F.col(f"_{c}0"), F.lit(0)).alias("x0")) for m, c in RETENTION_METRICS.items()])))
-    p = F.col("x") / F.col("n")
-    p0 = F.col("x0") / F.col("n0")
-    q = (F.col("x") + F.col("x0")) / (F.col("n") + F.col("n0"))
-    root = F.sqrt(q * (F.lit(1.0) - q) * (F.lit(1.0) / F.col("n") + F.lit(1.0) / F.col("n0")))
+    p = F.try_divide(F.col("x"), F.col("n"))
+    p0 = F.try_divide(F.col("x0"), F.col("n0"))
+    q = F.try_divide(F.col("x") + F.col("x0"), F.col("n") + F.col("n0"))
+    root = F.sqrt(q * (F.lit(1.0) - q) * (F.try_divide(F.lit(1.0), F.col("n"))
+                                            + F.try_divide(F.lit(1.0), F.col("n0"))))
     skip = (F.when(F.col("_weeks") < min_weeks, F.lit("insufficient_history"))
             .when((F.col("n") < min_size) | (F.col("n0") < min_size), F.lit("insufficient_cohort_size")))
     tested = long.withColumn("skip_reason", skip).withColumn(
         "_z", F.when(F.col("skip_reason").isNull(),
-                     F.when(root > 0, (p - p0) / root).otherwise(F.lit(0.0))))
+                     F.when(root > 0, F.try_divide(p - p0, root)).otherwise(F.lit(0.0))))
     fired = F.coalesce((F.col("_z") <= z_limit) & ((p0 - p) >= min_drop), F.lit(False))
     tested = tested.withColumn("fired", fired)
     verdict = F.when(F.max(F.col("fired").cast("int")).over(Window.partitionBy("client_site_id")) == 1,

@@ -58,10 +58,12 @@ def normalize_events(raw: DataFrame, fx: Mapping[str, float] = FX_TO_USD) -> Dat
 def sql_round(expr: str, places: int) -> str:
     """DuckDB text that rounds half-up on the decimal value, as Spark's ``round``
     does, rather than on the binary double."""
-    return f"ROUND(CAST(({expr}) AS DECIMAL(38, 9)), {places})::DOUBLE"
+    return f"ROUND(CAST(({expr}) AS DECIMAL(38, 10)), {places})::DOUBLE"
 
 
 # Reference SQL (DuckDB) for the normalised events, over a view ``raw_events``.
+# Money sums in the reference SQL below cast amounts to exact decimals first,
+# the same rule the operators follow.
 NORMALIZED_EVENTS_SQL = """
 SELECT event_id, event_type,
        CAST(TRY_CAST(event_ts AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) AS event_ts,
@@ -78,3 +80,11 @@ SELECT event_id, event_type,
        dt
 FROM raw_events
 """
+
+# The normalised events with the dollar amounts as exact decimals, for sums.
+NORMALIZED_EVENTS_DECIMAL_SQL = f"""
+SELECT * REPLACE (CAST(bet_amount_usd AS DECIMAL(38, 10)) AS bet_amount_usd,
+                  CAST(win_amount_usd AS DECIMAL(38, 10)) AS win_amount_usd,
+                  CAST(amount_usd AS DECIMAL(38, 10)) AS amount_usd)
+FROM ({NORMALIZED_EVENTS_SQL})
+"""

@@ -62,8 +62,8 @@ def chi_square_test(counts: DataFrame) -> DataFrame:
     total = F.col("control_n") + F.col("treatment_n")
     exp_c = total * F.col("control_weight")
     exp_t = total * F.col("treatment_weight")
-    chi2 = (F.pow(F.col("control_n") - exp_c, 2) / exp_c
-            + F.pow(F.col("treatment_n") - exp_t, 2) / exp_t)
+    chi2 = (F.try_divide(F.pow(F.col("control_n") - exp_c, 2), exp_c)
+            + F.try_divide(F.pow(F.col("treatment_n") - exp_t, 2), exp_t))
     chi2 = F.when(total > 0, chi2)
     return counts.withColumn("_chi2", chi2).withColumns({
         "chi2": F.round("_chi2", 4),

@@ -170,22 +170,18 @@ def experiment_lineage(snapshot: DataFrame) -> DataFrame:
     return out
 
 
-def _snapshot_sql() -> str:
-    return """
-    SELECT c.experiment_id, c.image.*, c.sequence AS last_sequence
-    FROM (SELECT DISTINCT ON (experiment_id, sequence) * FROM registry_changes) c
-    WHERE (c.image IS NOT NULL OR c.op = 'REMOVE')
-    QUALIFY ROW_NUMBER() OVER (PARTITION BY c.experiment_id ORDER BY c.sequence DESC) = 1
-    """
-
-
-EXPERIMENT_SNAPSHOT_SQL = f"""
-SELECT experiment_id, name, state, client_site_id, game_id, oec_metric, execution_mode,
-       duration_days, allocation_enabled, started_at, assignment_seed, last_sequence
-FROM ({_snapshot_sql()}) s
-WHERE experiment_id IN (
-    SELECT experiment_id FROM registry_changes
-    WHERE image IS NOT NULL OR op = 'REMOVE'
-    QUALIFY ROW_NUMBER() OVER (PARTITION BY experiment_id ORDER BY sequence DESC) = 1
-      AND op <> 'REMOVE')
+# Reference SQL (DuckDB): the last effective change per experiment, found by
+# ranking rather than by an arg-max aggregate; removed experiments are dropped.
+EXPERIMENT_SNAPSHOT_SQL = """
+WITH eff AS (SELECT DISTINCT ON (experiment_id, sequence) * FROM registry_changes
+             WHERE image IS NOT NULL OR op = 'REMOVE'),
+last AS (SELECT * FROM eff
+         QUALIFY ROW_NUMBER() OVER (PARTITION BY experiment_id ORDER BY sequence DESC) = 1)
+SELECT experiment_id, image.name AS name, image.state AS state,
+       image.client_site_id AS client_site_id, image.game_id AS game_id,
+       image.oec_metric AS oec_metric, image.execution_mode AS execution_mode,
+       image.duration_days AS duration_days, image.allocation_enabled AS allocation_enabled,
+       image.started_at AS started_at, image.assignment_seed AS assignment_seed,
+       sequence AS last_sequence
+FROM last WHERE op <> 'REMOVE'
 """

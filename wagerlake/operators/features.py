@@ -16,7 +16,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagerlake.operators.events import NORMALIZED_EVENTS_SQL, sql_round as _r
+from wagerlake.functions.numeric import money, round_money
+from wagerlake.operators.events import NORMALIZED_EVENTS_DECIMAL_SQL, sql_round as _r
 
 
 def first_registrations(events: DataFrame) -> DataFrame:
@@ -37,10 +38,11 @@ def daily_activity(events: DataFrame) -> DataFrame:
     done = F.col("payload.status") == "completed"
     return events.groupBy("player_id", "dt").agg(
         F.count_if(t == "session_start").alias("sessions"),
-        F.sum(F.when(t == "bet_settled", F.col("bet_amount_usd"))).alias("bet_amount_usd"),
-        F.sum(F.when(t == "bet_settled", F.col("win_amount_usd"))).alias("win_amount_usd"),
-        F.sum(F.when((t == "deposit") & done, F.col("amount_usd"))).alias("deposit_amount_usd"),
-        F.sum(F.when((t == "withdrawal") & done, F.col("amount_usd"))).alias("withdrawal_amount_usd"),
+        F.sum(F.when(t == "bet_settled", money(F.col("bet_amount_usd")))).alias("bet_amount_usd"),
+        F.sum(F.when(t == "bet_settled", money(F.col("win_amount_usd")))).alias("win_amount_usd"),
+        F.sum(F.when((t == "deposit") & done, money(F.col("amount_usd")))).alias("deposit_amount_usd"),
+        F.sum(F.when((t == "withdrawal") & done, money(F.col("amount_usd"))))
+        .alias("withdrawal_amount_usd"),
         F.count_if(t == "bonus_claimed").alias("bonus_claims"),
         F.array_sort(F.collect_set("device_id")).alias("device_ids"),
         F.array_sort(F.collect_set("ip_hash")).alias("ip_hashes"),
@@ -64,10 +66,11 @@ def player_day_activity(events: DataFrame, end: _dt.date | str | None = None) ->
     return joined.select(
         "player_id", "dt", "client_site_id", "region", "registration_date",
         F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"),
-        F.coalesce("bet_amount_usd", F.lit(0.0)).alias("bet_amount_usd"),
-        F.coalesce("win_amount_usd", F.lit(0.0)).alias("win_amount_usd"),
-        F.coalesce("deposit_amount_usd", F.lit(0.0)).alias("deposit_amount_usd"),
-        F.coalesce("withdrawal_amount_usd", F.lit(0.0)).alias("withdrawal_amount_usd"),
+        F.coalesce(F.col("bet_amount_usd").cast("double"), F.lit(0.0)).alias("bet_amount_usd"),
+        F.coalesce(F.col("win_amount_usd").cast("double"), F.lit(0.0)).alias("win_amount_usd"),
+        F.coalesce(F.col("deposit_amount_usd").cast("double"), F.lit(0.0)).alias("deposit_amount_usd"),
+        F.coalesce(F.col("withdrawal_amount_usd").cast("double"), F.lit(0.0))
+        .alias("withdrawal_amount_usd"),
         F.coalesce("bonus_claims", F.lit(0)).cast("long").alias("bonus_claims"),
         F.coalesce("device_ids", empty).alias("device_ids"),
         F.coalesce("ip_hashes", empty).alias("ip_hashes"),
@@ -91,19 +94,20 @@ def player_features(player_days: DataFrame) -> DataFrame:
     sums = {}
     for name in ("bet_amount_usd", "deposit_amount_usd", "withdrawal_amount_usd"):
         for n in (1, 7, 30):
-            sums[(name, n)] = F.sum(name).over(_trail(n))
-    win7 = F.sum("win_amount_usd").over(_trail(7))
+            sums[(name, n)] = F.sum(money(F.col(name))).over(_trail(n))
+    win7 = F.sum(money(F.col("win_amount_usd"))).over(_trail(7))
     for name in ("bet_amount_usd", "deposit_amount_usd", "withdrawal_amount_usd"):
         for n in (1, 7, 30):
-            cols.append(F.round(sums[(name, n)], 2).alias(f"{name}_{n}d"))
+            cols.append(round_money(sums[(name, n)]).alias(f"{name}_{n}d"))
     dep7, wd7 = sums[("deposit_amount_usd", 7)], sums[("withdrawal_amount_usd", 7)]
+    net = F.sum(money(F.col("deposit_amount_usd")) - money(F.col("withdrawal_amount_usd"))).over(life)
     cols += [
-        F.round(win7, 2).alias("win_amount_usd_7d"),
-        F.round(sums[("bet_amount_usd", 7)] - win7, 2).alias("ggr_usd_7d"),
+        round_money(win7).alias("win_amount_usd_7d"),
+        round_money(sums[("bet_amount_usd", 7)] - win7).alias("ggr_usd_7d"),
         F.sum("bonus_claims").over(_trail(30)).cast("long").alias("bonus_claims_30d"),
-        F.round(F.sum(F.col("deposit_amount_usd") - F.col("withdrawal_amount_usd")).over(life), 2)
-        .alias("net_deposit_lifetime_usd"),
-        F.round(F.when(dep7 > 0.01, wd7 / dep7), 4).alias("withdrawal_to_deposit_ratio_7d"),
+        round_money(net).alias("net_deposit_lifetime_usd"),
+        F.when(dep7 > 0.01, F.round(F.try_divide(wd7.cast("double"), dep7.cast("double")), 4))
+        .alias("withdrawal_to_deposit_ratio_7d"),
     ]
     feats = player_days.select(
         F.col("dt").alias("snapshot_date"), "player_id", "client_site_id", "region",
@@ -154,7 +158,7 @@ def player_feature_history(features: DataFrame, as_of: _dt.date | str | None = N
 
 # Reference SQL (DuckDB): a calendar spine joined to per-measure aggregates.
 PLAYER_DAY_ACTIVITY_SQL = f"""
-WITH ev AS ({NORMALIZED_EVENTS_SQL}),
+WITH ev AS ({NORMALIZED_EVENTS_DECIMAL_SQL}),
 reg AS (SELECT player_id, arg_min(client_site_id, (dt, event_ts, event_id)) AS client_site_id,
                arg_min(region, (dt, event_ts, event_id)) AS region,
                MIN(dt) AS registration_date
@@ -173,16 +177,16 @@ act AS (SELECT player_id, dt,
           list_sort(list_distinct(list(ip_hash) FILTER (WHERE ip_hash IS NOT NULL))) AS ip
         FROM ev GROUP BY player_id, dt)
 SELECT s.player_id, s.dt, s.client_site_id, s.region, s.registration_date,
-       COALESCE(a.sessions, 0)::BIGINT AS sessions, COALESCE(a.bet, 0) AS bet_amount_usd,
-       COALESCE(a.win, 0) AS win_amount_usd, COALESCE(a.dep, 0) AS deposit_amount_usd,
-       COALESCE(a.wd, 0) AS withdrawal_amount_usd, COALESCE(a.bonus, 0)::BIGINT AS bonus_claims,
+       COALESCE(a.sessions, 0)::BIGINT AS sessions, COALESCE(a.bet, 0)::DOUBLE AS bet_amount_usd,
+       COALESCE(a.win, 0)::DOUBLE AS win_amount_usd, COALESCE(a.dep, 0)::DOUBLE AS deposit_amount_usd,
+       COALESCE(a.wd, 0)::DOUBLE AS withdrawal_amount_usd, COALESCE(a.bonus, 0)::BIGINT AS bonus_claims,
        COALESCE(a.dev, []::VARCHAR[]) AS device_ids, COALESCE(a.ip, []::VARCHAR[]) AS ip_hashes
 FROM spine s LEFT JOIN act a USING (player_id, dt)
 """
 
 
 def _sum_sql(col: str, n: int) -> str:
-    return f"SUM({col}) OVER (PARTITION BY player_id ORDER BY dt ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    return f"SUM(CAST({col} AS DECIMAL(38, 10))) OVER (PARTITION BY player_id ORDER BY dt ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
 
 
 PLAYER_FEATURES_SQL = f"""
@@ -204,9 +208,9 @@ SELECT dt AS snapshot_date, player_id, client_site_id, region,
        {_r(_sum_sql('win_amount_usd', 7), 2)} AS win_amount_usd_7d,
        {_r(_sum_sql('bet_amount_usd', 7) + ' - ' + _sum_sql('win_amount_usd', 7), 2)} AS ggr_usd_7d,
        {_sum_sql('bonus_claims', 30)}::BIGINT AS bonus_claims_30d,
-       {_r('SUM(deposit_amount_usd - withdrawal_amount_usd) OVER (PARTITION BY player_id ORDER BY dt ROWS UNBOUNDED PRECEDING)', 2)}
+       {_r('SUM(CAST(deposit_amount_usd AS DECIMAL(38, 10)) - CAST(withdrawal_amount_usd AS DECIMAL(38, 10))) OVER (PARTITION BY player_id ORDER BY dt ROWS UNBOUNDED PRECEDING)', 2)}
            AS net_deposit_lifetime_usd,
-       {_r(f"CASE WHEN {_sum_sql('deposit_amount_usd', 7)} > 0.01 THEN {_sum_sql('withdrawal_amount_usd', 7)} / {_sum_sql('deposit_amount_usd', 7)} END", 4)}
+       {_r(f"CASE WHEN {_sum_sql('deposit_amount_usd', 7)} > 0.01 THEN {_sum_sql('withdrawal_amount_usd', 7)}::DOUBLE / {_sum_sql('deposit_amount_usd', 7)}::DOUBLE END", 4)}
            AS withdrawal_to_deposit_ratio_7d
 FROM p
 """

@@ -145,7 +145,11 @@ def experiment_run_job(spark: SparkSession, folder: str) -> DataFrame:
     analysis results of analysed experiments as a table; stopped experiments
     get no analysis. Returns one row per experiment."""
     root = work_folder(spark, "experiment-run")
-    feats = inputs.features(spark, folder)
+    # The feature table feeds assignment, monitoring and analysis: it is
+    # written once and read back, which also cuts the lineage of every later step.
+    inputs.features(spark, folder).write.mode("overwrite").partitionBy("snapshot_date") \
+        .parquet(f"{root}/features")
+    feats = spark.read.parquet(f"{root}/features")
     exps = inputs.experiments(spark, folder)
     assignments = _assignments(spark, folder, feats)
     (assignments.write.mode("overwrite").partitionBy("experiment_id")
