@@ -50,7 +50,8 @@ def experiment_snapshot(changes: DataFrame) -> DataFrame:
     """The headline columns of the current registry."""
     return registry_snapshot(changes).select(
         "experiment_id", "name", "state", "client_site_id", "game_id", "oec_metric",
-        "execution_mode", "duration_days", "allocation_enabled", "started_at",
+        "execution_mode", "duration_days", "allocation_enabled",
+        F.col("started_at").cast("timestamp").alias("started_at"),
         "assignment_seed", "last_sequence")
 
 
