@@ -41,13 +41,14 @@ def assign_variants(features: DataFrame, experiments: DataFrame) -> DataFrame:
     audience site with ``sessions_7d > 0`` in the snapshot of the start date.
 
     ``experiments`` is the output of ``started_experiments``. The join is on
-    (snapshot day, site); the registry side is small, so adaptive execution
-    broadcasts it when its measured size allows."""
+    (snapshot day, site): shuffling on those keys would put every player of a
+    site and day into one task, so the registry side, bounded by the number
+    of experiments, is broadcast and the feature rows stay where they are."""
     exps = experiments.select("experiment_id", "start_date", "audience_site", "seed", "variants")
     eligible = features.where(F.col("sessions_7d") > 0).select(
         "player_id", F.col("snapshot_date").alias("start_date"),
         F.col("client_site_id").alias("audience_site"))
-    joined = eligible.join(exps, ["start_date", "audience_site"], "inner")
+    joined = eligible.join(F.broadcast(exps), ["start_date", "audience_site"], "inner")
     bucket = bucket_of(F.col("experiment_id"), F.col("seed"), F.col("player_id"))
     return joined.select(
         "experiment_id", "player_id", bucket.alias("bucket"),

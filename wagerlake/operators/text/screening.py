@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagerlake.functions.ranking import split_position
 from wagerlake.operators.domain import KNOWN_GAMES, KNOWN_SITES
 
 # Kinds of secret and the patterns that find them: an assignment to a word
@@ -84,15 +85,19 @@ QUOTA_AUDIENCES = ("site_a", "site_b", "site_c", "operator")
 def daily_quota(requests: DataFrame, limit: int = 50) -> DataFrame:
     """The first ``limit`` valid requests per audience and UTC day are
     ``accepted``, later ones ``over_quota``; invalid ones (unknown audience or
-    blank question) are ``invalid`` and use no quota. Spark evaluates the
-    numbering per (audience, day) partition, so no global order is needed."""
+    blank question) are ``invalid`` and use no quota.
+
+    Positions are numbered per (audience, day) in minute pieces with offsets
+    (``split_position``), so one audience sending most of a day's traffic is
+    still numbered by many tasks."""
     valid = (F.coalesce(F.col("audience").isin(*QUOTA_AUDIENCES), F.lit(False))
              & F.coalesce(F.trim(F.col("question")) != "", F.lit(False)))
     r = requests.select("request_id", "audience", "asked_at",
                         F.to_date("asked_at").alias("day"), valid.alias("_valid"))
-    w = Window.partitionBy("audience", "day", "_valid").orderBy("asked_at", "request_id")
-    pos = F.when(F.col("_valid"), F.row_number().over(w))
-    r = r.withColumn("position", pos.cast("int"))
+    ok = split_position(r.where(F.col("_valid")), ["audience", "day"],
+                        [F.col("asked_at"), F.col("request_id")], F.date_trunc("minute", "asked_at"))
+    bad = r.where(~F.col("_valid")).withColumn("position", F.lit(None).cast("int"))
+    r = ok.unionByName(bad)
     status = (F.when(~F.col("_valid"), F.lit("invalid"))
               .when(F.col("position") <= limit, F.lit("accepted")).otherwise(F.lit("over_quota")))
     return r.select("request_id", "audience", "day", "position", status.alias("quota_status"))
