@@ -37,6 +37,11 @@ def test_incident_transitions(spark):
     assert b.updated_by == "q" and b.updated_at == t + dt.timedelta(hours=3)
     a = out["site_a#2026-06-10T13"]
     assert (a.status, a.applied_requests, a.rejected_requests, a.updated_at) == ("DETECTED", 0, 1, h)
+    log = {r.request_id: (r.outcome, r.status_after)
+           for r in anomaly.incident_request_log(alerts, reqs).collect()}
+    assert log == {1: ("not_next_status", None), 2: ("applied", "INVESTIGATING"),
+                   3: ("not_next_status", None), 4: ("applied", "RESOLVED"),
+                   5: ("unknown_incident", None), 6: ("not_next_status", None)}
 
 
 def test_latest_incidents_true_top_k(spark):

@@ -11,7 +11,7 @@ def ewma_fold(history: Column, alpha: float) -> Column:
 
     The average starts at the oldest value, so it is recomputed from scratch for
     every array it is given. An empty or NULL array gives NULL."""
-    first = F.element_at(history, 1).cast("double")
+    first = F.try_element_at(history, F.lit(1)).cast("double")
     rest = F.slice(history, 2, F.greatest(F.size(history) - 1, F.lit(1)))
     rest = F.when(F.size(history) > 1, rest).otherwise(F.array().cast("array<double>"))
     return F.when(F.size(history) > 0, F.aggregate(

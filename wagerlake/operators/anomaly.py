@@ -206,6 +206,30 @@ def incident_ledger(alerts: DataFrame, requests: DataFrame) -> DataFrame:
         (F.coalesce(F.col("_total"), F.lit(0)) - applied).cast("long").alias("rejected_requests"))
 
 
+def incident_request_log(incidents: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every status request with its outcome: ``applied`` (the first request
+    for the next status), ``unknown_incident`` (no alerted site-hour has that
+    exact id) or ``not_next_status``; with the status it led to."""
+    order = F.struct("requested_at", "request_id")
+    known = incidents.select("incident_id", F.lit(True).alias("_known")).distinct()
+    r = requests.join(known, "incident_id", "left")
+    inc = Window.partitionBy("incident_id")
+    first_inv = F.min(F.when((F.col("requested_status") == "INVESTIGATING") & F.col("_known"), order)).over(inc)
+    r = r.withColumn("_inv", first_inv)
+    after = ((F.col("requested_status") == "RESOLVED") & F.col("_known") & F.col("_inv").isNotNull()
+             & (order > F.col("_inv")))
+    r = r.withColumn("_res", F.min(F.when(after, order)).over(inc))
+    applied_inv = order == F.col("_inv")
+    applied_res = order == F.col("_res")
+    return r.select(
+        "request_id", "requested_at", "principal", "incident_id", "requested_status",
+        F.when(~F.coalesce(F.col("_known"), F.lit(False)), F.lit("unknown_incident"))
+        .when(F.coalesce(applied_inv | applied_res, F.lit(False)), F.lit("applied"))
+        .otherwise(F.lit("not_next_status")).alias("outcome"),
+        F.when(F.coalesce(applied_inv, F.lit(False)), F.lit("INVESTIGATING"))
+        .when(F.coalesce(applied_res, F.lit(False)), F.lit("RESOLVED")).alias("status_after"))
+
+
 def latest_incidents(incidents: DataFrame, visible: DataFrame, n: int = 100) -> DataFrame:
     """Per principal, its visible incidents newest first (then by id), the
     first ``n``. ``visible`` holds (principal, client_site_id) pairs. Spark

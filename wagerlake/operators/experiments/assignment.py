@@ -33,7 +33,7 @@ def variant_for(bucket: Column, variants: Column) -> Column:
             F.coalesce(acc["name"],
                        F.when(bucket < acc["cum"] + v["weight"] * 10000, v["name"])).alias("name")),
         lambda acc: acc["name"])
-    return F.coalesce(picked, F.element_at(variants, -1)["name"])
+    return F.coalesce(picked, F.try_element_at(variants, F.lit(-1))["name"])
 
 
 def assign_variants(features: DataFrame, experiments: DataFrame) -> DataFrame:
@@ -81,8 +81,8 @@ def arm_counts(experiments: DataFrame, members: DataFrame) -> DataFrame:
                     F.count_if(F.col("variant") == "treatment").alias("treatment_n")))
     weights = experiments.select(
         "experiment_id",
-        F.element_at("variants", 1)["weight"].alias("control_weight"),
-        F.element_at("variants", 2)["weight"].alias("treatment_weight"))
+        F.try_element_at(F.col("variants"), F.lit(1))["weight"].alias("control_weight"),
+        F.try_element_at(F.col("variants"), F.lit(2))["weight"].alias("treatment_weight"))
     return weights.join(per_arm, "experiment_id", "left").select(
         "experiment_id", "control_weight", "treatment_weight",
         F.coalesce("control_n", F.lit(0)).cast("long").alias("control_n"),

@@ -129,8 +129,9 @@ def exposure_srm_by_day(exposures: DataFrame, experiments: DataFrame, min_n: int
     """The exposure sample-ratio test as of the end of every day of each live
     experiment's run (start + 1 to start + duration), over exposures so far.
 
-    Each player's first exposure day per arm is found once; cumulative arm
-    counts are running sums over the days, so no day re-reads the log."""
+    Each player's first exposure day per arm is found once and counted per
+    day; each check day then sums the (few) daily counts up to it, so the
+    exposure log itself is read once whatever the length of the run."""
     live = experiments.where(F.col("execution_mode") == "live")
     days = live.select("experiment_id", F.explode(F.sequence(
         F.date_add("start_date", 1), F.date_add("start_date", F.col("duration_days")))).alias("check_date"))
@@ -150,8 +151,8 @@ def exposure_srm_by_day(exposures: DataFrame, experiments: DataFrame, min_n: int
         .agg(F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("control_n"),
              F.coalesce(F.sum("_t"), F.lit(0)).cast("long").alias("treatment_n"))
     weights = live.select("experiment_id",
-                          F.element_at("variants", 1)["weight"].alias("control_weight"),
-                          F.element_at("variants", 2)["weight"].alias("treatment_weight"))
+                          F.try_element_at(F.col("variants"), F.lit(1))["weight"].alias("control_weight"),
+                          F.try_element_at(F.col("variants"), F.lit(2))["weight"].alias("treatment_weight"))
     tested = chi_square_test(per_day.join(weights, "experiment_id")).join(
         second_arm, "experiment_id", "left")
     total = F.col("control_n") + F.col("treatment_n")

@@ -79,8 +79,8 @@ def _variants_bad(v: Column) -> Column:
         v, F.lit(0).cast("decimal(30,15)"),
         lambda acc, x: (acc + x["weight"].cast("string").cast("decimal(30,15)")).cast("decimal(30,15)"))
     return (v.isNull() | (F.size(v) != 2)
-            | (F.element_at(v, 1)["name"] != "control")
-            | (F.element_at(v, 2)["name"] != "treatment")
+            | (F.try_element_at(v, F.lit(1))["name"] != "control")
+            | (F.try_element_at(v, F.lit(2))["name"] != "treatment")
             | ~F.forall(v, lambda x: x["weight"].isNotNull() & (x["weight"] > 0)
                         & ~F.isnan(x["weight"]) & (F.abs(x["weight"]) != float("inf")))
             | (weights_sum != F.lit(1).cast("decimal(30,15)")))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagerlake.functions.numeric import money
 from wagerlake.operators.domain import KNOWN_GAMES, KNOWN_SITES
 
 # Catalogue of governed metrics: unit, source table (site level and per game).
@@ -94,10 +95,11 @@ def game_days(events: DataFrame) -> DataFrame:
     settled bets, distinct session players (NULL on a day without sessions)
     and that day's GGR per session player (0 when none)."""
     t = F.col("event_type")
-    bet = F.coalesce(F.col("bet_amount_usd"), F.lit(0.0)) - F.coalesce(F.col("win_amount_usd"), F.lit(0.0))
+    zero = money(F.lit(0))
+    bet = F.coalesce(money(F.col("bet_amount_usd")), zero) - F.coalesce(money(F.col("win_amount_usd")), zero)
     day = (events.where(F.col("game_id").isNotNull())
            .groupBy("client_site_id", "game_id", "dt")
-           .agg(F.coalesce(F.sum(F.when(t == "bet_settled", bet)), F.lit(0.0)).alias("ggr"),
+           .agg(F.coalesce(F.sum(F.when(t == "bet_settled", bet)), zero).cast("double").alias("ggr"),
                 F.count_distinct(F.when(t == "session_start", F.col("player_id"))).alias("_players"),
                 F.count_if(t == "session_start").alias("_sessions")))
     return day.select(

@@ -60,6 +60,10 @@ def exposure_srm(spark: SparkSession, folder: str) -> DataFrame:
     return exposure_ops.exposure_srm(_exposures(spark, folder), inputs.experiments(spark, folder))
 
 
+def exposure_srm_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return exposure_ops.exposure_srm_by_day(_exposures(spark, folder), inputs.experiments(spark, folder))
+
+
 def replay_guardrails(spark: SparkSession, folder: str) -> DataFrame:
     feats = inputs.features(spark, folder)
     return monitor_ops.replay_guardrails(feats, _assignments(spark, folder, feats),

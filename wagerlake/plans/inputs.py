@@ -17,10 +17,14 @@ from wagerlake.operators.experiments.registry import (registry_snapshot, started
 from wagerlake.operators.features import player_day_activity, player_feature_table
 from wagerlake.operators.kpi import daily_kpi, hourly_kpi, intraday_cumulative, same_hour_baseline
 from wagerlake.operators.tenancy import visible_sites
+from wagerlake.session import use_utc
 from wagerlake.sources.tables import read_table
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read an input table. Day and hour arithmetic throughout is in UTC, so
+    the session time zone is pinned to UTC first."""
+    use_utc(spark)
     return read_table(spark, folder, name)
 
 

@@ -48,6 +48,11 @@ def incident_ledger(spark: SparkSession, folder: str) -> DataFrame:
                                        inputs.table(spark, folder, "incident_requests"))
 
 
+def incident_request_log(spark: SparkSession, folder: str) -> DataFrame:
+    return anomaly_ops.incident_request_log(_all_hour_alerts(spark, folder),
+                                            inputs.table(spark, folder, "incident_requests"))
+
+
 def latest_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return anomaly_ops.latest_incidents(incident_ledger(spark, folder), inputs.visible(spark, folder))
 
