@@ -147,14 +147,20 @@ def experiment_run_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run every started experiment end to end. Assignments are written as
     JSON Lines per experiment, recorded exposures by exposure day, and the
     analysis results of analysed experiments as a table; stopped experiments
-    get no analysis. Returns one row per experiment."""
+    get no analysis. Returns one row per experiment.
+
+    Each stage's output (features, experiments, assignments, exposures, end
+    states) is written to the run folder and read back before the next stage,
+    which keeps every plan short and lets a failed run resume from storage
+    rather than from the raw events."""
     root = work_folder(spark, "experiment-run")
     # The feature table feeds assignment, monitoring and analysis: it is
     # written once and read back, which also cuts the lineage of every later step.
     inputs.features(spark, folder).write.mode("overwrite").partitionBy("snapshot_date") \
         .parquet(f"{root}/features")
     feats = spark.read.parquet(f"{root}/features")
-    exps = inputs.experiments(spark, folder)
+    inputs.experiments(spark, folder).write.mode("overwrite").parquet(f"{root}/experiments")
+    exps = spark.read.parquet(f"{root}/experiments")
     assignments = _assignments(spark, folder, feats)
     (assignments.write.mode("overwrite").partitionBy("experiment_id")
      .json(f"{root}/assignments"))
@@ -171,6 +177,8 @@ def experiment_run_job(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["experiment_id", "check_date", "metric", "breached"]
     outcomes = monitor_ops.experiment_outcomes(exps, srm, srm_days,
                                                replay.select(*cols).unionByName(live.select(*cols)))
+    outcomes.write.mode("overwrite").parquet(f"{root}/outcomes")
+    outcomes = spark.read.parquet(f"{root}/outcomes")
     analysed = outcomes.where(F.col("analysed")).select("experiment_id")
     cohort = analysis_ops.analysis_cohort(exps.join(analysed, "experiment_id", "left_semi"),
                                           assignments, exposures)
