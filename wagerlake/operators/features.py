@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagerlake.functions.numeric import money, round_money
@@ -81,64 +81,74 @@ def _trail(n: int):
     return Window.partitionBy("player_id").orderBy("dt").rowsBetween(1 - n, 0)
 
 
-def player_features(player_days: DataFrame) -> DataFrame:
-    """Daily feature snapshot: trailing 1/7/30-day sums including the snapshot
-    day, tenure, lifetime net deposits and the 7-day cash-out ratio.
+FEATURE_ORDER = (
+    "snapshot_date", "player_id", "client_site_id", "region", "days_since_registration",
+    "sessions_1d", "sessions_7d", "sessions_30d",
+    "bet_amount_usd_1d", "bet_amount_usd_7d", "bet_amount_usd_30d",
+    "deposit_amount_usd_1d", "deposit_amount_usd_7d", "deposit_amount_usd_30d",
+    "withdrawal_amount_usd_1d", "withdrawal_amount_usd_7d", "withdrawal_amount_usd_30d",
+    "win_amount_usd_7d", "ggr_usd_7d", "bonus_claims_30d", "net_deposit_lifetime_usd",
+    "withdrawal_to_deposit_ratio_7d")
+
 
-    Money has 2 places; the ratio has 4 and is NULL unless 7-day deposits > 0.01."""
+def _feature_columns() -> list[Column]:
+    """The feature columns, in table order, as window expressions over a
+    player-day table."""
     life = (Window.partitionBy("player_id").orderBy("dt")
             .rowsBetween(Window.unboundedPreceding, 0))
-    cols = []
+    cols = {
+        "snapshot_date": F.col("dt"),
+        "player_id": F.col("player_id"),
+        "client_site_id": F.col("client_site_id"),
+        "region": F.col("region"),
+        "days_since_registration": F.datediff("dt", "registration_date").cast("long"),
+    }
     for n in (1, 7, 30):
-        cols.append(F.sum("sessions").over(_trail(n)).cast("long").alias(f"sessions_{n}d"))
+        cols[f"sessions_{n}d"] = F.sum("sessions").over(_trail(n)).cast("long")
     sums = {}
     for name in ("bet_amount_usd", "deposit_amount_usd", "withdrawal_amount_usd"):
         for n in (1, 7, 30):
             sums[(name, n)] = F.sum(money(F.col(name))).over(_trail(n))
+            cols[f"{name}_{n}d"] = round_money(sums[(name, n)])
     win7 = F.sum(money(F.col("win_amount_usd"))).over(_trail(7))
-    for name in ("bet_amount_usd", "deposit_amount_usd", "withdrawal_amount_usd"):
-        for n in (1, 7, 30):
-            cols.append(round_money(sums[(name, n)]).alias(f"{name}_{n}d"))
     dep7, wd7 = sums[("deposit_amount_usd", 7)], sums[("withdrawal_amount_usd", 7)]
     net = F.sum(money(F.col("deposit_amount_usd")) - money(F.col("withdrawal_amount_usd"))).over(life)
-    cols += [
-        round_money(win7).alias("win_amount_usd_7d"),
-        round_money(sums[("bet_amount_usd", 7)] - win7).alias("ggr_usd_7d"),
-        F.sum("bonus_claims").over(_trail(30)).cast("long").alias("bonus_claims_30d"),
-        round_money(net).alias("net_deposit_lifetime_usd"),
-        F.when(dep7 > 0.01, F.round(F.try_divide(wd7.cast("double"), dep7.cast("double")), 4))
-        .alias("withdrawal_to_deposit_ratio_7d"),
-    ]
-    feats = player_days.select(
-        F.col("dt").alias("snapshot_date"), "player_id", "client_site_id", "region",
-        F.datediff("dt", "registration_date").cast("long").alias("days_since_registration"),
-        *cols)
-    order = ["snapshot_date", "player_id", "client_site_id", "region", "days_since_registration",
-             "sessions_1d", "sessions_7d", "sessions_30d",
-             "bet_amount_usd_1d", "bet_amount_usd_7d", "bet_amount_usd_30d",
-             "deposit_amount_usd_1d", "deposit_amount_usd_7d", "deposit_amount_usd_30d",
-             "withdrawal_amount_usd_1d", "withdrawal_amount_usd_7d", "withdrawal_amount_usd_30d",
-             "win_amount_usd_7d", "ggr_usd_7d", "bonus_claims_30d", "net_deposit_lifetime_usd",
-             "withdrawal_to_deposit_ratio_7d"]
-    return feats.select(*order)
+    cols["win_amount_usd_7d"] = round_money(win7)
+    cols["ggr_usd_7d"] = round_money(sums[("bet_amount_usd", 7)] - win7)
+    cols["bonus_claims_30d"] = F.sum("bonus_claims").over(_trail(30)).cast("long")
+    cols["net_deposit_lifetime_usd"] = round_money(net)
+    cols["withdrawal_to_deposit_ratio_7d"] = F.when(
+        dep7 > 0.01, F.round(F.try_divide(wd7.cast("double"), dep7.cast("double")), 4))
+    return [cols[name].alias(name) for name in FEATURE_ORDER]
+
+
+def _footprint_columns() -> list[Column]:
+    def distinct_over(col: str, n: int) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_list(col).over(_trail(n))))).cast("long")
+    return [distinct_over("device_ids", 30).alias("distinct_devices_30d"),
+            distinct_over("ip_hashes", 7).alias("distinct_ip_7d")]
+
+
+def player_features(player_days: DataFrame) -> DataFrame:
+    """Daily feature snapshot: trailing 1/7/30-day sums including the snapshot
+    day, tenure, lifetime net deposits and the 7-day cash-out ratio.
+
+    Money has 2 places; the ratio has 4 and is NULL unless 7-day deposits > 0.01.
+    All window columns share one partitioning and order, so Spark evaluates
+    them in a single sort of the player-day table."""
+    return player_days.select(*_feature_columns())
 
 
 def player_footprint(player_days: DataFrame) -> DataFrame:
     """Exact rolling distinct counts: devices over 30 days and IP hashes over 7,
     including the snapshot day, from registration on."""
-    def distinct_over(col: str, n: int):
-        return F.size(F.array_distinct(F.flatten(F.collect_list(col).over(_trail(n)))))
-    return player_days.select(
-        F.col("dt").alias("snapshot_date"), "player_id",
-        distinct_over("device_ids", 30).cast("long").alias("distinct_devices_30d"),
-        distinct_over("ip_hashes", 7).cast("long").alias("distinct_ip_7d"))
+    return player_days.select(F.col("dt").alias("snapshot_date"), "player_id", *_footprint_columns())
 
 
 def player_feature_table(player_days: DataFrame) -> DataFrame:
-    """Features and footprint as one table, computed in one window pass."""
-    feats = player_features(player_days)
-    foot = player_footprint(player_days)
-    return feats.join(foot, ["snapshot_date", "player_id"], "left")
+    """Features and footprint as one table, computed in one window pass (no
+    join between the two)."""
+    return player_days.select(*_feature_columns(), *_footprint_columns())
 
 
 def player_feature_history(features: DataFrame, as_of: _dt.date | str | None = None,

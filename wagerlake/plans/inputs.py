@@ -14,7 +14,7 @@ from wagerlake.operators.cohorts import cohort_retention
 from wagerlake.operators.events import normalize_events
 from wagerlake.operators.experiments.registry import (registry_snapshot, started_experiments,
                                                       state_history)
-from wagerlake.operators.features import player_day_activity, player_feature_table
+from wagerlake.operators.features import player_day_activity, player_feature_table, player_features
 from wagerlake.operators.kpi import daily_kpi, hourly_kpi, intraday_cumulative, same_hour_baseline
 from wagerlake.operators.tenancy import visible_sites
 from wagerlake.session import use_utc
@@ -58,7 +58,13 @@ def player_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def features(spark: SparkSession, folder: str) -> DataFrame:
-    """The player feature table: trailing sums and the rolling footprint."""
+    """Player feature snapshots (trailing sums, tenure, cash-out ratio). Jobs
+    that need the rolling footprint too use ``feature_table``."""
+    return player_features(player_days(spark, folder))
+
+
+def feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The full player feature table: features and the rolling footprint."""
     return player_feature_table(player_days(spark, folder))
 
 
