@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from wagerlake.plans import lake as lake_plans
@@ -66,3 +67,17 @@ def test_evidence_rerun_replaces_documents(spark):
     got = {r.site: [i.metric for i in r["items"]] for r in docs.collect()}
     assert got == {"site_a": ["m1", "m2"], "site_b": ["m1"]}
     assert spark.read.json(path).count() == 2
+
+
+def test_unconsumed_rows(spark):
+    pubs = spark.createDataFrame([
+        ("t1", dt.date(2026, 5, 1), dt.date(2026, 5, 3), dt.datetime(2026, 5, 4)),
+        ("t2", dt.date(2026, 5, 1), dt.date(2026, 5, 3), None)],
+        "table_name string, published_from date, published_through date, published_at timestamp")
+    marks = spark.createDataFrame([("c", "t1", dt.datetime(2026, 5, 4))],
+                                  "consumer string, table_name string, published_at timestamp")
+    rows = spark.createDataFrame([(dt.date(2026, 5, d),) for d in range(1, 6)], "dt date")
+    assert lake.unconsumed_rows(rows, "dt", "t1", pubs, marks, "c").count() == 0
+    assert lake.unconsumed_rows(rows, "dt", "t1", pubs, marks, "d").count() == 3
+    with pytest.raises(Exception, match="incomplete"):
+        lake.unconsumed_rows(rows, "dt", "t2", pubs, marks, "d").count()

@@ -150,9 +150,10 @@ def hourly_detection_job(spark: SparkSession, folder: str, min_points: int = 30)
                     "baseline DOUBLE, deviation_pct DOUBLE, incident_id STRING, status STRING")
     if pub is None:
         return spark.createDataFrame([], empty_schema)
-    through = pub.select(F.max("published_through")).scalar()
-    mon = inputs.monitoring(spark, folder)
-    within = mon.where(F.to_date("event_hour") <= through)
+    within = lake_io.unconsumed_rows(
+        inputs.monitoring(spark, folder), "dt", "gold_hourly_monitoring",
+        inputs.table(spark, folder, "publications"), inputs.table(spark, folder, "consumer_marks"),
+        "hourly_detector")
     alerts = anomaly_ops.hourly_anomalies(within, min_points=min_points)
     ledger = anomaly_ops.incident_ledger(
         anomaly_ops.band_breaches(within, min_points),
