@@ -131,6 +131,14 @@ def pending_publication(spark: SparkSession, folder: str, consumer: str, table_n
     return state
 
 
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate result of a job to its run folder and read it
+    back: later steps reuse it instead of recomputing it, and the lineage is
+    cut there."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def record_consumption(publication: DataFrame, consumer: str, path: str) -> None:
     """Append the consumption mark of a handled publication."""
     (publication.select(F.lit(consumer).alias("consumer"), "table_name", "published_at")
@@ -150,17 +158,17 @@ def hourly_detection_job(spark: SparkSession, folder: str, min_points: int = 30)
                     "baseline DOUBLE, deviation_pct DOUBLE, incident_id STRING, status STRING")
     if pub is None:
         return spark.createDataFrame([], empty_schema)
-    within = lake_io.unconsumed_rows(
+    root = work_folder(spark, "hourly-detection")
+    within = stage(lake_io.unconsumed_rows(
         inputs.monitoring(spark, folder), "dt", "gold_hourly_monitoring",
         inputs.table(spark, folder, "publications"), inputs.table(spark, folder, "consumer_marks"),
-        "hourly_detector")
+        "hourly_detector"), f"{root}/monitoring")
     alerts = anomaly_ops.hourly_anomalies(within, min_points=min_points)
     ledger = anomaly_ops.incident_ledger(
         anomaly_ops.band_breaches(within, min_points),
         inputs.table(spark, folder, "incident_requests"))
-    out = alerts.join(ledger.select("incident_id", "status"), "incident_id", "left").select(
-        *HOURLY_JOB_COLUMNS)
-    root = work_folder(spark, "hourly-detection")
+    out = stage(alerts.join(ledger.select("incident_id", "status"), "incident_id", "left").select(
+        *HOURLY_JOB_COLUMNS), f"{root}/alerts")
     lake_io.export_evidence(out.drop("status"), ["client_site_id", "event_hour"], ["metric"],
                             f"{root}/evidence")
     record_consumption(pub, "hourly_detector", f"{root}/consumer_marks")
@@ -176,9 +184,9 @@ def weekly_retention_detection_job(spark: SparkSession, folder: str) -> DataFram
     if pub is None:
         return spark.createDataFrame([], schema)
     through = pub.select(F.max("published_through")).scalar()
-    weeks = anomaly_ops.mature_cohort_weeks(inputs.cohorts(spark, folder), through)
-    result = anomaly_ops.retention_anomalies(weeks)
     root = work_folder(spark, "retention-detection")
+    weeks = anomaly_ops.mature_cohort_weeks(inputs.cohorts(spark, folder), through)
+    result = stage(anomaly_ops.retention_anomalies(weeks), f"{root}/result")
     lake_io.export_evidence(result.where(F.col("site_verdict") == "REVIEW_REQUIRED"),
                             ["client_site_id"], ["metric"], f"{root}/findings")
     record_consumption(pub, "retention_detector", f"{root}/consumer_marks")
@@ -195,12 +203,13 @@ def ring_detection_job(spark: SparkSession, folder: str) -> DataFrame:
     if pub is None:
         return spark.createDataFrame([], schema)
     through = pub.select(F.max("published_through")).scalar()
-    feats = inputs.features(spark, folder)
+    root = work_folder(spark, "ring-detection")
+    feats = stage(inputs.features(spark, folder).where(F.col("snapshot_date") == through),
+                  f"{root}/features")
     links = risk_ops.linked_accounts(inputs.raw_events(spark, folder), as_of=through)
-    queue = risk_ops.risk_review_queue(links, feats)
+    queue = stage(risk_ops.risk_review_queue(links, feats), f"{root}/queue")
     peers = risk_ops.peer_baselines(feats).withColumnRenamed("snapshot_date", "as_of")
     evidence = queue.join(peers, ["client_site_id", "as_of"], "left")
-    root = work_folder(spark, "ring-detection")
     lake_io.export_evidence(evidence, ["client_site_id"], ["rank"], f"{root}/evidence")
     record_consumption(pub, "ring_detector", f"{root}/consumer_marks")
     return queue.select("client_site_id", "player_id", "as_of", "reasons", "review_score", "rank")
