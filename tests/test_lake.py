@@ -33,11 +33,15 @@ def test_lake_build_rerun_is_identical(spark, small_dir):
     raw = spark.read.parquet(os.path.join(small_dir, "raw_events.parquet"))
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "lake")
     first = {r.table_name: r for r in lake_plans.build_lake(spark, raw, path).collect()}
+    daily_first = lake_plans.lake_table(spark, path, "gold_daily_kpi")
+    before = daily_first.collect()
     again = {r.table_name: r for r in lake_plans.build_lake(spark, raw, path).collect()}
     assert first == again and len(first) == 6
     assert first["silver_events"].row_count == raw.count()
-    daily = spark.read.parquet(f"{path}/gold_daily_kpi")
+    daily = lake_plans.lake_table(spark, path, "gold_daily_kpi")
     assert daily.exceptAll(lake_plans.daily_kpi(spark, small_dir)).count() == 0
+    assert sorted(daily.collect()) == sorted(before)
+    assert spark.read.parquet(f"{path}/publications").count() == 12
 
 
 def test_publication_states(spark):
@@ -62,11 +66,13 @@ def test_evidence_rerun_replaces_documents(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "evidence")
     rows = [("site_a", "h1", "m2", 1.0), ("site_a", "h1", "m1", 2.0), ("site_b", "h1", "m1", 3.0)]
     df = spark.createDataFrame(rows, "site string, hour string, metric string, v double")
-    lake.export_evidence(df, ["site", "hour"], ["metric"], path)
-    docs = lake.export_evidence(df.where(F.col("site") == "site_a"), ["site", "hour"], ["metric"], path)
-    got = {r.site: [i.metric for i in r["items"]] for r in docs.collect()}
-    assert got == {"site_a": ["m1", "m2"], "site_b": ["m1"]}
-    assert spark.read.json(path).count() == 2
+    first = lake.export_evidence(df, ["site", "hour"], ["metric"], path)
+    rerun = df.where(F.col("site") == "site_a").withColumn("v", F.col("v") * 10)
+    docs = lake.export_evidence(rerun, ["site", "hour"], ["metric"], path)
+    assert [r.site for r in docs.collect()] == ["site_a"]
+    current = {r.site: [(i.metric, i.v) for i in r["items"]]
+               for r in lake.current_evidence(spark, path, first.schema).collect()}
+    assert current == {"site_a": [("m1", 20.0), ("m2", 10.0)], "site_b": [("m1", 3.0)]}
 
 
 def test_unconsumed_rows(spark):

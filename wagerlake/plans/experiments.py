@@ -156,19 +156,19 @@ def experiment_run_job(spark: SparkSession, folder: str) -> DataFrame:
     root = work_folder(spark, "experiment-run")
     # The feature table feeds assignment, monitoring and analysis: it is
     # written once and read back, which also cuts the lineage of every later step.
-    inputs.features(spark, folder).write.mode("overwrite").partitionBy("snapshot_date") \
+    inputs.features(spark, folder).write.mode("errorifexists").partitionBy("snapshot_date") \
         .parquet(f"{root}/features")
     feats = spark.read.parquet(f"{root}/features")
-    inputs.experiments(spark, folder).write.mode("overwrite").parquet(f"{root}/experiments")
+    inputs.experiments(spark, folder).write.mode("errorifexists").parquet(f"{root}/experiments")
     exps = spark.read.parquet(f"{root}/experiments")
     assignments = _assignments(spark, folder, feats)
-    (assignments.write.mode("overwrite").partitionBy("experiment_id")
+    (assignments.write.mode("errorifexists").partitionBy("experiment_id")
      .json(f"{root}/assignments"))
     assignments = spark.read.schema(
         "player_id STRING, bucket INT, variant STRING, assigned_on DATE, experiment_id STRING"
     ).json(f"{root}/assignments")
     exposures = _exposures(spark, folder)
-    exposures.write.mode("overwrite").partitionBy("dt").parquet(f"{root}/exposures")
+    exposures.write.mode("errorifexists").partitionBy("dt").parquet(f"{root}/exposures")
     exposures = spark.read.parquet(f"{root}/exposures")
     srm = assign_ops.assignment_srm(assignments, exps)
     srm_days = exposure_ops.exposure_srm_by_day(exposures, exps)
@@ -177,7 +177,7 @@ def experiment_run_job(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["experiment_id", "check_date", "metric", "breached"]
     outcomes = monitor_ops.experiment_outcomes(exps, srm, srm_days,
                                                replay.select(*cols).unionByName(live.select(*cols)))
-    outcomes.write.mode("overwrite").parquet(f"{root}/outcomes")
+    outcomes.write.mode("errorifexists").parquet(f"{root}/outcomes")
     outcomes = spark.read.parquet(f"{root}/outcomes")
     analysed = outcomes.where(F.col("analysed")).select("experiment_id")
     cohort = analysis_ops.analysis_cohort(exps.join(analysed, "experiment_id", "left_semi"),
@@ -188,7 +188,7 @@ def experiment_run_job(spark: SparkSession, folder: str) -> DataFrame:
     codes = caveats.groupBy("experiment_id").agg(F.array_sort(F.collect_list("code")).alias("caveats"))
     results = (effects.join(codes, "experiment_id", "left")
                .withColumn("caveats", F.coalesce("caveats", F.array().cast("array<string>"))))
-    results.write.mode("overwrite").parquet(f"{root}/analysis")
+    results.write.mode("errorifexists").parquet(f"{root}/analysis")
     results = spark.read.parquet(f"{root}/analysis")
     return outcomes.join(results.select("experiment_id", "lift_pct", "p_value", "significant",
                                         "caveats"), "experiment_id", "left").select(

@@ -18,6 +18,7 @@ from wagerlake.operators.kpi import same_hour_baseline as baseline_op
 from wagerlake.plans import inputs
 from wagerlake.session import work_folder
 from wagerlake.sources import lake as lake_io
+from wagerlake.sources.versions import new_version
 
 
 def daily_kpi(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,11 +90,16 @@ def raw_event_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_lake(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
-    """Rebuild the normalised events and the five aggregate tables under
-    ``path`` (overwriting an earlier build there), read each back, and only
-    then return the publication rows: table, row count and day range."""
+    """Build the normalised events and the five aggregate tables as a new
+    build under ``path``, read each table back, and only then append their
+    publication rows (table, row count, day range, build and location) to
+    ``path/publications``. A rerun makes a newer build that supersedes the
+    earlier one for readers (``lake_table``); nothing is overwritten, so a
+    failed build publishes nothing and leaves the published one intact.
+    Returns this build's publication rows."""
+    build = new_version()
+    root = f"{path.rstrip('/')}/builds/{build}"
     events = normalize_events(raw)
-    root = path.rstrip("/")
     lake_io.write_table(events, f"{root}/silver_events", "dt")
     silver = spark.read.parquet(f"{root}/silver_events")
     lake_io.write_table(kpi_ops.daily_kpi(silver), f"{root}/gold_daily_kpi", None)
@@ -108,15 +114,25 @@ def build_lake(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
     for name, _, day_col in lake_io.LAKE_TABLES:
         r = lake_io.table_range(spark, name, f"{root}/{name}", day_col)
         ranges = r if ranges is None else ranges.unionByName(r)
-    return ranges
+    pubs = ranges.select("*", F.current_timestamp().alias("published_at"),
+                         F.lit(build).alias("build"),
+                         F.concat(F.lit(f"{root}/"), F.col("table_name")).alias("location"))
+    pubs.write.mode("append").parquet(f"{path.rstrip('/')}/publications")
+    return (spark.read.parquet(f"{path.rstrip('/')}/publications")
+            .where(F.col("build") == build).drop("published_at", "build", "location"))
+
+
+def lake_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The table ``name`` of the newest published build under ``path``."""
+    pubs = spark.read.parquet(f"{path.rstrip('/')}/publications").where(F.col("table_name") == name)
+    newest = pubs.orderBy(F.col("published_at").desc(), F.col("build").desc()).select("location").first()
+    if newest is None:
+        raise lake_io.IncompletePublication(f"{name}: no publication under {path}")
+    return spark.read.parquet(newest["location"])
 
 
 def lake_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build the whole lake from the raw events into a new folder and return
-    its publication rows. The publication table is written only after every
-    table was written and read back."""
-    path = work_folder(spark, "lake")
-    pubs = build_lake(spark, inputs.raw_events(spark, folder), path)
-    pubs = pubs.withColumn("published_at", F.current_timestamp())
-    pubs.write.mode("overwrite").parquet(f"{path}/publications")
-    return spark.read.parquet(f"{path}/publications").drop("published_at")
+    its publication rows, recorded only after every table was written and
+    read back."""
+    return build_lake(spark, inputs.raw_events(spark, folder), work_folder(spark, "lake"))

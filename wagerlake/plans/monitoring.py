@@ -135,7 +135,7 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     """Write an intermediate result of a job to its run folder and read it
     back: later steps reuse it instead of recomputing it, and the lineage is
     cut there."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -1,9 +1,9 @@
 """Registry change capture and exposure export as Structured Streaming jobs.
 
-Both keep their state in small tables they write per micro-batch. Every
-batch's output goes to a partition named by its batch id with dynamic
-partition overwrite, so replaying a batch after a restart rewrites exactly
-what it wrote before; nothing else is ever deleted.
+Both keep their state in small tables they append per micro-batch, as a new
+attempt of that batch (see ``payouts.append_batch``). Replaying a batch after
+a restart writes an identical attempt; readers keep one attempt per batch, so
+nothing is counted twice and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -13,14 +13,10 @@ from pyspark.sql import functions as F
 
 from wagerlake.operators.experiments.exposure import exposure_decisions
 from wagerlake.operators.experiments.registry import IMAGE_FIELDS, effective_changes
+from wagerlake.streaming.payouts import append_batch, committed
 
-SNAPSHOT_STATE_SCHEMA = "experiment_id STRING, op STRING, last_sequence BIGINT, image_json STRING, version BIGINT"
-
-
-def _overwrite_partition(df: DataFrame, path: str, column: str, value: int) -> None:
-    (df.withColumn(column, F.lit(value).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
+SNAPSHOT_STATE_SCHEMA = ("experiment_id STRING, op STRING, last_sequence BIGINT, image_json STRING, "
+                         "batch_id BIGINT, attempt STRING")
 
 
 def merge_registry_changes(state: DataFrame, batch: DataFrame) -> DataFrame:
@@ -43,9 +39,10 @@ def current_state(spark: SparkSession, path: str, before: int | None = None) ->
     """The newest snapshot state version (optionally older than ``before``)."""
     states = spark.read.schema(SNAPSHOT_STATE_SCHEMA).parquet(path)
     if before is not None:
-        states = states.where(F.col("version") < before)
-    newest = states.select(F.max("version")).scalar()
-    return states.where(F.col("version") == newest).drop("version")
+        states = states.where(F.col("batch_id") < before)
+    states = committed(states)
+    newest = states.select(F.max("batch_id")).scalar()
+    return states.where(F.col("batch_id") == newest).drop("batch_id")
 
 
 def run_registry_snapshot(changes: DataFrame, path: str, checkpoint: str) -> None:
@@ -55,11 +52,11 @@ def run_registry_snapshot(changes: DataFrame, path: str, checkpoint: str) -> Non
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
-            state = spark.createDataFrame([], SNAPSHOT_STATE_SCHEMA).drop("version")
+            state = spark.createDataFrame([], SNAPSHOT_STATE_SCHEMA).drop("batch_id", "attempt")
         else:
             state = current_state(spark, path, before=batch_id)
         merged = merge_registry_changes(state, batch)
-        _overwrite_partition(merged, path, "version", batch_id)
+        append_batch(merged, path, batch_id)
 
     query = (changes.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -75,7 +72,8 @@ def read_registry_snapshot(spark: SparkSession, path: str, image_schema) -> Data
 
 
 EXPORT_DECIDED_SCHEMA = ("experiment_id STRING, event_id STRING, player_id STRING, variant STRING, "
-                         "decision STRING, exposed_at TIMESTAMP, dt DATE, batch_id BIGINT")
+                         "decision STRING, exposed_at TIMESTAMP, dt DATE, batch_id BIGINT, "
+                         "attempt STRING")
 
 
 def run_exposure_export(requests: DataFrame, snapshot: DataFrame, history: DataFrame,
@@ -92,17 +90,17 @@ def run_exposure_export(requests: DataFrame, snapshot: DataFrame, history: DataF
         decisions = exposure_decisions(batch, snapshot, history, visible)
         first = decisions.where(F.col("outcome") == "accepted")
         if batch_id > 0:
-            earlier = (spark.read.schema(EXPORT_DECIDED_SCHEMA).parquet(decided_path)
-                       .where(F.col("batch_id") < batch_id).select("experiment_id", "event_id"))
+            earlier = (committed(spark.read.schema(EXPORT_DECIDED_SCHEMA).parquet(decided_path)
+                                 .where(F.col("batch_id") < batch_id))
+                       .select("experiment_id", "event_id"))
             first = first.join(earlier, ["experiment_id", "event_id"], "left_anti")
         first = first.select("experiment_id", "event_id", "player_id", "variant", "decision",
                              F.col("requested_at").cast("timestamp").alias("exposed_at"),
                              F.to_date("requested_at").alias("dt"))
-        _overwrite_partition(first, decided_path, "batch_id", batch_id)
-        written = spark.read.schema(EXPORT_DECIDED_SCHEMA).parquet(decided_path) \
-            .where((F.col("batch_id") == batch_id) & (F.col("decision") == "EXPOSE"))
-        (written.drop("decision").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("dt", "batch_id").parquet(path))
+        append_batch(first, decided_path, batch_id)
+        written = committed(spark.read.schema(EXPORT_DECIDED_SCHEMA).parquet(decided_path)
+                            .where(F.col("batch_id") == batch_id)).where(F.col("decision") == "EXPOSE")
+        append_batch(written.drop("decision", "batch_id"), path, batch_id, "dt")
 
     query = (requests.writeStream.foreachBatch(export).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -111,6 +109,7 @@ def run_exposure_export(requests: DataFrame, snapshot: DataFrame, history: DataF
 
 def read_exposure_export(spark: SparkSession, path: str) -> DataFrame:
     """Exposures appended so far, one per (experiment, event id)."""
-    schema = "experiment_id STRING, event_id STRING, player_id STRING, variant STRING, exposed_at TIMESTAMP"
-    return spark.read.schema(schema + ", dt DATE, batch_id BIGINT").parquet(path).select(
+    schema = ("experiment_id STRING, event_id STRING, player_id STRING, variant STRING, "
+              "exposed_at TIMESTAMP, dt DATE, batch_id BIGINT, attempt STRING")
+    return committed(spark.read.schema(schema).parquet(path)).select(
         "experiment_id", "event_id", "player_id", "variant", "exposed_at", "dt")
