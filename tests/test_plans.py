@@ -51,3 +51,17 @@ def test_daily_kpi_independent_of_partitioning(spark, sf_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert a.where(F.col("dau") < 0).count() == 0
+
+
+def test_split_position_equals_row_number(spark):
+    from pyspark.sql import Window
+
+    from wagerlake.functions.ranking import split_position
+    # One hot key holding most rows, ties in the coarse piece and in the order.
+    df = spark.range(5000).select(
+        F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 7).cast("string")))
+        .alias("k"), (F.col("id") * 7919 % 1000).alias("t"), F.col("id"))
+    order = [F.col("t").desc(), F.col("id")]
+    got = split_position(df, ["k"], order, -F.floor(F.col("t") / 50), name="pos")
+    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("k").orderBy(*order)).cast("int"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
