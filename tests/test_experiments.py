@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from wagerlake.operators.experiments import exposure, registry
 from wagerlake.operators.experiments.assignment import arm_counts, chi_square_test
-from wagerlake.operators.tenancy import visible_sites
 from wagerlake.plans import experiments as experiment_plans
 
 IMAGE = ("struct<experiment_id:string,name:string,owner:string,created_by:string,updated_by:string,"
@@ -81,7 +80,6 @@ def test_exposure_decisions(spark):
     hist = registry.state_history(ch)
     grants = spark.createDataFrame([("pa", "analyst", "site_a"), ("pb", "analyst", "site_b")],
                                    "principal string, role string, client_site_id string")
-    vis = visible_sites(grants, spark.createDataFrame([("site_a",), ("site_b",)], "client_site_id string"))
     t = dt.datetime(2026, 5, 2)
     reqs = spark.createDataFrame([
         (1, t, "pa", "e1", "ev1", "u1"),
@@ -94,7 +92,7 @@ def test_exposure_decisions(spark):
         (8, t, "pa", "e1", "ev5", "u4 ")],
         "request_id long, requested_at timestamp, principal string, experiment_id string, "
         "event_id string, player_id string")
-    out = {r.request_id: r for r in exposure.exposure_decisions(reqs, snap, hist, vis).collect()}
+    out = {r.request_id: r for r in exposure.exposure_decisions(reqs, snap, hist, grants).collect()}
     assert out[1].outcome == "accepted" and out[1].decision == "EXPOSE" and out[1].recorded
     assert out[2].outcome == "replay" and out[2].variant == out[1].variant and not out[2].recorded
     assert out[3].outcome == "conflict" and out[3].decision is None

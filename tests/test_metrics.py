@@ -41,9 +41,10 @@ def test_request_statuses(spark):
                                   ("gold_cohort_retention", dt.date(2026, 5, 1), dt.date(2026, 6, 29)),
                                   ("silver_events", dt.date(2026, 5, 1), dt.date(2026, 6, 29))],
                                  "table_name string, published_from date, published_through date")
-    visible = spark.createDataFrame([("pa", "site_a")], "principal string, client_site_id string")
+    grants = spark.createDataFrame([("pa", "analyst", "site_a")],
+                                   "principal string, role string, client_site_id string")
     out = {r.request_id: r for r in metrics.answer_metric_requests(
-        requests, daily, cohorts, events, pubs, visible).collect()}
+        requests, daily, cohorts, events, pubs, grants).collect()}
     assert out[1].status == "answerable" and out[1].value == pytest.approx(sum(100.0 + d for d in range(1, 8)))
     assert out[1].unit == "USD" and out[1].source_table == "gold_daily_kpi"
     for i in (2, 3, 4, 5, 8, 10):

@@ -49,8 +49,9 @@ def test_latest_incidents_true_top_k(spark):
     incidents = spark.createDataFrame(
         [(f"site_a#{i}", "site_a", base + dt.timedelta(hours=i), "DETECTED") for i in range(150)],
         "incident_id string, client_site_id string, event_hour timestamp, status string")
-    vis = spark.createDataFrame([("p", "site_a")], "principal string, client_site_id string")
-    out = anomaly.latest_incidents(incidents, vis, n=100).collect()
+    grants = spark.createDataFrame([("p", "analyst", "site_a"), ("q", "analyst", "site_b")],
+                                   "principal string, role string, client_site_id string")
+    out = anomaly.latest_incidents(incidents, grants, n=100).collect()
     assert len(out) == 100
     assert min(r.event_hour for r in out) == base + dt.timedelta(hours=50)
     assert [r.rank for r in sorted(out, key=lambda r: r.event_hour, reverse=True)][:3] == [1, 2, 3]
@@ -136,12 +137,11 @@ def test_scope_usage_sums(spark):
         "active_users_lower_bound double, active_users_upper_bound double, sessions_baseline double, "
         "sessions_lower_bound double, sessions_upper_bound double, processed_events_baseline double, "
         "processed_events_lower_bound double, processed_events_upper_bound double")
-    vis = spark.createDataFrame([("ops", "site_a"), ("ops", "site_b"), ("ops", "site_c"),
-                                 ("pc", "site_c")], "principal string, client_site_id string")
-    principals = spark.createDataFrame([("ops",), ("pc",)], "principal string")
+    grants = spark.createDataFrame([("ops", "operator", None), ("pc", "analyst", "site_c")],
+                                   "principal string, role string, client_site_id string")
     newest = spark.createDataFrame([("ops", "INVESTIGATING")], "principal string, status string")
     out = {(r.principal, r.metric): r for r in
-           diagnostics.scope_usage(mon, vis, principals, newest).collect()}
+           diagnostics.scope_usage(mon, grants, newest).collect()}
     users = out[("ops", "active_users")]
     assert (users.actual, users.baseline, users.sites_included, users.status) == (150.0, 180.0, 2, "ok")
     assert users.pct_change == -16.67 and users.latest_incident_status == "INVESTIGATING"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wagerlake.functions.numeric import pct_change
 from wagerlake.functions.series import ewma_fold
 from wagerlake.operators.kpi import MONITORED_METRICS
+from wagerlake.operators.tenancy import tenant_rows
 
 
 def unpivot_metrics(df: DataFrame, keys: list[str], metrics: tuple[str, ...]) -> DataFrame:
@@ -230,12 +231,12 @@ def incident_request_log(incidents: DataFrame, requests: DataFrame) -> DataFrame
         .when(F.coalesce(applied_res, F.lit(False)), F.lit("RESOLVED")).alias("status_after"))
 
 
-def latest_incidents(incidents: DataFrame, visible: DataFrame, n: int = 100) -> DataFrame:
-    """Per principal, its visible incidents newest first (then by id), the
-    first ``n``. ``visible`` holds (principal, client_site_id) pairs. Spark
-    plans the rank filter as a group limit applied before the window shuffle,
-    so an operator who sees every site never sorts every incident in one task."""
-    seen = incidents.join(F.broadcast(visible), "client_site_id")
+def latest_incidents(incidents: DataFrame, grants: DataFrame, n: int = 100) -> DataFrame:
+    """Per principal, its visible incidents (as in ``tenant_rows``) newest
+    first, then by id, the first ``n``. Spark plans the rank filter as a group
+    limit applied before the window shuffle, so an operator who sees every
+    site never sorts every incident in one task."""
+    seen = tenant_rows(incidents, grants)
     w = Window.partitionBy("principal").orderBy(F.col("event_hour").desc(), F.col("incident_id"))
     ranked = seen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select("principal", "incident_id", F.col("rank").cast("int").alias("rank"),

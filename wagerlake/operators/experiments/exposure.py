@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagerlake.functions.hashing import md5_mod
+from wagerlake.operators.tenancy import with_visibility
 from wagerlake.operators.experiments.assignment import (arm_counts, bucket_of, chi_square_test,
                                                          variant_for)
 
@@ -22,7 +23,7 @@ SAFE_KEY = r"^[A-Za-z0-9][A-Za-z0-9_.:-]{0,127}\z"
 
 
 def exposure_decisions(requests: DataFrame, snapshot: DataFrame, history: DataFrame,
-                       visible: DataFrame) -> DataFrame:
+                       grants: DataFrame) -> DataFrame:
     """Decide every exposure request.
 
     Outcomes: ``invalid_request`` (unsafe event or player id),
@@ -35,19 +36,17 @@ def exposure_decisions(requests: DataFrame, snapshot: DataFrame, history: DataFr
     or has allocation off, else ``EXPOSE`` with its assigned variant. Only
     accepted ``EXPOSE`` decisions are recorded.
 
-    ``history`` is ``state_history`` of the change log and ``visible`` holds
-    (principal, client_site_id) pairs."""
+    ``history`` is ``state_history`` of the change log; ``grants`` decide
+    which sites a principal may see (as in ``tenant_rows``)."""
     exps = snapshot.select("experiment_id", F.col("client_site_id").alias("_site"))
     r = requests.join(F.broadcast(exps), "experiment_id", "left")
-    vis = visible.select(F.col("principal").alias("_vp"), F.col("client_site_id").alias("_vs"))
-    r = r.join(F.broadcast(vis), (F.col("principal") == F.col("_vp")) & (F.col("_site") == F.col("_vs")),
-               "left")
+    r = with_visibility(r, grants, site="_site")
     safe = (F.coalesce(F.col("event_id").rlike(SAFE_KEY), F.lit(False))
             & F.coalesce(F.col("player_id").rlike(SAFE_KEY), F.lit(False)))
     gate = (F.when(~safe, F.lit("invalid_request"))
             .when(F.col("_site").isNull(), F.lit("unknown_experiment"))
-            .when(F.col("_vp").isNull(), F.lit("forbidden")))
-    r = r.withColumn("_gate", gate).drop("_vp", "_vs", "_site")
+            .when(~F.col("_visible"), F.lit("forbidden")))
+    r = r.withColumn("_gate", gate).drop("_visible", "_site")
 
     state = history.select(
         F.col("experiment_id").alias("_h_exp"), "valid_from", "valid_to",

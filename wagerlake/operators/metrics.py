@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wagerlake.functions.numeric import money
 from wagerlake.operators.domain import KNOWN_GAMES, KNOWN_SITES
+from wagerlake.operators.tenancy import with_visibility
 
 # Catalogue of governed metrics: unit, source table (site level and per game).
 METRIC_CATALOGUE = {
@@ -135,13 +136,13 @@ def _catalogue_column(index: int) -> Column:
 
 def answer_metric_requests(requests: DataFrame, daily: DataFrame, cohorts: DataFrame,
                            events: DataFrame, publication: DataFrame,
-                           visible: DataFrame) -> DataFrame:
+                           grants: DataFrame) -> DataFrame:
     """Resolve every request to a status, and answerable ones to a value.
 
     ``publication`` holds the latest complete publication of each lake table
     (table_name, published_from, published_through); a request is checked
-    against the window of the table its metric reads; ``visible`` holds the (principal,
-    client_site_id) pairs a principal may see. Checks in order: an unknown
+    against the window of the table its metric reads; ``grants`` decide which
+    sites a principal may see (as in ``tenant_rows``). Checks in order: an unknown
     metric, site or game, bad dates, a range outside the publication, or
     retention with a game give ``needs_clarification``; a site the principal
     may not see gives ``scope_blocked``; a NULL value ``no_template_match``;
@@ -154,10 +155,7 @@ def answer_metric_requests(requests: DataFrame, daily: DataFrame, cohorts: DataF
                                  F.col("published_from").alias("_pf"),
                                  F.col("published_through").alias("_pt"))
     r = requests.withColumn("_table", table).join(F.broadcast(windows), "_table", "left")
-    vis = visible.select(F.col("principal").alias("_vp"),
-                         F.col("client_site_id").alias("_vs")).distinct()
-    r = r.join(F.broadcast(vis), (r["principal"] == F.col("_vp")) & (r["client_site_id"] == F.col("_vs")),
-               "left").withColumn("_visible", F.col("_vp").isNotNull()).drop("_vp", "_vs")
+    r = with_visibility(r, grants)
     start, end = strict_date(F.col("start_date")), strict_date(F.col("end_date"))
     site_ok = F.coalesce(F.col("client_site_id").isin(*KNOWN_SITES), F.lit(False))
     game_ok = F.col("game_id").isNull() | F.coalesce(F.col("game_id").isin(*KNOWN_GAMES), F.lit(False))

@@ -49,6 +49,19 @@ def tenant_rows(df: DataFrame, grants: DataFrame) -> DataFrame:
     return analysts.select("principal", *df.columns).unionByName(operators)
 
 
+def with_visibility(df: DataFrame, grants: DataFrame, principal: str = "principal",
+                    site: str = "client_site_id", name: str = "_visible") -> DataFrame:
+    """``df`` with a boolean column ``name``: whether the row's principal may
+    see the row's site. Two left joins against the (small, broadcast) analyst
+    pairs and operator names; no list of all sites is needed, so the fact
+    table is never scanned for one."""
+    pairs = _analyst_pairs(grants).select(F.col("principal").alias("_ap"), F.col("client_site_id").alias("_as"))
+    ops = (grants.where(F.col("role") == "operator").select(F.col("principal").alias("_op")).distinct())
+    out = (df.join(F.broadcast(pairs), (df[principal] == F.col("_ap")) & (df[site] == F.col("_as")), "left")
+           .join(F.broadcast(ops), F.col(principal) == F.col("_op"), "left"))
+    return out.withColumn(name, F.col("_ap").isNotNull() | F.col("_op").isNotNull()).drop("_ap", "_as", "_op")
+
+
 def granted_sites(grants: DataFrame, sites: DataFrame) -> DataFrame:
     """Per principal in ``grants``: the sorted sites it is entitled to (non-NULL
     granted sites for an analyst, every non-NULL data site for the operator,

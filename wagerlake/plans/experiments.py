@@ -45,7 +45,7 @@ def assignment_srm(spark: SparkSession, folder: str) -> DataFrame:
 def _decisions(spark: SparkSession, folder: str) -> DataFrame:
     return exposure_ops.exposure_decisions(
         inputs.table(spark, folder, "exposure_requests"), inputs.snapshot(spark, folder),
-        inputs.history(spark, folder), inputs.visible(spark, folder))
+        inputs.history(spark, folder), inputs.grants(spark, folder))
 
 
 def exposure_decisions(spark: SparkSession, folder: str) -> DataFrame:

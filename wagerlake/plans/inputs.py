@@ -16,7 +16,6 @@ from wagerlake.operators.experiments.registry import (registry_snapshot, started
                                                       state_history)
 from wagerlake.operators.features import player_day_activity, player_feature_table, player_features
 from wagerlake.operators.kpi import daily_kpi, hourly_kpi, intraday_cumulative, same_hour_baseline
-from wagerlake.operators.tenancy import visible_sites
 from wagerlake.session import use_utc
 from wagerlake.sources.tables import read_table
 
@@ -72,13 +71,6 @@ def grants(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "site_grants")
 
 
-def visible(spark: SparkSession, folder: str) -> DataFrame:
-    """(principal, client_site_id) pairs each principal may see, over the
-    sites present in the raw events."""
-    return visible_sites(grants(spark, folder),
-                         raw_events(spark, folder).select("client_site_id"))
-
-
 def changes(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "registry_changes")
 

@@ -54,7 +54,7 @@ def incident_request_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    return anomaly_ops.latest_incidents(incident_ledger(spark, folder), inputs.visible(spark, folder))
+    return anomaly_ops.latest_incidents(incident_ledger(spark, folder), inputs.grants(spark, folder))
 
 
 def shared_devices(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,10 +98,8 @@ def hour_vs_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scope_usage(spark: SparkSession, folder: str) -> DataFrame:
-    vis = inputs.visible(spark, folder)
     newest = latest_incidents(spark, folder).where(F.col("rank") == 1)
-    return diag_ops.scope_usage(inputs.monitoring(spark, folder), vis, inputs.grants(spark, folder),
-                                newest)
+    return diag_ops.scope_usage(inputs.monitoring(spark, folder), inputs.grants(spark, folder), newest)
 
 
 def first_look_reports(spark: SparkSession, folder: str) -> DataFrame:

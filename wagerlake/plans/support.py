@@ -130,7 +130,7 @@ def answer_metric_requests(spark: SparkSession, folder: str) -> DataFrame:
     return metric_ops.answer_metric_requests(
         inputs.table(spark, folder, "metric_requests"), inputs.daily(spark, folder),
         inputs.cohorts(spark, folder), inputs.events(spark, folder),
-        _publication_windows(spark, folder), inputs.visible(spark, folder))
+        _publication_windows(spark, folder), inputs.grants(spark, folder))
 
 
 # Self-service outcome of each request status, and whether it needs a person.

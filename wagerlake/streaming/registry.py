@@ -77,7 +77,7 @@ EXPORT_DECIDED_SCHEMA = ("experiment_id STRING, event_id STRING, player_id STRIN
 
 
 def run_exposure_export(requests: DataFrame, snapshot: DataFrame, history: DataFrame,
-                        visible: DataFrame, path: str, checkpoint: str) -> None:
+                        grants: DataFrame, path: str, checkpoint: str) -> None:
     """Decide each micro-batch of exposure requests and append the first
     accepted ``EXPOSE`` per (experiment, event id) to the exposure table,
     partitioned by the exposure's own UTC day. Keys decided by an earlier
@@ -87,7 +87,7 @@ def run_exposure_export(requests: DataFrame, snapshot: DataFrame, history: DataF
     decided_path = f"{path.rstrip('/')}_decided"
 
     def export(batch: DataFrame, batch_id: int) -> None:
-        decisions = exposure_decisions(batch, snapshot, history, visible)
+        decisions = exposure_decisions(batch, snapshot, history, grants)
         first = decisions.where(F.col("outcome") == "accepted")
         if batch_id > 0:
             earlier = (committed(spark.read.schema(EXPORT_DECIDED_SCHEMA).parquet(decided_path)
