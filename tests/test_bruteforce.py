@@ -165,3 +165,49 @@ def test_effect_against_python(spark, sf_dir):
             assert g.p_value == pytest.approx(round(math.erfc(abs(z) / math.sqrt(2)), 6), abs=1e-6)
             checked += 1
     assert checked > 0
+
+
+def test_replay_guardrails_against_python(spark, sf_dir):
+    import datetime as dt
+    feats = {(r.player_id, r.snapshot_date): r for r in inputs.features(spark, sf_dir).collect()}
+    exps = {r.experiment_id: r for r in inputs.experiments(spark, sf_dir).collect()}
+    treated = defaultdict(set)
+    for a in experiment_plans.assign_variants(spark, sf_dir).collect():
+        treated[a.experiment_id]  # experiments with any assignment
+        if a.variant == "treatment":
+            treated[a.experiment_id].add(a.player_id)
+    want = {}
+    for eid, players in treated.items():
+        e = exps[eid]
+        if e.execution_mode != "replay":
+            continue
+        for k in range(1, e.duration_days + 1):
+            day = e.start_date + dt.timedelta(days=k)
+            for g in e.guardrail_metrics:
+                vals = [getattr(feats[(p, day)], g.metric) for p in players if (p, day) in feats]
+                vals = [float(v) for v in vals if v is not None]
+                value = statistics.fmean(vals) if vals else None
+                breach = value is not None and ((g.direction == "min" and value < g.threshold)
+                                                or (g.direction == "max" and value > g.threshold))
+                want[(eid, day, g.metric)] = (value, breach)
+    got = {(r.experiment_id, r.check_date, r.metric): (r.value, r.breached)
+           for r in experiment_plans.replay_guardrails(spark, sf_dir).collect()}
+    assert set(got) == set(want)
+    for k, (value, breach) in want.items():
+        assert got[k][1] == breach
+        assert (got[k][0] is None) == (value is None)
+        if value is not None:
+            assert got[k][0] == pytest.approx(value, rel=1e-9)
+
+
+def test_redaction_against_python(spark, sf_dir):
+    from wagerlake.operators.text.triage import CREDENTIAL_VALUE
+    from wagerlake.plans import support as support_plans
+    pattern = re.compile(CREDENTIAL_VALUE[4:], re.IGNORECASE | re.ASCII)
+    label = re.compile(r"\bpartner_id\b", re.IGNORECASE | re.ASCII)
+    questions = spark.read.parquet(os.path.join(sf_dir, "support_questions.parquet")).collect()
+    got = {r.request_id: r.redacted for r in support_plans.redact_credentials(spark, sf_dir).collect()}
+    for q in questions:
+        want = label.sub("partner_ref", pattern.sub(lambda m: m.group(1) + m.group(2) + "[REDACTED]",
+                                                    q.question))
+        assert got[q.request_id] == want
