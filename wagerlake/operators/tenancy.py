@@ -3,8 +3,10 @@
 A principal with role exactly ``analyst`` sees the sites granted to it, one
 with role exactly ``operator`` sees every site (rows without a site included),
 and any other role sees nothing. Names and sites compare exactly. This is a
-data filter, expressed as one equi-join against the (small) table of visible
-(principal, site) pairs, not a security boundary.
+data filter, not a security boundary: analyst rows come from an equi-join on
+the site against the (small, broadcast) analyst grants, operator rows from
+attaching the operator names to every row, and a visibility check from two
+left joins against the grants. None of them needs the list of all sites.
 """
 
 from __future__ import annotations

@@ -2,8 +2,9 @@
 audit of generated experiment narratives.
 
 All of these are row-wise rules (``rlike``, ``from_json``, array functions)
-or windows over small per-key partitions (an audience-day, a session), so
-they scale with the log without any global sort.
+or windows over per-key partitions: a session, or an audience-day numbered in
+minute pieces so that one busy audience is not one task. None needs a global
+sort.
 """
 
 from __future__ import annotations
