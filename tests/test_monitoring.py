@@ -146,3 +146,13 @@ def test_scope_usage_sums(spark):
     assert (users.actual, users.baseline, users.sites_included, users.status) == (150.0, 180.0, 2, "ok")
     assert users.pct_change == -16.67 and users.latest_incident_status == "INVESTIGATING"
     assert out[("pc", "active_users")].sites_included == 0
+
+
+def test_review_queue_features_only_for_linked_players(spark, sf_dir):
+    from wagerlake.operators import risk
+    from wagerlake.plans import inputs
+    links = risk.linked_accounts(spark.read.parquet(os.path.join(sf_dir, "raw_events.parquet")))
+    full = risk.risk_review_queue(links, inputs.features(spark, sf_dir)).select(
+        *monitoring_plans.REVIEW_COLUMNS)
+    got = monitoring_plans.risk_review_queue(spark, sf_dir)
+    assert full.exceptAll(got).count() == 0 and got.exceptAll(full).count() == 0

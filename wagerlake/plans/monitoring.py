@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wagerlake.operators import anomaly as anomaly_ops
 from wagerlake.operators import diagnostics as diag_ops
 from wagerlake.operators import risk as risk_ops
+from wagerlake.operators.features import player_features as player_features_op
 from wagerlake.plans import inputs
 from wagerlake.session import work_folder
 from wagerlake.sources import lake as lake_io
@@ -77,8 +78,13 @@ REVIEW_COLUMNS = ("client_site_id", "player_id", "as_of", "reasons", "review_sco
 
 
 def risk_review_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """The review queue. Feature windows are per player, so they are computed
+    only for the linked players (a semi-join on the player before the window,
+    which shares the window's partitioning), not for every player."""
     links = risk_ops.linked_accounts(inputs.raw_events(spark, folder))
-    return risk_ops.risk_review_queue(links, inputs.features(spark, folder)).select(*REVIEW_COLUMNS)
+    days = inputs.player_days(spark, folder).join(links.select("player_id"), "player_id", "left_semi")
+    feats = player_features_op(days)
+    return risk_ops.risk_review_queue(links, feats).select(*REVIEW_COLUMNS)
 
 
 def site_vs_baseline(spark: SparkSession, folder: str) -> DataFrame:
