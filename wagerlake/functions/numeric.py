@@ -52,16 +52,24 @@ def pct_change(actual: Column, baseline: Column, places: int = 2) -> Column:
     return F.round(safe_ratio(actual - baseline, baseline) * 100, places)
 
 
-# Money is summed as exact decimals, so totals do not depend on the order in
-# which partitions are combined, and rounded half-up on the exact sum.
-MONEY = "decimal(38,10)"
+# Money is summed in whole micro-dollars (64-bit integers): amounts carry at
+# most six decimals, so the sums are exact, do not depend on the order in
+# which partitions are combined, and stay on the fast integer path of the
+# generated code. A total is turned into an exact decimal and rounded half-up
+# once, at the end.
+MICROS = 1_000_000
 
 
 def money(amount: Column) -> Column:
-    """A US-dollar amount as an exact decimal for summing."""
-    return amount.cast(MONEY)
+    """A dollar amount as whole micro-dollars, for exact summing."""
+    return F.rint(amount * MICROS).cast("long")
+
+
+def money_value(total: Column) -> Column:
+    """A micro-dollar total as an exact decimal number of dollars."""
+    return total.cast("decimal(38,10)") / F.lit(MICROS)
 
 
 def round_money(total: Column, places: int = 2) -> Column:
-    """A decimal total rounded half-up, returned as a double."""
-    return F.round(total, places).cast("double")
+    """A micro-dollar total rounded half-up to ``places``, as a double."""
+    return F.round(money_value(total), places).cast("double")

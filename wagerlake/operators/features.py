@@ -16,7 +16,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagerlake.functions.numeric import money, round_money
+from wagerlake.functions.numeric import money, money_value, round_money
 from wagerlake.operators.events import NORMALIZED_EVENTS_DECIMAL_SQL, sql_round as _r
 
 
@@ -66,10 +66,11 @@ def player_day_activity(events: DataFrame, end: _dt.date | str | None = None) ->
     return joined.select(
         "player_id", "dt", "client_site_id", "region", "registration_date",
         F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"),
-        F.coalesce(F.col("bet_amount_usd").cast("double"), F.lit(0.0)).alias("bet_amount_usd"),
-        F.coalesce(F.col("win_amount_usd").cast("double"), F.lit(0.0)).alias("win_amount_usd"),
-        F.coalesce(F.col("deposit_amount_usd").cast("double"), F.lit(0.0)).alias("deposit_amount_usd"),
-        F.coalesce(F.col("withdrawal_amount_usd").cast("double"), F.lit(0.0))
+        F.coalesce(money_value(F.col("bet_amount_usd")).cast("double"), F.lit(0.0)).alias("bet_amount_usd"),
+        F.coalesce(money_value(F.col("win_amount_usd")).cast("double"), F.lit(0.0)).alias("win_amount_usd"),
+        F.coalesce(money_value(F.col("deposit_amount_usd")).cast("double"), F.lit(0.0))
+        .alias("deposit_amount_usd"),
+        F.coalesce(money_value(F.col("withdrawal_amount_usd")).cast("double"), F.lit(0.0))
         .alias("withdrawal_amount_usd"),
         F.coalesce("bonus_claims", F.lit(0)).cast("long").alias("bonus_claims"),
         F.coalesce("device_ids", empty).alias("device_ids"),
@@ -118,7 +119,7 @@ def _feature_columns() -> list[Column]:
     cols["bonus_claims_30d"] = F.sum("bonus_claims").over(_trail(30)).cast("long")
     cols["net_deposit_lifetime_usd"] = round_money(net)
     cols["withdrawal_to_deposit_ratio_7d"] = F.when(
-        dep7 > 0.01, F.round(F.try_divide(wd7.cast("double"), dep7.cast("double")), 4))
+        dep7 > money(F.lit(0.01)), F.round(F.try_divide(wd7.cast("double"), dep7.cast("double")), 4))
     return [cols[name].alias(name) for name in FEATURE_ORDER]
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagerlake.functions.numeric import money
+from wagerlake.functions.numeric import money, money_value
 from wagerlake.operators.domain import KNOWN_GAMES, KNOWN_SITES
 from wagerlake.operators.tenancy import with_visibility
 
@@ -100,7 +100,8 @@ def game_days(events: DataFrame) -> DataFrame:
     bet = F.coalesce(money(F.col("bet_amount_usd")), zero) - F.coalesce(money(F.col("win_amount_usd")), zero)
     day = (events.where(F.col("game_id").isNotNull())
            .groupBy("client_site_id", "game_id", "dt")
-           .agg(F.coalesce(F.sum(F.when(t == "bet_settled", bet)), zero).cast("double").alias("ggr"),
+           .agg(money_value(F.coalesce(F.sum(F.when(t == "bet_settled", bet)), zero)).cast("double")
+                .alias("ggr"),
                 F.count_distinct(F.when(t == "session_start", F.col("player_id"))).alias("_players"),
                 F.count_if(t == "session_start").alias("_sessions")))
     return day.select(
