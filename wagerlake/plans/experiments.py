@@ -4,6 +4,8 @@ monitoring, analysis and the end-to-end run. Each public function takes
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,118 +31,137 @@ def experiment_lineage(spark: SparkSession, folder: str) -> DataFrame:
     return registry_ops.experiment_lineage(inputs.snapshot(spark, folder))
 
 
-def _assignments(spark: SparkSession, folder: str, feats: DataFrame | None = None) -> DataFrame:
-    feats = inputs.features(spark, folder) if feats is None else feats
-    return assign_ops.assign_variants(feats, inputs.experiments(spark, folder))
+class _Inputs:
+    """The shared inputs of one experiment job, each built once, so a job's
+    plan holds one copy of every branch (registry, features, exposures)."""
 
+    def __init__(self, spark: SparkSession, folder: str, features: DataFrame | None = None,
+                 experiments: DataFrame | None = None):
+        self.spark, self.folder = spark, folder
+        changes = inputs.changes(spark, folder)
+        self.snapshot = registry_ops.registry_snapshot(changes)
+        self.history = registry_ops.state_history(changes)
+        self.experiments = (registry_ops.started_experiments(self.snapshot) if experiments is None
+                            else experiments)
+        self.grants = inputs.grants(spark, folder)
+        self._features = features
 
-def assign_variants(spark: SparkSession, folder: str) -> DataFrame:
-    return _assignments(spark, folder)
+    @cached_property
+    def features(self) -> DataFrame:
+        return inputs.features(self.spark, self.folder) if self._features is None else self._features
 
+    @cached_property
+    def assignments(self) -> DataFrame:
+        return assign_ops.assign_variants(self.features, self.experiments)
 
-def assignment_srm(spark: SparkSession, folder: str) -> DataFrame:
-    return assign_ops.assignment_srm(_assignments(spark, folder), inputs.experiments(spark, folder))
+    @cached_property
+    def decisions(self) -> DataFrame:
+        return exposure_ops.exposure_decisions(
+            inputs.table(self.spark, self.folder, "exposure_requests"), self.snapshot,
+            self.history, self.grants)
 
+    @cached_property
+    def exposures(self) -> DataFrame:
+        return exposure_ops.recorded_exposures(self.decisions)
 
-def _decisions(spark: SparkSession, folder: str) -> DataFrame:
-    return exposure_ops.exposure_decisions(
-        inputs.table(spark, folder, "exposure_requests"), inputs.snapshot(spark, folder),
-        inputs.history(spark, folder), inputs.grants(spark, folder))
+    @cached_property
+    def cohort(self) -> DataFrame:
+        return analysis_ops.analysis_cohort(self.experiments, self.assignments, self.exposures)
 
+    @cached_property
+    def effects(self) -> DataFrame:
+        return analysis_ops.experiment_effect(self.features, self.cohort, self.experiments)
 
-def exposure_decisions(spark: SparkSession, folder: str) -> DataFrame:
-    return _decisions(spark, folder).drop("requested_at")
+    @cached_property
+    def final_guardrails(self) -> DataFrame:
+        return analysis_ops.final_guardrails(self.features, self.cohort)
 
+    @cached_property
+    def caveats(self) -> DataFrame:
+        return analysis_ops.experiment_caveats(self.effects, self.final_guardrails)
 
-def _exposures(spark: SparkSession, folder: str) -> DataFrame:
-    return exposure_ops.recorded_exposures(_decisions(spark, folder))
+    def replay_guardrails(self) -> DataFrame:
+        return monitor_ops.replay_guardrails(self.features, self.assignments, self.experiments)
 
+    def live_guardrails(self) -> DataFrame:
+        return monitor_ops.live_guardrails(inputs.hourly(self.spark, self.folder), self.exposures,
+                                           self.experiments)
 
-def exposure_srm(spark: SparkSession, folder: str) -> DataFrame:
-    return exposure_ops.exposure_srm(_exposures(spark, folder), inputs.experiments(spark, folder))
+    def outcomes(self) -> DataFrame:
+        cols = ["experiment_id", "check_date", "metric", "breached"]
+        checks = self.replay_guardrails().select(*cols).unionByName(self.live_guardrails().select(*cols))
+        srm = assign_ops.assignment_srm(self.assignments, self.experiments)
+        srm_days = exposure_ops.exposure_srm_by_day(self.exposures, self.experiments)
+        return monitor_ops.experiment_outcomes(self.experiments, srm, srm_days, checks)
 
 
-def exposure_srm_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return exposure_ops.exposure_srm_by_day(_exposures(spark, folder), inputs.experiments(spark, folder))
+def assign_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return _Inputs(spark, folder).assignments
 
 
-def replay_guardrails(spark: SparkSession, folder: str) -> DataFrame:
-    feats = inputs.features(spark, folder)
-    return monitor_ops.replay_guardrails(feats, _assignments(spark, folder, feats),
-                                         inputs.experiments(spark, folder))
+def assignment_srm(spark: SparkSession, folder: str) -> DataFrame:
+    job = _Inputs(spark, folder)
+    return assign_ops.assignment_srm(job.assignments, job.experiments)
 
 
-def live_guardrails(spark: SparkSession, folder: str) -> DataFrame:
-    return monitor_ops.live_guardrails(inputs.hourly(spark, folder), _exposures(spark, folder),
-                                       inputs.experiments(spark, folder))
+def exposure_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    return _Inputs(spark, folder).decisions.drop("requested_at")
 
 
-def _cohort(spark: SparkSession, folder: str, feats: DataFrame) -> DataFrame:
-    return analysis_ops.analysis_cohort(inputs.experiments(spark, folder),
-                                        _assignments(spark, folder, feats), _exposures(spark, folder))
+def exposure_srm(spark: SparkSession, folder: str) -> DataFrame:
+    job = _Inputs(spark, folder)
+    return exposure_ops.exposure_srm(job.exposures, job.experiments)
 
 
-def experiment_effect(spark: SparkSession, folder: str) -> DataFrame:
-    feats = inputs.features(spark, folder)
-    return analysis_ops.experiment_effect(feats, _cohort(spark, folder, feats),
-                                          inputs.experiments(spark, folder))
+def exposure_srm_daily(spark: SparkSession, folder: str) -> DataFrame:
+    job = _Inputs(spark, folder)
+    return exposure_ops.exposure_srm_by_day(job.exposures, job.experiments)
 
 
-def final_guardrails(spark: SparkSession, folder: str) -> DataFrame:
-    feats = inputs.features(spark, folder)
-    return analysis_ops.final_guardrails(feats, _cohort(spark, folder, feats))
+def replay_guardrails(spark: SparkSession, folder: str) -> DataFrame:
+    return _Inputs(spark, folder).replay_guardrails()
 
 
-def _caveats(spark: SparkSession, folder: str, feats: DataFrame) -> DataFrame:
-    cohort = _cohort(spark, folder, feats)
-    effects = analysis_ops.experiment_effect(feats, cohort, inputs.experiments(spark, folder))
-    return analysis_ops.experiment_caveats(effects, analysis_ops.final_guardrails(feats, cohort))
+def live_guardrails(spark: SparkSession, folder: str) -> DataFrame:
+    return _Inputs(spark, folder).live_guardrails()
 
 
-def experiment_caveats(spark: SparkSession, folder: str) -> DataFrame:
-    return _caveats(spark, folder, inputs.features(spark, folder))
+def experiment_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return _Inputs(spark, folder).effects
 
 
-def _guardrail_checks(spark: SparkSession, folder: str, feats: DataFrame) -> DataFrame:
-    exps = inputs.experiments(spark, folder)
-    replay = monitor_ops.replay_guardrails(feats, _assignments(spark, folder, feats), exps)
-    live = monitor_ops.live_guardrails(inputs.hourly(spark, folder), _exposures(spark, folder), exps)
-    cols = ["experiment_id", "check_date", "metric", "breached"]
-    return replay.select(*cols).unionByName(live.select(*cols))
+def final_guardrails(spark: SparkSession, folder: str) -> DataFrame:
+    return _Inputs(spark, folder).final_guardrails
 
 
-def _outcomes(spark: SparkSession, folder: str, feats: DataFrame) -> DataFrame:
-    exps = inputs.experiments(spark, folder)
-    srm = assign_ops.assignment_srm(_assignments(spark, folder, feats), exps)
-    srm_days = exposure_ops.exposure_srm_by_day(_exposures(spark, folder), exps)
-    return monitor_ops.experiment_outcomes(exps, srm, srm_days, _guardrail_checks(spark, folder, feats))
+def experiment_caveats(spark: SparkSession, folder: str) -> DataFrame:
+    return _Inputs(spark, folder).caveats
 
 
 def experiment_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return _outcomes(spark, folder, inputs.features(spark, folder))
+    return _Inputs(spark, folder).outcomes()
 
 
 def audit_narratives(spark: SparkSession, folder: str) -> DataFrame:
     return audit_narratives_op(inputs.table(spark, folder, "readout_drafts"),
-                               experiment_caveats(spark, folder)).select(
+                               _Inputs(spark, folder).caveats).select(
         "experiment_id", "accepted", "reason", "conclusion_words", "min_words")
 
 
 def experiment_readouts(spark: SparkSession, folder: str) -> DataFrame:
     """One readout per analysed experiment."""
-    feats = inputs.features(spark, folder)
-    cohort = _cohort(spark, folder, feats)
-    effects = analysis_ops.experiment_effect(feats, cohort, inputs.experiments(spark, folder))
-    analysed = _outcomes(spark, folder, feats).where(F.col("analysed")).select("experiment_id")
-    effects = effects.join(analysed, "experiment_id", "left_semi")
-    guards = analysis_ops.final_guardrails(feats, cohort)
-    caveats = analysis_ops.experiment_caveats(effects, guards)
+    job = _Inputs(spark, folder)
+    analysed = job.outcomes().where(F.col("analysed")).select("experiment_id")
+    effects = job.effects.join(analysed, "experiment_id", "left_semi")
+    caveats = analysis_ops.experiment_caveats(effects, job.final_guardrails)
     narratives = audit_narratives_op(inputs.table(spark, folder, "readout_drafts"), caveats)
-    return analysis_ops.experiment_readouts(effects, guards, caveats, narratives)
+    return analysis_ops.experiment_readouts(effects, job.final_guardrails, caveats, narratives)
 
 
 def experiment_health(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis_ops.experiment_health(inputs.snapshot(spark, folder), exposure_srm(spark, folder))
+    job = _Inputs(spark, folder)
+    return analysis_ops.experiment_health(job.snapshot,
+                                          exposure_ops.exposure_srm(job.exposures, job.experiments))
 
 
 def experiment_run_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,32 +182,21 @@ def experiment_run_job(spark: SparkSession, folder: str) -> DataFrame:
     feats = spark.read.parquet(f"{root}/features")
     inputs.experiments(spark, folder).write.mode("errorifexists").parquet(f"{root}/experiments")
     exps = spark.read.parquet(f"{root}/experiments")
-    assignments = _assignments(spark, folder, feats)
-    (assignments.write.mode("errorifexists").partitionBy("experiment_id")
+    job = _Inputs(spark, folder, features=feats, experiments=exps)
+    (job.assignments.write.mode("errorifexists").partitionBy("experiment_id")
      .json(f"{root}/assignments"))
-    assignments = spark.read.schema(
+    job.assignments = spark.read.schema(
         "player_id STRING, bucket INT, variant STRING, assigned_on DATE, experiment_id STRING"
     ).json(f"{root}/assignments")
-    exposures = _exposures(spark, folder)
-    exposures.write.mode("errorifexists").partitionBy("dt").parquet(f"{root}/exposures")
-    exposures = spark.read.parquet(f"{root}/exposures")
-    srm = assign_ops.assignment_srm(assignments, exps)
-    srm_days = exposure_ops.exposure_srm_by_day(exposures, exps)
-    replay = monitor_ops.replay_guardrails(feats, assignments, exps)
-    live = monitor_ops.live_guardrails(inputs.hourly(spark, folder), exposures, exps)
-    cols = ["experiment_id", "check_date", "metric", "breached"]
-    outcomes = monitor_ops.experiment_outcomes(exps, srm, srm_days,
-                                               replay.select(*cols).unionByName(live.select(*cols)))
-    outcomes.write.mode("errorifexists").parquet(f"{root}/outcomes")
+    job.exposures.write.mode("errorifexists").partitionBy("dt").parquet(f"{root}/exposures")
+    job.exposures = spark.read.parquet(f"{root}/exposures")
+    job.outcomes().write.mode("errorifexists").parquet(f"{root}/outcomes")
     outcomes = spark.read.parquet(f"{root}/outcomes")
     analysed = outcomes.where(F.col("analysed")).select("experiment_id")
-    cohort = analysis_ops.analysis_cohort(exps.join(analysed, "experiment_id", "left_semi"),
-                                          assignments, exposures)
-    effects = analysis_ops.experiment_effect(feats, cohort, exps)
-    guards = analysis_ops.final_guardrails(feats, cohort)
-    caveats = analysis_ops.experiment_caveats(effects, guards)
-    codes = caveats.groupBy("experiment_id").agg(F.array_sort(F.collect_list("code")).alias("caveats"))
-    results = (effects.join(codes, "experiment_id", "left")
+    job.experiments = exps.join(analysed, "experiment_id", "left_semi")
+    codes = job.caveats.groupBy("experiment_id").agg(
+        F.array_sort(F.collect_list("code")).alias("caveats"))
+    results = (job.effects.join(codes, "experiment_id", "left")
                .withColumn("caveats", F.coalesce("caveats", F.array().cast("array<string>"))))
     results.write.mode("errorifexists").parquet(f"{root}/analysis")
     results = spark.read.parquet(f"{root}/analysis")
