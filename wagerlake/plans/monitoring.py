@@ -124,9 +124,8 @@ def pending_publication(spark: SparkSession, folder: str, consumer: str, table_n
     """The latest publication of ``table_name`` if ``consumer`` still has to
     handle it (a one-row DataFrame), ``None`` if it already did. Raises
     ``IncompletePublication`` when the latest publication never completed."""
-    state = (lake_io.unconsumed_publications(inputs.table(spark, folder, "publications"),
-                                             inputs.table(spark, folder, "consumer_marks"))
-             .where((F.col("consumer") == consumer) & (F.col("table_name") == table_name)))
+    state = lake_io.publication_state(inputs.table(spark, folder, "publications"),
+                                      inputs.table(spark, folder, "consumer_marks"), consumer, table_name)
     found = state.select("status").limit(1).collect()
     if not found or found[0]["status"] == "already_consumed":
         return None
