@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators of the analytics domain, one module per area."""

@@ -1,0 +1 @@
+"""The experiment lifecycle: registry, assignment, exposure, monitoring and analysis."""

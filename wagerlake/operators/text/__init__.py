@@ -1,0 +1 @@
+"""Jobs over support questions, help articles, notices and generated text."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: payout windows and alerts, registry capture, exposure export."""
