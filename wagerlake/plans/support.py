@@ -12,6 +12,7 @@ from wagerlake.operators.text import relevance as rel_ops
 from wagerlake.operators.text import screening as screen_ops
 from wagerlake.operators.text import triage as triage_ops
 from wagerlake.plans import inputs
+from wagerlake.plans import monitoring as monitoring_plans
 
 
 def _questions(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,13 +147,21 @@ REQUEST_OUTCOMES = {
 def governed_question_job(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every governed question: validate, scope to the tenant, compute
     the metric, or for a diagnosis attach the site-day's DAU and GGR change
-    and their co-movement pattern; log the self-service outcome."""
+    and their co-movement pattern (with a site), or the principal's active
+    users across its sites against their baseline at the latest hour
+    (without one); log the self-service outcome."""
     answers = answer_metric_requests(spark, folder)
     movement = diag_ops.co_movement(diag_ops.site_vs_baseline(inputs.daily(spark, folder)))
     requests = inputs.table(spark, folder, "metric_requests").select(
         "request_id", metric_ops.strict_date(F.col("end_date")).alias("_day"))
+    usage = (monitoring_plans.scope_usage(spark, folder)
+             .where(F.col("metric") == "active_users")
+             .select("principal", F.col("actual").alias("scope_active_users"),
+                     F.col("pct_change").alias("scope_active_users_pct"),
+                     F.col("status").alias("scope_status")))
     j = (answers.join(requests, "request_id")
-         .join(movement.withColumnRenamed("dt", "_day"), ["client_site_id", "_day"], "left"))
+         .join(movement.withColumnRenamed("dt", "_day"), ["client_site_id", "_day"], "left")
+         .join(usage, "principal", "left"))
     routed = F.col("status") == "routed"
     outcome = None
     for status, out in REQUEST_OUTCOMES.items():
@@ -164,5 +173,7 @@ def governed_question_job(spark: SparkSession, folder: str) -> DataFrame:
         F.when(routed, F.col("dau_pct")).alias("dau_pct"),
         F.when(routed, F.col("ggr_pct")).alias("ggr_pct"),
         F.when(routed, F.col("pattern")).alias("pattern"),
+        *[F.when(routed & F.col("client_site_id").isNull(), F.col(c)).alias(c)
+          for c in ("scope_active_users", "scope_active_users_pct", "scope_status")],
         outcome.alias("automation_outcome"),
         (F.col("status") == "no_template_match").alias("requires_human"))
