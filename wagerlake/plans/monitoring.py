@@ -104,8 +104,14 @@ def hour_vs_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scope_usage(spark: SparkSession, folder: str) -> DataFrame:
-    newest = latest_incidents(spark, folder).where(F.col("rank") == 1)
-    return diag_ops.scope_usage(inputs.monitoring(spark, folder), inputs.grants(spark, folder), newest)
+    """Usage over each principal's sites; the monitoring series is built once
+    and feeds both the sums and the incident ledger behind the newest incident."""
+    mon = inputs.monitoring(spark, folder)
+    grants = inputs.grants(spark, folder)
+    ledger = anomaly_ops.incident_ledger(anomaly_ops.band_breaches(mon, 30),
+                                         inputs.table(spark, folder, "incident_requests"))
+    newest = anomaly_ops.latest_incidents(ledger, grants).where(F.col("rank") == 1)
+    return diag_ops.scope_usage(mon, grants, newest)
 
 
 def first_look_reports(spark: SparkSession, folder: str) -> DataFrame:
