@@ -141,3 +141,17 @@ def test_assignment_reproducible_and_complete(spark, sf_dir):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.groupBy("experiment_id", "player_id").count().where(F.col("count") > 1).count() == 0
     assert a.where(~F.col("bucket").between(0, 9999)).count() == 0
+
+
+def test_features_on_days_equal_full_table(spark, sf_dir):
+    import datetime as dt
+
+    from wagerlake.operators.features import player_features_on
+    from wagerlake.plans import inputs
+    days = spark.createDataFrame([(dt.date(2026, 5, 3),), (dt.date(2026, 6, 10),), (dt.date(2026, 6, 30),)],
+                                 "snapshot_date date")
+    part = player_features_on(inputs.player_days(spark, sf_dir), days)
+    full = (inputs.features(spark, sf_dir).drop("net_deposit_lifetime_usd")
+            .join(days, "snapshot_date", "left_semi"))
+    assert part.count() > 0
+    assert part.exceptAll(full).count() == 0 and full.exceptAll(part).count() == 0

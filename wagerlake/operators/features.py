@@ -140,6 +140,24 @@ def player_features(player_days: DataFrame) -> DataFrame:
     return player_days.select(*_feature_columns())
 
 
+def player_features_on(player_days: DataFrame, days: DataFrame) -> DataFrame:
+    """Feature snapshots on the days listed in ``days`` (a ``snapshot_date``
+    column) only, without the lifetime net-deposit column.
+
+    Trailing windows reach at most 29 days back and the player-day table has
+    exactly one row per player and calendar day, so only the rows of the 30
+    days ending on a requested day are needed. Those days (at most 30 per
+    requested day) are a small broadcast set; the player-day rows are cut to
+    them with a semi-join before the window, and the values on the requested
+    days are the same as in the full table."""
+    wanted = days.select("snapshot_date").distinct()
+    needed = (wanted.select(F.explode(F.sequence(F.date_sub("snapshot_date", 29), F.col("snapshot_date")))
+                            .alias("dt")).distinct())
+    cut = player_days.join(F.broadcast(needed), "dt", "left_semi")
+    feats = player_features(cut).drop("net_deposit_lifetime_usd")
+    return feats.join(F.broadcast(wanted), "snapshot_date", "left_semi")
+
+
 def player_footprint(player_days: DataFrame) -> DataFrame:
     """Exact rolling distinct counts: devices over 30 days and IP hashes over 7,
     including the snapshot day, from registration on."""

@@ -15,6 +15,7 @@ from wagerlake.operators.experiments import exposure as exposure_ops
 from wagerlake.operators.experiments import monitoring as monitor_ops
 from wagerlake.operators.experiments import registry as registry_ops
 from wagerlake.operators.text.screening import audit_narratives as audit_narratives_op
+from wagerlake.operators.features import player_features_on
 from wagerlake.plans import inputs
 from wagerlake.session import work_folder
 
@@ -48,7 +49,17 @@ class _Inputs:
 
     @cached_property
     def features(self) -> DataFrame:
-        return inputs.features(self.spark, self.folder) if self._features is None else self._features
+        """Feature snapshots on the days the experiments read: start days (for
+        eligibility), run days (replay guardrails) and analysis days."""
+        if self._features is not None:
+            return self._features
+        exps = self.experiments
+        run = exps.select(F.explode(F.sequence(
+            "start_date", F.date_add("start_date", F.col("duration_days")))).alias("snapshot_date"))
+        ends = exps.select(F.to_date("planned_end_at").alias("snapshot_date")).where(
+            F.col("snapshot_date").isNotNull())
+        days = run.unionByName(ends).distinct()
+        return player_features_on(inputs.player_days(self.spark, self.folder), days)
 
     @cached_property
     def assignments(self) -> DataFrame:
