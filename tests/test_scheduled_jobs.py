@@ -61,3 +61,19 @@ def test_pending_publication_runs_and_is_recorded(spark, small_dir):
     recorded = spark.read.parquet(max(marks, key=os.path.getmtime)).collect()
     assert [(r.consumer, r.table_name, r.published_at) for r in recorded] == [
         ("retention_detector", "gold_cohort_retention", T)]
+
+
+def test_ring_job_matches_queue_on_publication_day(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from wagerlake.operators import risk
+    from wagerlake.plans import inputs
+    through = dt.date(2026, 6, 20)
+    pubs = PUBS + [("gold_player_features", dt.date(2026, 5, 1), through, T)]
+    folder = _folder(spark, small_dir, pubs, [("other", "gold_player_features", T)])
+    got = monitoring.ring_detection_job(spark, folder)
+    links = risk.linked_accounts(inputs.raw_events(spark, folder), as_of=through, min_players=3)
+    want = risk.risk_review_queue(links, inputs.features(spark, folder)).select(
+        "client_site_id", "player_id", "as_of", "reasons", "review_score", "rank")
+    assert got.count() > 0 and got.where(F.col("as_of") != F.lit(through)).count() == 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wagerlake.operators import anomaly as anomaly_ops
 from wagerlake.operators import diagnostics as diag_ops
 from wagerlake.operators import risk as risk_ops
-from wagerlake.operators.features import player_features as player_features_op
+from wagerlake.operators.features import player_features_on
 from wagerlake.plans import inputs
 from wagerlake.session import work_folder
 from wagerlake.sources import lake as lake_io
@@ -80,10 +80,11 @@ REVIEW_COLUMNS = ("client_site_id", "player_id", "as_of", "reasons", "review_sco
 def risk_review_queue(spark: SparkSession, folder: str) -> DataFrame:
     """The review queue. Feature windows are per player, so they are computed
     only for the linked players (a semi-join on the player before the window,
-    which shares the window's partitioning), not for every player."""
+    which shares the window's partitioning), and only over the 30 days ending
+    on the ``as_of`` day, not for every player and day."""
     links = risk_ops.linked_accounts(inputs.raw_events(spark, folder))
     days = inputs.player_days(spark, folder).join(links.select("player_id"), "player_id", "left_semi")
-    feats = player_features_op(days)
+    feats = player_features_on(days, links.select(F.col("as_of").alias("snapshot_date")))
     return risk_ops.risk_review_queue(links, feats).select(*REVIEW_COLUMNS)
 
 
@@ -213,8 +214,8 @@ def ring_detection_job(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     through = pub.select(F.max("published_through")).scalar()
     root = work_folder(spark, "ring-detection")
-    feats = stage(inputs.features(spark, folder).where(F.col("snapshot_date") == through),
-                  f"{root}/features")
+    as_of = spark.range(1).select(through.alias("snapshot_date"))
+    feats = stage(player_features_on(inputs.player_days(spark, folder), as_of), f"{root}/features")
     links = risk_ops.linked_accounts(inputs.raw_events(spark, folder), as_of=through)
     queue = stage(risk_ops.risk_review_queue(links, feats), f"{root}/queue")
     peers = risk_ops.peer_baselines(feats).withColumnRenamed("snapshot_date", "as_of")
