@@ -211,3 +211,52 @@ def test_redaction_against_python(spark, sf_dir):
         want = label.sub("partner_ref", pattern.sub(lambda m: m.group(1) + m.group(2) + "[REDACTED]",
                                                     q.question))
         assert got[q.request_id] == want
+
+
+def test_isolation_audit_against_python(spark, sf_dir):
+    from wagerlake.plans import lake as lake_plans
+    grants = spark.read.parquet(os.path.join(sf_dir, "site_grants.parquet")).collect()
+    sites = [r.client_site_id for r in
+             spark.read.parquet(os.path.join(sf_dir, "raw_events.parquet")).select("client_site_id").collect()]
+    present = sorted({s for s in sites if s is not None})
+    want = {}
+    for principal in {g.principal for g in grants}:
+        roles = {g.role for g in grants if g.principal == principal}
+        granted = sorted({g.client_site_id for g in grants if g.principal == principal
+                          and g.role == "analyst" and g.client_site_id})
+        if "operator" in roles:
+            seen_rows = len(sites)
+            granted = present
+            seen = present
+        else:
+            seen_rows = sum(1 for s in sites if s in granted)
+            seen = sorted({s for s in sites if s in granted})
+        want[principal] = (seen, seen_rows, granted, set(seen) == set(granted))
+    got = {r.principal: (r.sites_seen, r.rows_seen, r.sites_granted, r.passed)
+           for r in lake_plans.tenant_isolation_audit(spark, sf_dir).collect()}
+    assert got == want
+
+
+def test_unconsumed_publications_against_python(spark, sf_dir):
+    from wagerlake.plans import lake as lake_plans
+    pubs = spark.read.parquet(os.path.join(sf_dir, "publications.parquet")).collect()
+    marks = spark.read.parquet(os.path.join(sf_dir, "consumer_marks.parquet")).collect()
+    seen = {(m.consumer, m.table_name, m.published_at) for m in marks}
+    want = {}
+    for table in {p.table_name for p in pubs}:
+        rows = [p for p in pubs if p.table_name == table]
+        through = max(p.published_through for p in rows)
+        tied = [p for p in rows if p.published_through == through]
+        done = [p for p in tied if p.published_at is not None]
+        latest = max(done, key=lambda p: p.published_at) if done else tied[0]
+        for consumer in {m.consumer for m in marks}:
+            if latest.published_at is None:
+                status = "incomplete"
+            elif (consumer, table, latest.published_at) in seen:
+                status = "already_consumed"
+            else:
+                status = "pending"
+            want[(consumer, table)] = (status, latest.published_through, latest.published_at)
+    got = {(r.consumer, r.table_name): (r.status, r.published_through, r.published_at)
+           for r in lake_plans.unconsumed_publications(spark, sf_dir).collect()}
+    assert got == want
