@@ -260,3 +260,28 @@ def test_unconsumed_publications_against_python(spark, sf_dir):
     got = {(r.consumer, r.table_name): (r.status, r.published_through, r.published_at)
            for r in lake_plans.unconsumed_publications(spark, sf_dir).collect()}
     assert got == want
+
+
+def test_support_sessions_against_python(spark, sf_dir):
+    import datetime as dt
+
+    from wagerlake.plans import support as support_plans
+    questions = {q.request_id: q for q in
+                 spark.read.parquet(os.path.join(sf_dir, "support_questions.parquet")).collect()}
+    accepted = [questions[r.request_id] for r in support_plans.daily_quota(spark, sf_dir).collect()
+                if r.quota_status == "accepted" and questions[r.request_id].session_id is not None]
+    by_key = defaultdict(list)
+    for q in accepted:
+        by_key[(q.audience, q.session_id)].append(q)
+    want = {}
+    for turns in by_key.values():
+        turns.sort(key=lambda q: (q.asked_at, q.request_id))
+        seq, prev = 0, None
+        for q in turns:
+            first = prev is None or q.asked_at - prev > dt.timedelta(hours=24)
+            seq += int(first)
+            want[q.request_id] = (seq, first)
+            prev = q.asked_at
+    got = {r.request_id: (r.session_seq, r.first_turn)
+           for r in support_plans.support_sessions(spark, sf_dir).collect()}
+    assert got == want and len(got) > 0
