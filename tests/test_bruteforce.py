@@ -285,3 +285,40 @@ def test_support_sessions_against_python(spark, sf_dir):
     got = {r.request_id: (r.session_seq, r.first_turn)
            for r in support_plans.support_sessions(spark, sf_dir).collect()}
     assert got == want and len(got) > 0
+
+
+def test_route_notices_against_python(spark, sf_dir):
+    from wagerlake.operators.text.screening import SECRET_PATTERNS, ZONED_TIMESTAMP
+    from wagerlake.plans import support as support_plans
+    sites = {"site_a", "site_b", "site_c"}
+    games = {f"game_0{i}" for i in range(1, 9)}
+    secrets = [re.compile(p[4:], re.IGNORECASE | re.ASCII) if p.startswith("(?i)") else re.compile(p)
+               for p in SECRET_PATTERNS.values()]
+    zoned = re.compile(ZONED_TIMESTAMP)
+    want = {}
+    for n in spark.read.parquet(os.path.join(sf_dir, "notices.parquet")).collect():
+        text = f"{n.title}\n{n.message}"
+        if n.notification_type not in ("NEW_GAME", "MAINTENANCE"):
+            reason = "invalid_notification_type"
+        elif not n.title.strip() or len(n.title) > 120:
+            reason = "invalid_title"
+        elif not n.message.strip() or len(n.message) > 2000:
+            reason = "invalid_message"
+        elif not zoned.match(n.effective_at):
+            reason = "invalid_effective_at"
+        elif not n.client_site_ids or not set(n.client_site_ids) <= sites:
+            reason = "invalid_client_site_ids"
+        elif not set(n.affected_games) <= games:
+            reason = "invalid_affected_games"
+        elif n.notification_type == "NEW_GAME" and not n.affected_games:
+            reason = "new_game_without_games"
+        elif any(p.search(text) for p in secrets):
+            reason = "credential_material"
+        else:
+            reason = None
+        targets = sorted(set(n.client_site_ids)) if reason is None else [None]
+        for site in targets:
+            want[(n.notice_id, site)] = reason
+    got = {(r.notice_id, r.client_site_id): r.reason
+           for r in support_plans.route_notices(spark, sf_dir).collect()}
+    assert got == want
