@@ -39,6 +39,11 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use).getItem(0)
 
 
+def _joined(step: int) -> Callable[[Column], Column]:
+    """Joins each hash of an array with the one ``step`` places on."""
+    return lambda runs: F.transform(runs, lambda run, i: F.xxhash64(run, F.get(runs, i + step)))
+
+
 def words_of(text: Column) -> Column:
     """The words of a text; none for null."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), _SPACES), "")
@@ -64,12 +69,19 @@ def repeated_phrase_words(words: Column, phrase: int = PHRASE) -> Column:
                                     (acc["total"] + phrase - F.greatest(acc["end"] - s, F.lit(0))).alias("total")),
             lambda acc: acc["total"])
 
-    def windows(w: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(w) - (phrase - 1)), lambda i: F.xxhash64(F.slice(w, i, phrase)))
+    def windows(word_hashes: Column) -> Column:
+        """Hashes of 2, 4, 8 ... words in a row, each from two shorter ones."""
+        runs, width = word_hashes, 1
+        while width < phrase:
+            step = min(width, phrase - width)
+            runs = _bind(runs, _joined(step))
+            width += step
+        return F.slice(runs, 1, F.size(word_hashes) - (phrase - 1))
 
     def measured(w: Column) -> Column:
-        return F.when(F.size(w) > phrase,
-                      _bind(windows(w), lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), count(h))))
+        hashes = _bind(_bind(F.transform(w, lambda word: F.xxhash64(word)), windows),
+                       lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), count(h)))
+        return F.when(F.size(w) > phrase, hashes)
 
     return F.coalesce(_bind(words, measured), F.lit(0))
 
@@ -83,9 +95,14 @@ def _repeated_lines(text: Column) -> Column:
     return _bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
+def _normalised(text: Column) -> Column:
+    """Lower case, and every number as 0."""
+    return F.regexp_replace(F.lower(text), "[0-9]+", "0")
+
+
 def _line_hash(line: Column) -> Column:
-    """Equal for lines that differ only in letter case, digits and spacing."""
-    return F.xxhash64(F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"\d", "0"), _SPACES, " ")))
+    """A hash of the words of a normalised line, whatever its spacing."""
+    return F.xxhash64(words_of(line))
 
 
 def _measured(docs: DataFrame, host: str, text: str) -> DataFrame:
@@ -110,14 +127,14 @@ def document_lines(docs: DataFrame, host: str, text: str) -> DataFrame:
     ``mark`` is the hash of the longest line. Copies of a document share it,
     near copies mostly too, so that counting marks counts a group of copies
     once instead of taking its whole text for boilerplate."""
-    lines = F.transform(
-        F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, " \t\x0b\x0c\r", "")) > 0),
-        lambda line: F.struct(F.length(line).alias("length"), _line_hash(line).alias("hash"),
-                              F.size(words_of(line)).alias("words")))
-    found = docs.select("__key", F.coalesce(host, F.lit("")).alias("host"), lines.alias("lines"))
-    each = found.select("__key", "host", F.array_max("lines")["hash"].alias("mark"), F.explode("lines").alias("line"))
-    return each.groupBy("__key", "host", "mark", F.col("line.hash").alias("line")).agg(
-        F.sum("line.words").alias("words"))
+    split = F.transform(F.split(_normalised(F.col(text)), "\n"), words_of)
+    lines = F.transform(F.filter(split, lambda words: F.size(words) > 0), lambda words: F.struct(
+        F.size(words).alias("words"), F.xxhash64(words).alias("hash")))
+    marked = _bind(lines, lambda found: F.transform(found, lambda line: F.struct(
+        F.array_max(found)["hash"].alias("mark"), line["hash"].alias("line"), line["words"].alias("words"))))
+    each = docs.select("__key", F.coalesce(host, F.lit("")).alias("host"), F.explode(marked).alias("each"))
+    each = each.select("__key", "host", "each.*")
+    return each.groupBy("__key", "host", "mark", "line").agg(F.sum("words").alias("words"))
 
 
 def boilerplate_lines(lines: DataFrame, min_documents: int = LINE_DOCUMENTS, share: float = LINE_SHARE) -> DataFrame:
@@ -150,7 +167,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", text: str = "text
     judged = (_measured(keyed, host, text).join(found, "__key", "left")
               .withColumn("n_boilerplate_words", F.coalesce("n_boilerplate_words", F.lit(0)).cast("long"))
               .withColumn("kept", ~F.col("base_failed") & ~depleted))
-    clean = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("__found", _line_hash(line))), "\n")
+    clean = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("__found", _line_hash(_normalised(line)))), "\n")
     return judged.withColumn("clean_text", F.when(F.col("kept"), F.when(F.col("__found").isNull(), F.col(text))
                                                   .otherwise(clean))).select(*plain.columns, *_RESULT, "clean_text")
 
