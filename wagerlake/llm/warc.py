@@ -85,8 +85,8 @@ def _candidates(spark: SparkSession, path: str, content: str | None = None) -> D
                 header = _HEADER.match(value)
                 fields = {}
                 for line in header[1].decode("utf-8", "replace").split("\r\n") if header else ():
-                    name, _, content = line.partition(":")
-                    fields[name.strip().lower()] = content.strip()
+                    name, _, field = line.partition(":")
+                    fields[name.strip().lower()] = field.strip()
                 length = fields.get("content-length", "")
                 payload = value[header.end():] if header else value
                 length = int(length) if length.isdecimal() and len(length) < 16 else None
