@@ -99,7 +99,7 @@ def _power_table(base: int, count: int, inverse: bool) -> np.ndarray:
     return table[:count]
 
 
-def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """Hash of values[starts[i]:ends[i]] for every i, from one running sum."""
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * _power_table(base, len(values), False), out=sums[1:])
@@ -110,7 +110,7 @@ def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base
 
 def word_hashes(block: WordBlock) -> np.ndarray:
     """A 64-bit hash for each word of the block; equal words, equal hashes."""
-    return _range_hashes(block.data.astype(np.uint64) + np.uint64(1), block.starts, block.ends, _BYTE_BASE)
+    return range_hashes(block.data.astype(np.uint64) + np.uint64(1), block.starts, block.ends, _BYTE_BASE)
 
 
 def window_hashes(hashes: np.ndarray, width: int, salt: int = 0) -> np.ndarray:
@@ -121,7 +121,7 @@ def window_hashes(hashes: np.ndarray, width: int, salt: int = 0) -> np.ndarray:
         return np.zeros(0, dtype=np.uint64)
     starts = np.arange(count)
     salted = mix(hashes + np.uint64(salt)) if salt else hashes
-    return _range_hashes(salted, starts, starts + width, _WORD_BASE)
+    return range_hashes(salted, starts, starts + width, _WORD_BASE)
 
 
 def text_windows(block: WordBlock, hashes: np.ndarray, width: int,
