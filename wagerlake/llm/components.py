@@ -12,7 +12,7 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to the shared work folder and read back, which cuts its
     lineage and survives lost executors."""
     path = work_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
