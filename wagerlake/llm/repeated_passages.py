@@ -6,7 +6,7 @@ would shuffle many times the corpus, so a count-min sketch comes first:
 1. Each task adds the windows of its documents to a sketch of its own; the
    sketches are merged by segment. A merged counter is never below the number
    of documents that hold the window, so no repeat can be missed.
-2. A second pass groups exactly, by a 128-bit hash, only the windows whose
+2. A second pass groups exactly, by a 96-bit hash, only the windows whose
    estimate is two or more, and finds the smallest doc_id of each.
 
 A window enters the sketch through its key, the lowest-hashed run of
@@ -180,14 +180,14 @@ def repeated_windows(docs: DataFrame, id_column: str = "doc_id", text_column: st
                 rows = block.rows_of(starts)
                 yield pa.record_batch(
                     [pa.array(window_hashes(hashes, window)[starts].view(np.int64)),
-                     pa.array(window_hashes(hashes, window, _SECOND_HASH)[starts].view(np.int64)),
+                     pa.array((window_hashes(hashes, window, _SECOND_HASH)[starts] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                      pa.array(ids[block.first + rows]), pa.array(texts[block.first + rows]),
                      pa.array((starts - block.offsets[rows]).astype(np.int32))],
                     names=["hash", "hash2", "doc_id", "text_hash", "start"])
 
     keyed = docs.select(F.col(id_column).alias("doc_id"), F.hash(text_column).alias("text_hash"),
                         F.col(text_column).alias("text")).where("doc_id is not null")
-    found = keyed.mapInArrow(candidates, "hash long, hash2 long, doc_id long, text_hash int, start int")
+    found = keyed.mapInArrow(candidates, "hash long, hash2 int, doc_id long, text_hash int, start int")
     first = (found.groupBy("hash", "hash2").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
              .where("first_id < last_id").drop("last_id"))
     return (found.join(first, ["hash", "hash2"]).where("first_id < doc_id")
