@@ -153,11 +153,13 @@ def _copies(values: np.ndarray) -> np.ndarray:
 
 
 def near_duplicate_links(signed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links (a, b) between the distinct texts of ``signed``.
+    """Links (a, b) that connect the distinct texts of ``signed``.
 
-    Every bucket of a band has a hub, its smallest id. Members that match it
-    are linked and done; the others go on to the next round with a hub of
-    their own, until no bucket has two members left.
+    Every bucket of a band has a hub, its smallest id. A member is first
+    compared with the smallest of its hubs, which connects most of a large
+    group, and then only with hubs that nothing connects it to yet. Members
+    that match no hub of a bucket go on to the next round with a hub of their
+    own, until no bucket has two members left.
     """
     shingles = signed.select("doc_id", "shingles")
     members = signed.select(F.col("doc_id").alias("a"), F.explode("bands").alias("bucket"))
@@ -166,14 +168,25 @@ def near_duplicate_links(signed: DataFrame, similarity: float = SIMILARITY) -> D
         hubs = (members.groupBy("bucket").agg(F.min("a").alias("b"), F.max("a").alias("last"))
                 .where("b < last").drop("last"))
         met = staged(members.join(hubs, "bucket").where("a <> b"), "buckets")
-        checked = staged(_verified(met.select("a", "b").distinct(), shingles, similarity), "pairs")
-        found = checked.where("linked").select("a", "b")
+        first = staged(_verified(met.groupBy("a").agg(F.min("b").alias("b")), shingles, similarity), "pairs")
+        found = first.where("linked").select("a", "b")
         links = found if links is None else links.union(found)
-        members = met.join(checked.where("not linked"), ["a", "b"], "left_semi").select("a", "bucket")
-        if not checked.where("not linked").limit(1).count():
+        apart = staged(_unconnected(met.select("a", "b").distinct(), connected_components(links)), "pairs")
+        second = staged(_verified(apart.join(first, ["a", "b"], "left_anti"), shingles, similarity), "pairs")
+        links = links.union(second.where("linked").select("a", "b"))
+        failed = apart.join(second.where("linked"), ["a", "b"], "left_anti")
+        members = staged(met.join(failed, ["a", "b"], "left_semi").select("a", "bucket"), "members")
+        if not members.limit(1).count():
             return links
 
 
+def _unconnected(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) that lie in different components."""
+    of = lambda name: components.select(F.col("node").alias(name), F.col("component").alias(f"{name}_component"))
+    return (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+            .where(F.coalesce("a_component", "a") != F.coalesce("b_component", "b")).select("a", "b"))
+
+
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                            similarity: float = SIMILARITY) -> DataFrame:
     """The class of each document: (doc_id, class_id, class_size), one row per id.
