@@ -201,16 +201,17 @@ def test_replay_guardrails_against_python(spark, sf_dir):
 
 
 def test_redaction_against_python(spark, sf_dir):
-    from wagerlake.operators.text.triage import CREDENTIAL_VALUE
     from wagerlake.plans import support as support_plans
-    pattern = re.compile(CREDENTIAL_VALUE[4:], re.IGNORECASE | re.ASCII)
-    label = re.compile(r"\bpartner_id\b", re.IGNORECASE | re.ASCII)
+    value = re.compile(r"""(partner_id|client_secret)(["']?[ \t]*[:=][ \t]*)("[^"]*"|'[^']*'|\S+)""", re.I | re.A)
+
+    def mask(found):
+        label = "partner_ref" if found[1].lower() == "partner_id" else found[1]
+        return f"{label}{found[2]}[REDACTED]"
+
     questions = spark.read.parquet(os.path.join(sf_dir, "support_questions.parquet")).collect()
     got = {r.request_id: r.redacted for r in support_plans.redact_credentials(spark, sf_dir).collect()}
     for q in questions:
-        want = label.sub("partner_ref", pattern.sub(lambda m: m.group(1) + m.group(2) + "[REDACTED]",
-                                                    q.question))
-        assert got[q.request_id] == want
+        assert got[q.request_id] == (None if q.question is None else value.sub(mask, q.question))
 
 
 def test_isolation_audit_against_python(spark, sf_dir):

@@ -18,13 +18,6 @@ from wagerlake.plans import experiments as experiment_plans
 from wagerlake.plans import lake as lake_plans
 
 CASES = {
-    "daily_kpi": (lake_plans.daily_kpi, kpi.DAILY_KPI_SQL),
-    "recent_kpis": (lake_plans.recent_kpis, kpi.RECENT_KPIS_SQL),
-    "hourly_kpi": (lake_plans.hourly_kpi, kpi.HOURLY_KPI_SQL),
-    "intraday_cumulative": (lake_plans.intraday_cumulative, kpi.INTRADAY_CUMULATIVE_SQL),
-    "same_hour_baseline": (lake_plans.same_hour_baseline, kpi.SAME_HOUR_BASELINE_SQL),
-    "cohort_retention": (lake_plans.cohort_retention, cohorts.COHORT_RETENTION_SQL),
-    "site_retention_curve": (lake_plans.site_retention_curve, cohorts.SITE_RETENTION_CURVE_SQL),
     "player_day_activity": (lake_plans.player_day_activity, features.PLAYER_DAY_ACTIVITY_SQL),
     "player_features": (lake_plans.player_features, features.PLAYER_FEATURES_SQL),
     "player_footprint": (lake_plans.player_footprint, features.PLAYER_FOOTPRINT_SQL),

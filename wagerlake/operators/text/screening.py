@@ -19,7 +19,7 @@ from wagerlake.operators.domain import KNOWN_GAMES, KNOWN_SITES
 # ending in key, secret, token or password; a bearer token; a private-key
 # header; a JSON web token (three base64url runs, the first two JSON objects).
 SECRET_PATTERNS = {
-    "key_assignment": r"(?i)\b[a-z0-9]*[_-]?(key|secret|token|password)[ \t]*[=:][ \t]*[^\s]{8,}",
+    "key_assignment": r"(?i)(?<![a-z0-9_-])[a-z0-9_-]*(key|secret|token|password)[ \t]*[=:][ \t]*[^\s]{8,}",
     "bearer_token": r"Bearer [A-Za-z0-9._~+/=-]{20,}",
     "private_key": r"-----BEGIN[A-Z ]*PRIVATE KEY-----",
     "jwt": r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+",
@@ -134,20 +134,23 @@ def audit_narratives(drafts: DataFrame, caveats: DataFrame, base_words: int = 12
     and recommendation, holds no numeric token, its prompt named every caveat
     of the experiment, and the conclusion has at least ``base_words +
     words_per_caveat x caveats`` words. The first failure is the reason."""
-    t = F.trim(F.col("draft_text"))
+    trimmed = lambda column: F.regexp_replace(column, r"^\s+|\s+$", "")
+    t = trimmed(F.col("draft_text"))
     fenced = F.startswith(t, F.lit("```"))
     unfenced = F.regexp_replace(t, r"^`+|`+$", "")
     unfenced = F.when(F.lower(unfenced).startswith("json"), F.substring(unfenced, 5, 1 << 30)).otherwise(unfenced)
-    text = F.when(fenced, F.trim(unfenced)).otherwise(t)
+    text = F.when(fenced, trimmed(unfenced)).otherwise(t)
     per_exp = caveats.groupBy("experiment_id").agg(
         F.collect_set("code").alias("_codes"), F.count(F.lit(1)).alias("_flags"))
     j = drafts.join(per_exp, "experiment_id", "left")
     j = j.withColumns({"_text": text})
-    is_object = F.json_object_keys(F.col("_text")).isNotNull()
+    # As the only element of an array, an object followed by other text does not parse.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("_text"), F.lit("]"))) == 1
+    is_object = F.json_object_keys(F.col("_text")).isNotNull() & F.coalesce(alone, F.lit(False))
     doc = F.from_json(F.col("_text"), NARRATIVE_SCHEMA)
     j = j.withColumns({"_obj": is_object, "_doc": doc})
-    conclusion = F.trim(F.col("_doc.conclusion"))
-    recommendation = F.trim(F.col("_doc.recommendation"))
+    conclusion = trimmed(F.col("_doc.conclusion"))
+    recommendation = trimmed(F.col("_doc.recommendation"))
     words = F.when(F.coalesce(conclusion, F.lit("")) == "", F.lit(0)).otherwise(
         F.size(F.split(conclusion, r"\s+")))
     flags = F.coalesce(F.col("_flags"), F.lit(0))

@@ -190,9 +190,10 @@ CREDENTIAL_VALUE = (r"(?i)(partner_id|client_secret)([\"']?[ \t]*[:=][ \t]*)"
 
 def redact_credentials(messages: DataFrame, text_col: str = "question") -> DataFrame:
     """Mask the value after ``partner_id`` or ``client_secret`` (quoted with its
-    quotes, else the run of non-space characters) with ``[REDACTED]``, then
-    rename the ``partner_id`` label to ``partner_ref``. Other text is kept."""
+    quotes, else the run of non-space characters) with ``[REDACTED]``, and
+    rename the ``partner_id`` label of a masked value to ``partner_ref``. Other
+    text is kept."""
     masked = F.regexp_replace(F.col(text_col), CREDENTIAL_VALUE, "$1$2[REDACTED]")
-    renamed = F.regexp_replace(masked, r"(?i)\bpartner_id\b", "partner_ref")
+    renamed = F.regexp_replace(masked, r"(?i)partner_id(?=[\"']?[ \t]*[:=][ \t]*\[REDACTED\])", "partner_ref")
     return messages.select("request_id", renamed.alias("redacted"),
                            (renamed != F.col(text_col)).alias("changed"))

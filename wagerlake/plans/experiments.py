@@ -33,12 +33,14 @@ def experiment_lineage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class _Inputs:
-    """The shared inputs of one experiment job, each built once, so a job's
-    plan holds one copy of every branch (registry, features, exposures)."""
+    """The shared inputs of one experiment job. With ``stored``, each is written
+    to the work folder once and read back. Jobs that use an input several times
+    need that: Spark repeats the plan of a DataFrame at every use."""
 
     def __init__(self, spark: SparkSession, folder: str, features: DataFrame | None = None,
-                 experiments: DataFrame | None = None):
+                 experiments: DataFrame | None = None, stored: bool = False):
         self.spark, self.folder = spark, folder
+        self._root = work_folder(spark, "experiment-inputs") if stored else None
         changes = inputs.changes(spark, folder)
         self.snapshot = registry_ops.registry_snapshot(changes)
         self.history = registry_ops.state_history(changes)
@@ -47,6 +49,12 @@ class _Inputs:
         self.grants = inputs.grants(spark, folder)
         self._features = features
 
+    def _kept(self, name: str, rows: DataFrame) -> DataFrame:
+        if self._root is None:
+            return rows
+        rows.write.mode("errorifexists").parquet(f"{self._root}/{name}")
+        return self.spark.read.schema(rows.schema).parquet(f"{self._root}/{name}")
+
     @cached_property
     def features(self) -> DataFrame:
         """Feature snapshots on the days the experiments read: start days (for
@@ -59,11 +67,11 @@ class _Inputs:
         ends = exps.select(F.to_date("planned_end_at").alias("snapshot_date")).where(
             F.col("snapshot_date").isNotNull())
         days = run.unionByName(ends).distinct()
-        return player_features_on(inputs.player_days(self.spark, self.folder), days)
+        return self._kept("features", player_features_on(inputs.player_days(self.spark, self.folder), days))
 
     @cached_property
     def assignments(self) -> DataFrame:
-        return assign_ops.assign_variants(self.features, self.experiments)
+        return self._kept("assignments", assign_ops.assign_variants(self.features, self.experiments))
 
     @cached_property
     def decisions(self) -> DataFrame:
@@ -73,23 +81,23 @@ class _Inputs:
 
     @cached_property
     def exposures(self) -> DataFrame:
-        return exposure_ops.recorded_exposures(self.decisions)
+        return self._kept("exposures", exposure_ops.recorded_exposures(self.decisions))
 
     @cached_property
     def cohort(self) -> DataFrame:
-        return analysis_ops.analysis_cohort(self.experiments, self.assignments, self.exposures)
+        return self._kept("cohort", analysis_ops.analysis_cohort(self.experiments, self.assignments, self.exposures))
 
     @cached_property
     def effects(self) -> DataFrame:
-        return analysis_ops.experiment_effect(self.features, self.cohort, self.experiments)
+        return self._kept("effects", analysis_ops.experiment_effect(self.features, self.cohort, self.experiments))
 
     @cached_property
     def final_guardrails(self) -> DataFrame:
-        return analysis_ops.final_guardrails(self.features, self.cohort)
+        return self._kept("final-guardrails", analysis_ops.final_guardrails(self.features, self.cohort))
 
     @cached_property
     def caveats(self) -> DataFrame:
-        return analysis_ops.experiment_caveats(self.effects, self.final_guardrails)
+        return self._kept("caveats", analysis_ops.experiment_caveats(self.effects, self.final_guardrails))
 
     def replay_guardrails(self) -> DataFrame:
         return monitor_ops.replay_guardrails(self.features, self.assignments, self.experiments)
@@ -138,33 +146,33 @@ def live_guardrails(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def experiment_effect(spark: SparkSession, folder: str) -> DataFrame:
-    return _Inputs(spark, folder).effects
+    return _Inputs(spark, folder, stored=True).effects
 
 
 def final_guardrails(spark: SparkSession, folder: str) -> DataFrame:
-    return _Inputs(spark, folder).final_guardrails
+    return _Inputs(spark, folder, stored=True).final_guardrails
 
 
 def experiment_caveats(spark: SparkSession, folder: str) -> DataFrame:
-    return _Inputs(spark, folder).caveats
+    return _Inputs(spark, folder, stored=True).caveats
 
 
 def experiment_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return _Inputs(spark, folder).outcomes()
+    return _Inputs(spark, folder, stored=True).outcomes()
 
 
 def audit_narratives(spark: SparkSession, folder: str) -> DataFrame:
     return audit_narratives_op(inputs.table(spark, folder, "readout_drafts"),
-                               _Inputs(spark, folder).caveats).select(
+                               _Inputs(spark, folder, stored=True).caveats).select(
         "experiment_id", "accepted", "reason", "conclusion_words", "min_words")
 
 
 def experiment_readouts(spark: SparkSession, folder: str) -> DataFrame:
     """One readout per analysed experiment."""
-    job = _Inputs(spark, folder)
-    analysed = job.outcomes().where(F.col("analysed")).select("experiment_id")
+    job = _Inputs(spark, folder, stored=True)
+    analysed = job._kept("outcomes", job.outcomes()).where(F.col("analysed")).select("experiment_id")
     effects = job.effects.join(analysed, "experiment_id", "left_semi")
-    caveats = analysis_ops.experiment_caveats(effects, job.final_guardrails)
+    caveats = job.caveats.join(analysed, "experiment_id", "left_semi")
     narratives = audit_narratives_op(inputs.table(spark, folder, "readout_drafts"), caveats)
     return analysis_ops.experiment_readouts(effects, job.final_guardrails, caveats, narratives)
 
@@ -188,7 +196,7 @@ def experiment_run_job(spark: SparkSession, folder: str) -> DataFrame:
     root = work_folder(spark, "experiment-run")
     # The feature table feeds assignment, monitoring and analysis: it is
     # written once and read back, which also cuts the lineage of every later step.
-    inputs.features(spark, folder).write.mode("errorifexists").partitionBy("snapshot_date") \
+    _Inputs(spark, folder).features.write.mode("errorifexists").partitionBy("snapshot_date") \
         .parquet(f"{root}/features")
     feats = spark.read.parquet(f"{root}/features")
     inputs.experiments(spark, folder).write.mode("errorifexists").parquet(f"{root}/experiments")
@@ -200,7 +208,7 @@ def experiment_run_job(spark: SparkSession, folder: str) -> DataFrame:
         "player_id STRING, bucket INT, variant STRING, assigned_on DATE, experiment_id STRING"
     ).json(f"{root}/assignments")
     job.exposures.write.mode("errorifexists").partitionBy("dt").parquet(f"{root}/exposures")
-    job.exposures = spark.read.parquet(f"{root}/exposures")
+    job.exposures = spark.read.schema(job.exposures.schema).parquet(f"{root}/exposures")
     job.outcomes().write.mode("errorifexists").parquet(f"{root}/outcomes")
     outcomes = spark.read.parquet(f"{root}/outcomes")
     analysed = outcomes.where(F.col("analysed")).select("experiment_id")
