@@ -74,9 +74,12 @@ def _pieces(page: str) -> Iterator[Piece]:
 
 def learn_scores(pages: DataFrame, html_column: str = "html", max_pages: int = MAX_LABELLED_PAGES) -> dict[str, float]:
     """Scores of a word (key ``""``) and of each tag, from at most
-    ``max_pages`` pages with an article element, chosen by hash."""
+    ``max_pages`` different pages with an article element, chosen by hash."""
     labelled = (pages.select(F.col(html_column).alias("html")).where(F.col("html").contains("<article"))
-                .orderBy(F.xxhash64("html")).limit(max_pages))
+                .withColumn("hash", F.xxhash64("html")))
+    # Only hashes are ordered; the pages themselves stay where they are.
+    last = labelled.select("hash").distinct().orderBy("hash").limit(max_pages).agg(F.max("hash")).first()[0]
+    labelled = labelled.where(F.col("hash") <= F.lit(last)).select("html")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
