@@ -12,7 +12,7 @@ import os
 import pytest
 
 from oracle import assert_matches
-from wagerlake.operators import cohorts, features, kpi, tenancy
+from wagerlake.operators import features, tenancy
 from wagerlake.operators.experiments import registry
 from wagerlake.plans import experiments as experiment_plans
 from wagerlake.plans import lake as lake_plans
