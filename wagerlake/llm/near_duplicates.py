@@ -9,7 +9,7 @@ similarity, and a document throws about ``k log k`` darts however long it is.
 
 Signatures are joined in bands. Within a bucket, documents are compared with
 one of them, not with each other; those that do not match it meet again in the
-next round. Candidates are verified by their exact weighted Jaccard similarity,
+next round, with more documents to compare with. Candidates are verified by their exact weighted Jaccard similarity,
 and the links are closed into classes.
 """
 
@@ -30,6 +30,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 32
 BAND_ROWS = 4
+HUB_GROWTH = 8
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -155,29 +156,34 @@ def _copies(values: np.ndarray) -> np.ndarray:
 def near_duplicate_links(signed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links (a, b) that connect the distinct texts of ``signed``.
 
-    Every bucket of a band has a hub, its smallest id. A member is first
-    compared with the smallest of its hubs, which connects most of a large
-    group, and then only with hubs that nothing connects it to yet. Members
-    that match no hub of a bucket go on to the next round with a hub of their
-    own, until no bucket has two members left.
+    Every bucket of a band has hubs, with which its members are compared. In
+    the first round the only hub is the smallest id; comparing each document
+    with the smallest of its hubs connects most of a large group, and after
+    that only pairs that nothing connects yet are compared. Members that match
+    no hub of a bucket go on to the next round, where buckets have ``HUB_GROWTH``
+    times as many hubs, so that a bucket of unlike texts takes few rounds.
     """
     shingles = signed.select("doc_id", "shingles")
-    members = signed.select(F.col("doc_id").alias("a"), F.explode("bands").alias("bucket"))
-    links = None
+    members = signed.select(F.col("doc_id").alias("member"), F.explode("bands").alias("bucket"))
+    tested, slots = None, 1
     while True:
-        hubs = (members.groupBy("bucket").agg(F.min("a").alias("b"), F.max("a").alias("last"))
-                .where("b < last").drop("last"))
-        met = staged(members.join(hubs, "bucket").where("a <> b"), "buckets")
-        first = staged(_verified(met.groupBy("a").agg(F.min("b").alias("b")), shingles, similarity), "pairs")
-        found = first.where("linked").select("a", "b")
-        links = found if links is None else links.union(found)
-        apart = staged(_unconnected(met.select("a", "b").distinct(), connected_components(links)), "pairs")
-        second = staged(_verified(apart.join(first, ["a", "b"], "left_anti"), shingles, similarity), "pairs")
-        links = links.union(second.where("linked").select("a", "b"))
-        failed = apart.join(second.where("linked"), ["a", "b"], "left_anti")
-        members = staged(met.join(failed, ["a", "b"], "left_semi").select("a", "bucket"), "members")
+        slot = F.pmod(F.xxhash64("member", "bucket"), F.lit(slots))
+        hubs = (members.groupBy("bucket", slot.alias("slot")).agg(F.min("member").alias("hub"), F.max("member").alias("last"))
+                .where(F.lit(slots > 1) | (F.col("hub") < F.col("last"))).select("bucket", "hub"))
+        met = staged(members.join(hubs, "bucket").select(
+            "member", "bucket", F.least("member", "hub").alias("a"), F.greatest("member", "hub").alias("b")), "buckets")
+        pairs = met.where("a < b").select("a", "b")
+        if tested is None:
+            tested = staged(_verified(pairs.groupBy("b").agg(F.min("a").alias("a")), shingles, similarity), "pairs")
+        apart = staged(_unconnected(pairs.distinct(), connected_components(tested.where("linked"))), "pairs")
+        compared = staged(_verified(apart.join(tested, ["a", "b"], "left_anti"), shingles, similarity), "pairs")
+        tested = tested.union(compared)
+        failed = apart.join(compared.where("linked"), ["a", "b"], "left_anti").withColumn("failed", F.lit(True))
+        members = staged(met.join(failed, ["a", "b"], "left").groupBy("member", "bucket")
+                         .agg(F.every(F.col("failed").isNotNull()).alias("alone")).where("alone").drop("alone"), "members")
         if not members.limit(1).count():
-            return links
+            return tested.where("linked").select("a", "b")
+        slots *= HUB_GROWTH
 
 
 def _unconnected(pairs: DataFrame, components: DataFrame) -> DataFrame:
