@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wagerlake.operators import diagnostics as diag_ops
 from wagerlake.operators import metrics as metric_ops
 from wagerlake.operators.text import relevance as rel_ops
+from wagerlake.operators.text import replies as reply_ops
 from wagerlake.operators.text import screening as screen_ops
 from wagerlake.operators.text import triage as triage_ops
 from wagerlake.plans import inputs
@@ -66,6 +67,10 @@ def audit_answers(spark: SparkSession, folder: str) -> DataFrame:
     return triage_ops.audit_answers(questions, triage)
 
 
+def audit_reply_copy(spark: SparkSession, folder: str) -> DataFrame:
+    return reply_ops.audit_reply_copy(inputs.table(spark, folder, "support_replies"))
+
+
 def route_notices(spark: SparkSession, folder: str) -> DataFrame:
     return screen_ops.route_notices(inputs.table(spark, folder, "notices"))
 
