@@ -19,9 +19,9 @@ from wagerlake.functions.text import content_terms
 # Audiences that read the corpus: the partner sites and the operator.
 AUDIENCES = ("site_a", "site_b", "site_c", "operator")
 
-# A term ties a question to the subjects of the corpus if at most this share of
-# its articles use it; a question needs at least one such term to be in scope.
-ANCHOR_SHARE = 0.25
+# A term belongs to the subjects of the corpus if at least this share of its
+# articles use it; a question needs at least one such term to be in scope.
+ANCHOR_SHARE = 0.1
 
 
 def visible_articles(articles: DataFrame, audiences: Iterable[str] = AUDIENCES) -> DataFrame:
@@ -52,7 +52,7 @@ def lexical_relevance(questions: DataFrame, vocabulary: DataFrame, articles_seen
     """Per request: distinct question terms, those found in any article the
     audience may read, the overall share (0 without terms or for an unknown
     audience), the best article by share (ties by name) and the matched
-    anchor terms: the given ``anchors``, or terms that few articles use.
+    anchor terms: the given ``anchors``, or terms that enough articles use.
     ``articles_seen`` is ``visible_articles``."""
     q = questions.select("request_id", "audience",
                          content_terms(F.col("question"), stop_words).alias("_terms"))
@@ -64,8 +64,8 @@ def lexical_relevance(questions: DataFrame, vocabulary: DataFrame, articles_seen
     if anchors is None:
         articles = vocabulary.agg(F.count_distinct("name").alias("articles"))
         use = vocabulary.groupBy("term").agg(F.count_distinct("name").alias("used"))
-        rare = use.where(F.col("used") <= F.greatest(F.lit(1), ANCHOR_SHARE * articles.scalar())).select("term")
-        tied = (exploded.join(rare, "term").groupBy("request_id")
+        subjects = use.where(F.col("used") >= ANCHOR_SHARE * articles.scalar()).select("term")
+        tied = (exploded.join(subjects, "term").groupBy("request_id")
                 .agg(F.array_sort(F.collect_set("term")).alias("anchor_terms")))
         q = q.join(tied, "request_id", "left").withColumn(
             "anchor_terms", F.coalesce("anchor_terms", F.array().cast("array<string>")))
