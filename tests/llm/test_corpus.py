@@ -65,6 +65,20 @@ def test_near_duplicates(docs):
     assert near_duplicates.near_duplicate_classes(_empty(docs)).count() == 0
 
 
+def test_near_duplicates_of_members_of_large_groups(spark):
+    # Made-up copies of one text, each with a further text that is only similar enough to that copy.
+    def edited(words, places):
+        return [_text(1) + "x" if i in places else word for i, word in enumerate(words)]
+
+    original, rows = _text(400).split(), []
+    for i in range(40):
+        places = _random.sample(range(2, 398, 6), 10)
+        copy = edited(original, places[:2])
+        rows += [(i + 1, " ".join(copy)), (i + 100, " ".join(edited(copy, places[2:])))]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame([(0, " ".join(original)), *rows], "doc_id long, text string"))
+    assert {r.class_id for r in found.collect()} == {0}
+
+
 def test_signatures_estimate_weighted_similarity():
     elements = np.arange(1, 401, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     one, other = np.ones(300), np.concatenate([np.full(100, 3.0), np.ones(200)])

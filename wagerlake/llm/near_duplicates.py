@@ -7,10 +7,11 @@ the shingle's weight. The earliest dart of each coordinate is kept. Two
 documents agree on a coordinate with a chance equal to their weighted Jaccard
 similarity, and a document throws about ``k log k`` darts however long it is.
 
-Signatures are joined in bands. Within a bucket, documents are compared with
-one of them, not with each other; those that do not match it meet again in the
-next round, with more documents to compare with. Candidates are verified by their exact weighted Jaccard similarity,
-and the links are closed into classes.
+Signatures are joined in bands. Within a bucket, documents are first compared
+with one of them, which connects most of a large group. After that, every two
+documents of a bucket that nothing connects yet are compared, unless a sketch of
+their shingles proves them too different. Candidates are verified by their exact
+weighted Jaccard similarity, and the links are closed into classes.
 """
 
 from __future__ import annotations
@@ -30,7 +31,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 32
 BAND_ROWS = 4
-HUB_GROWTH = 8
+#: 64-bit words of the sketch that rules out pairs.
+PARITY_WORDS = 16
+#: Members of a bucket that meet the others before all meet each other.
+HUBS = 16
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -88,14 +92,15 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray, size: int) -> np.n
 
 
 def signatures(docs: DataFrame, bands: int = BANDS, rows: int = BAND_ROWS) -> DataFrame:
-    """(doc_id, text_key, bands, shingles) for ``docs`` (doc_id, text_key,
-    text): a hash for each band, and the sorted 32-bit shingle hashes. A text
-    of fewer than five words is one shingle; one without words has no row."""
+    """(doc_id, text_key, bands, parity, shingles) for ``docs`` (doc_id,
+    text_key, text): a hash for each band, the parity sketch, and the sorted
+    32-bit shingle hashes. A text of fewer than five words is one shingle; one
+    without words has no row."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in word_blocks(column_bytes(batch.column("text"))):
-                hashes, kept, marks, lists = word_hashes(block), [], [], []
+                hashes, kept, marks, sketches, lists = word_hashes(block), [], [], [], []
                 for r, (low, high) in enumerate(zip(block.offsets[:-1], block.offsets[1:])):
                     if low == high:
                         continue
@@ -103,15 +108,18 @@ def signatures(docs: DataFrame, bands: int = BANDS, rows: int = BAND_ROWS) -> Da
                     elements, counts = np.unique(shingles, return_counts=True)
                     signature = dart_signature(elements, counts.astype(np.float64), bands * rows)
                     marks.append(_band_hashes(signature.reshape(bands, rows)))
-                    lists.append(np.sort((shingles >> np.uint64(32)).astype(np.uint32)).tobytes())
+                    ordered = np.sort((shingles >> np.uint64(32)).astype(np.uint32))
+                    sketches.append(parity_sketch(ordered))
+                    lists.append(ordered.tobytes())
                     kept.append(block.first + r)
                 chosen = batch.take(pa.array(kept, pa.int64()))
                 yield pa.record_batch([chosen.column("doc_id"), chosen.column("text_key"),
-                                       pa.array(marks, pa.list_(pa.int64())), pa.array(lists, pa.binary())],
-                                      names=["doc_id", "text_key", "bands", "shingles"])
+                                       pa.array(marks, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64())),
+                                       pa.array(lists, pa.binary())],
+                                      names=["doc_id", "text_key", "bands", "parity", "shingles"])
 
     return docs.select("doc_id", "text_key", "text").mapInArrow(
-        emit, "doc_id long, text_key string, bands array<long>, shingles binary")
+        emit, "doc_id long, text_key string, bands array<long>, parity array<long>, shingles binary")
 
 
 def _band_hashes(signature: np.ndarray) -> np.ndarray:
@@ -134,9 +142,7 @@ def _verified(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataF
                 if min(len(x), len(y)) < similarity * max(len(x), len(y)):
                     linked.append(False)
                     continue
-                # Number repeated values, so that equal counts match one to one.
-                keys = [v.astype(np.uint64) << np.uint64(32) | _copies(v) for v in (x, y)]
-                common = len(np.intersect1d(*keys, assume_unique=True))
+                common = len(np.intersect1d(_numbered(x), _numbered(y), assume_unique=True))
                 linked.append(common >= similarity * (len(x) + len(y) - common) - 1e-9)
             yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_())],
                                   names=["a", "b", "linked"])
@@ -146,44 +152,76 @@ def _verified(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataF
             .select("a", "b", "left", "right").mapInArrow(compare, "a long, b long, linked boolean"))
 
 
-def _copies(values: np.ndarray) -> np.ndarray:
-    """How many equal values precede each one of a sorted array."""
+def _numbered(values: np.ndarray) -> np.ndarray:
+    """The values of a sorted array, each with the number of equal ones before
+    it, so that equal counts match one to one."""
     at = np.arange(len(values))
     first = np.concatenate([[True], values[1:] != values[:-1]])
-    return (at - np.maximum.accumulate(np.where(first, at, 0))).astype(np.uint64)
+    copies = (at - np.maximum.accumulate(np.where(first, at, 0))).astype(np.uint64)
+    return values.astype(np.uint64) << np.uint64(32) | copies
+
+
+def parity_sketch(values: np.ndarray) -> np.ndarray:
+    """Bits that say whether an odd number of the sorted ``values`` fall on
+    them. What two documents share falls on the same bits, so at least as many
+    shingles differ between them as bits of their sketches."""
+    places = mix(_numbered(values)) % np.uint64(64 * PARITY_WORDS)
+    odd = np.bincount(places.astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def near_duplicate_links(signed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links (a, b) that connect the distinct texts of ``signed``.
 
-    Every bucket of a band has hubs, with which its members are compared. In
-    the first round the only hub is the smallest id; comparing each document
-    with the smallest of its hubs connects most of a large group, and after
-    that only pairs that nothing connects yet are compared. Members that match
-    no hub of a bucket go on to the next round, where buckets have ``HUB_GROWTH``
-    times as many hubs, so that a bucket of unlike texts takes few rounds.
+    Every bucket of a band has a hub, its smallest id. Comparing each document
+    with the smallest of its hubs connects most of a large group; then it is
+    compared with those of its other hubs that nothing connects it to. The same
+    is done with ``HUBS`` members of a bucket, which leaves few components in a
+    large group, and at last with all, so that no link between two is missed.
     """
     shingles = signed.select("doc_id", "shingles")
     members = signed.select(F.col("doc_id").alias("member"), F.explode("bands").alias("bucket"))
-    tested, slots = None, 1
-    while True:
-        slot = F.pmod(F.xxhash64("member", "bucket"), F.lit(slots))
-        hubs = (members.groupBy("bucket", slot.alias("slot")).agg(F.min("member").alias("hub"), F.max("member").alias("last"))
-                .where(F.lit(slots > 1) | (F.col("hub") < F.col("last"))).select("bucket", "hub"))
-        met = staged(members.join(hubs, "bucket").select(
-            "member", "bucket", F.least("member", "hub").alias("a"), F.greatest("member", "hub").alias("b")), "buckets")
-        pairs = met.where("a < b").select("a", "b")
-        if tested is None:
-            tested = staged(_verified(pairs.groupBy("b").agg(F.min("a").alias("a")), shingles, similarity), "pairs")
-        apart = staged(_unconnected(pairs.distinct(), connected_components(tested.where("linked"))), "pairs")
-        compared = staged(_verified(apart.join(tested, ["a", "b"], "left_anti"), shingles, similarity), "pairs")
-        tested = tested.union(compared)
-        failed = apart.join(compared.where("linked"), ["a", "b"], "left_anti").withColumn("failed", F.lit(True))
-        members = staged(met.join(failed, ["a", "b"], "left").groupBy("member", "bucket")
-                         .agg(F.every(F.col("failed").isNotNull()).alias("alone")).where("alone").drop("alone"), "members")
-        if not members.limit(1).count():
-            return tested.where("linked").select("a", "b")
-        slots *= HUB_GROWTH
+    hubs = (members.groupBy("bucket").agg(F.min("member").alias("hub"), F.max("member").alias("last"))
+            .where("hub < last").select("bucket", "hub"))
+    met = staged(members.join(hubs, "bucket"), "buckets")
+    pairs = met.where("hub < member").select(F.col("hub").alias("a"), F.col("member").alias("b")).distinct()
+    tested = staged(_verified(pairs.groupBy("b").agg(F.min("a").alias("a")), shingles, similarity), "pairs")
+    for candidates in (lambda known: _unconnected(pairs, known),
+                       lambda known: _pairs_between(met, known, signed, similarity, HUBS),
+                       lambda known: _pairs_between(met, known, signed, similarity)):
+        apart = candidates(connected_components(tested.where("linked"))).join(tested, ["a", "b"], "left_anti")
+        tested = tested.union(staged(_verified(apart, shingles, similarity), "pairs"))
+    return tested.where("linked").select("a", "b")
+
+
+def _pairs_between(met: DataFrame, components: DataFrame, signed: DataFrame, similarity: float,
+                   hubs: int | None = None) -> DataFrame:
+    """The distinct pairs (a, b) that share a bucket of ``met`` but no
+    component, without those that cannot be similar enough.
+
+    The members outside a bucket's largest component meet all others, so that
+    the members of a large group do not meet each other. With ``hubs``, they meet
+    at most so many members of a bucket.
+    """
+    placed = (met.join(components, met.member == components.node, "left")
+              .select("member", "bucket", F.coalesce("component", "member").alias("component")))
+    mixed = (placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size")).groupBy("bucket")
+             .agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count(F.lit(1)).alias("components"))
+             .where("components > 1").select("bucket", "largest"))
+    sketches = signed.select(F.col("doc_id").alias("member"), (F.length("shingles") / 4).alias("size"), "parity")
+    each = staged(placed.join(mixed, "bucket").join(sketches, "member"), "members")
+    others = each if hubs is None else (
+        each.groupBy("bucket", F.pmod(F.xxhash64("member"), F.lit(hubs)).alias("slot"))
+        .agg(F.min(F.struct("member", "component", "largest", "size", "parity")).alias("hub")).select("bucket", "hub.*"))
+    x, y = each.where("component <> largest").alias("x"), others.alias("y")
+    differing = sum((F.bit_count(F.get("x.parity", F.lit(i)).bitwiseXOR(F.get("y.parity", F.lit(i))))
+                     for i in range(PARITY_WORDS)), F.lit(0))
+    sizes = F.col("x.size"), F.col("y.size")
+    similar = ((F.least(*sizes) >= similarity * F.greatest(*sizes) - 1e-9)
+               & (differing <= (1 - similarity) / (1 + similarity) * (sizes[0] + sizes[1]) + 1e-6))
+    once = (F.col("y.component") == F.col("y.largest")) | (F.col("x.member") < F.col("y.member"))
+    return (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component")) & once & similar)
+            .select(F.least("x.member", "y.member").alias("a"), F.greatest("x.member", "y.member").alias("b")).distinct())
 
 
 def _unconnected(pairs: DataFrame, components: DataFrame) -> DataFrame:
