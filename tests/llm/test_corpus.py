@@ -98,6 +98,14 @@ def test_quality_rules(spark, docs):
     assert quality.apply_quality_rules(_empty(docs)).count() == 0
 
 
+def test_boilerplate_longer_than_the_rest_of_its_page(spark):
+    # Made-up pages: a long notice and a few words of their own, and copies of one page.
+    notice, copied = _text(40), f"{_text(30)}\n{_text(20)}"
+    rows = [(i, f"{notice}\n{_text(4)}", "a") for i in range(20)] + [(100 + i, copied, "a") for i in range(20)]
+    found = quality.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {(r.doc_id < 100, r.kept, r.n_boilerplate_words) for r in found} == {(True, False, 40), (False, True, 0)}
+
+
 def test_benchmark_passages_by_broadcast_and_join(spark, docs):
     items = spark.createDataFrame([(1, " ".join(SHARED.split()[5:25]).upper()), (2, "ONE, two!"), (3, None), (None, "x"),
                                    (4, ""), (1, SHARED)], "item_id long, text string")

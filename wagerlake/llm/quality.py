@@ -124,16 +124,15 @@ def _measured(docs: DataFrame, host: str, text: str) -> DataFrame:
 def document_lines(docs: DataFrame, host: str, text: str) -> DataFrame:
     """The distinct lines of each document: (key, host, mark, line, words).
 
-    ``mark`` is the hash of the longest line. Copies of a document share it,
-    near copies mostly too, so that counting marks counts a group of copies
+    ``mark`` is the hash of the whole text. Only exact copies of a document share
+    it, so that counting marks counts distinct documents, and a group of copies
     once instead of taking its whole text for boilerplate."""
     split = F.transform(F.split(_normalised(F.col(text)), "\n"), words_of)
     lines = F.transform(F.filter(split, lambda words: F.size(words) > 0), lambda words: F.struct(
         F.size(words).alias("words"), F.xxhash64(words).alias("hash")))
-    marked = _bind(lines, lambda found: F.transform(found, lambda line: F.struct(
-        F.array_max(found)["hash"].alias("mark"), line["hash"].alias("line"), line["words"].alias("words"))))
-    each = docs.select("__key", F.coalesce(host, F.lit("")).alias("host"), F.explode(marked).alias("each"))
-    each = each.select("__key", "host", "each.*")
+    each = docs.select("__key", F.coalesce(host, F.lit("")).alias("host"), F.xxhash64(text).alias("mark"),
+                       F.explode(lines).alias("each"))
+    each = each.select("__key", "host", "mark", F.col("each.hash").alias("line"), "each.words")
     return each.groupBy("__key", "host", "mark", "line").agg(F.sum("words").alias("words"))
 
 
