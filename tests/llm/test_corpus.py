@@ -132,6 +132,23 @@ def test_surrogates_keep_identity_and_format(spark):
     assert re.fullmatch(r'token = "[0-9a-f]{16}"', found[6].text) and found[6].text != rows[5][1]
 
 
+def test_surrogates_for_further_forms(spark):
+    # Made-up personal data and credentials.
+    rows = [(1, "Mrs Jane Smith called. Smith paid, then Jane left Smith's house."), (2, "call (443) 555-5793 or +1 443 555 5793"),
+            (3, "443-555-5793"), (4, "access_token=abcd1234efgh"), (5, '{"password": "abcd1234efgh"}'),
+            (6, "client_secret='abcd1234efgh'"), (7, "030 1234567 on 01-02-2003"), (8, "clientSecret: abcd1234efgh")]
+    found = {r.doc_id: r for r in surrogates.replace_personal_data(
+        spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    name = re.fullmatch(r"Mrs (\w+) (\w+) called\. (\w+) paid, then (\w+) left (\w+)'s house\.", found[1].text)
+    assert name[1] == name[4] != "Jane" and name[2] == name[3] == name[5] != "Smith" and found[1].n_surrogates == 5
+    phone = re.fullmatch(r"call \((\d{3})\) (\d{3})-(\d{4}) or \+1 (\d{3}) (\d{3}) (\d{4})", found[2].text)
+    assert phone.group(1, 2, 3) == phone.group(4, 5, 6) != ("443", "555", "5793")
+    assert found[3].text == "-".join(phone.group(1, 2, 3))
+    assert re.fullmatch(r"0\d\d \d{7} on 01-02-2003", found[7].text) and "1234567" not in found[7].text
+    for i, form in ((4, "access_token={}"), (5, '{{"password": "{}"}}'), (6, "client_secret='{}'"), (8, "clientSecret: {}")):
+        assert re.fullmatch(re.escape(form.format("VALUE")).replace("VALUE", r"(?!abcd1234efgh)\w{12}"), found[i].text)
+
+
 def test_archives_round_trip_with_quoted_records(spark):
     quoted = "x" * 90 + "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1."
     pages = [(1, "u", quoted), (2, None, quoted), (3, "v\r\nX: 1", ""), (4, "w", None), (5, "é", "é" * 70)]

@@ -20,22 +20,29 @@ from wagerlake.sources.tables import read_table
 
 _FEMALE_TITLES = r"(?:Mrs|Ms|Miss|Frau|Mme|Madame|Señora|Sra|Госпожа)"
 _MALE_TITLES = r"(?:Mr|Herr|Monsieur|Señor|Sr|Господин)"
-_NAME = r"\p{Lu}\p{Ll}[\p{L}'-]*"
+_NAME = r"\p{Lu}\p{Ll}\p{L}*(?:-\p{L}+|'(?!s\b)\p{L}+)*"
 _LOCAL = r"[\p{L}\p{N}._%+-]"
+#: Numbers without a country code: (443) 555-5793, 443-555-5793, 030 1234567, 01 23 45 67 89.
+_NATIONAL = (r"(?:\(\d{2,5}\)[ -]?\d{2,4}(?:[ .-]?\d{2,4}){1,3}"
+             r"|(?<![\w.,$-])(?:(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+             r"|0\d{2,4}[ /-]\d{2,4}(?:[ -]?\d{2,4}){1,3}|0\d(?:[ .]\d{2}){4}))(?!-?\d| \d{3})")
 
 #: What is looked for, by kind, in order of precedence. The values of a title
 #: followed by two names are the given name and, after it, the family name.
 _PATTERNS = {
-    "secret": r'(?i:\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\s?[=:]\s?"?)[A-Za-z0-9+/_-]{8,}',
+    "secret": r"(?i:[\w-]{0,40}?(?:token|secret(?:[_-]?key)?|password|passwd|api[_-]?key|access[_-]?key)[\"']?\s?[=:]\s?[\"']?)"
+              r"[A-Za-z0-9+/_-]{8,}",
     "email": rf"(?<!{_LOCAL}){_LOCAL}++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
-    "phone": r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,4}(?!\d)",
+    "phone": r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,4}(?!\d)|" + _NATIONAL,
     "number": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\d)",
     "female": rf"\b{_FEMALE_TITLES}\.? {_NAME}(?= \p{{Lu}}\p{{Ll}})",
     "male": rf"\b{_MALE_TITLES}\.? {_NAME}(?= \p{{Lu}}\p{{Ll}})",
     "family": rf"\b(?:{_FEMALE_TITLES}|{_MALE_TITLES})\.? {_NAME}"
               rf"|(?<=\p{{L}} )(?=\p{{Lu}}\p{{Ll}})(?<=\b(?:{_FEMALE_TITLES}|{_MALE_TITLES})\.? \p{{Lu}}[\p{{L}}'-]{{1,30}} ){_NAME}",
 }
+#: What may be a name without a title.
+_WORD = rf"(?<![\p{{L}}\d]){_NAME}"
 #: Mentions begin at a word's start, which rules out most positions at once.
 _ANY = r"(?<![a-z\p{L}\d])(?:" + "|".join(_PATTERNS.values()) + ")"
 
@@ -123,8 +130,8 @@ def _parsed(mention: Column) -> Column:
     replaced. Mentions of one phone or card number share their digits."""
     def of(kind: Column) -> Column:
         titled = mention.rlike(rf"^(?:{_FEMALE_TITLES}|{_MALE_TITLES})\.? ")
-        lead = (F.when(kind == "secret", F.regexp_extract(mention, r'^([^=:]*[=:]\s?"?)', 1))
-                .when(kind == "phone", F.regexp_extract(mention, r"^(\+\d{1,3}(?=[ (-])|\+\d)", 1))
+        lead = (F.when(kind == "secret", F.regexp_extract(mention, r"^([^=:]*[=:]\s?[\"']?)", 1))
+                .when(kind == "phone", F.regexp_extract(mention, r"^(\+\d{1,3}(?=[ (-])|\+\d|1(?=[ .-])|0)", 1))
                 .when((kind == "name") & titled, F.regexp_extract(mention, r"^(\S+ )", 1)).otherwise(""))
         rest = F.substring(mention, F.length(lead) + 1, F.length(mention))
         value = (F.when(kind.isin("phone", "number"), F.regexp_replace(rest, r"\D", ""))
@@ -180,9 +187,21 @@ def _formatted(rest: Column, digits: Column) -> Column:
                        lambda acc: acc["text"])
 
 
+def _renamed(gap: Column, names: Column) -> Column:
+    """(text, count): the text between two mentions with the ``names`` (kind,
+    value, surrogate) in it replaced, and how many there were."""
+    words = F.transform(F.regexp_extract_all(gap, F.lit(_WORD), F.lit(0)), lambda word: F.struct(
+        word.alias("old"), F.get(F.filter(names, lambda name: name["value"] == word), F.lit(0))["surrogate"].alias("new")))
+    woven = lambda found: F.struct(
+        F.array_join(F.transform(F.arrays_zip(F.split(gap, _WORD).alias("gap"), found.alias("word")), lambda part: F.concat(
+            part["gap"], F.coalesce(part["word"]["new"], part["word"]["old"], F.lit("")))), "").alias("text"),
+        F.size(F.filter(found, lambda word: word["new"].isNotNull())).alias("count"))
+    return F.transform(F.array(words), woven).getItem(0)
+
+
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replace e-mail and IP addresses, phone and card numbers, secrets given
-    as ``token = ...``, and names after a title.
+    as ``token = ...``, and names after a title, wherever else in the text they stand.
 
     Returns ``docs`` with the text replaced and n_surrogates, the mentions
     replaced. Phone numbers keep their country code, secrets and names what
@@ -190,7 +209,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     equal surrogates in all rows and columns of one call; other columns are
     untouched, but for one called n_surrogates, which is replaced.
     """
-    plain = without(docs, ["n_surrogates", "__key", "__mentions", "__new"])
+    plain = without(docs, ["n_surrogates", "__key", "__mentions", "__new", "__names", "__gaps"])
     columns = plain.columns
     found = (plain.select(F.xxhash64(*_identity(plain, text)).alias("__key"), _mentions(text).alias("mentions"))
              .where(F.size("mentions") > 0))
@@ -199,14 +218,18 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     surrogates = assign_surrogates(each, key)
     new = F.concat("lead", F.when(F.col("kind").isin("phone", "number"), _formatted(F.col("rest"), F.col("surrogate")))
                    .otherwise(F.col("surrogate")))
-    by_text = (each.join(surrogates, ["kind", "script", "value"]).select("__key", F.struct("at", new.alias("new")).alias("s"))
-               .groupBy("__key").agg(F.sort_array(F.collect_set("s")).alias("__new")))
+    name = F.when(F.col("kind").isin("female", "male", "family"), F.struct("kind", "value", "surrogate"))
+    by_text = (each.join(surrogates, ["kind", "script", "value"])
+               .select("__key", F.struct("at", new.alias("new")).alias("s"), name.alias("name")).groupBy("__key")
+               .agg(F.sort_array(F.collect_set("s")).alias("__new"), F.sort_array(F.collect_set("name")).alias("__names")))
     has = _may_hold_mentions(F.col(text)) & F.coalesce(F.col(text).rlike(_ANY), F.lit(False))
-    gaps = F.split(F.col(text), _ANY)
-    woven = F.array_join(F.transform(F.arrays_zip(gaps.alias("gap"), F.col("__new.new").alias("new")),
+    gaps = F.transform(F.split(F.col(text), _ANY), lambda gap: F.when(F.size("__names") > 0, _renamed(gap, F.col("__names")))
+                       .otherwise(F.struct(gap.alias("text"), F.lit(0).alias("count"))))
+    woven = F.array_join(F.transform(F.arrays_zip(F.col("__gaps.text").alias("gap"), F.col("__new.new").alias("new")),
                                      lambda part: F.concat(part["gap"], F.coalesce(part["new"], F.lit("")))), "")
+    count = F.size("__new") + F.aggregate("__gaps.count", F.lit(0), lambda total, n: total + n)
     changed = (plain.where(has).withColumn("__key", F.xxhash64(*_identity(plain, text))).join(by_text, "__key")
-               .withColumn("n_surrogates", F.size("__new").cast("long")).withColumn(text, woven))
+               .withColumn("__gaps", gaps).withColumn("n_surrogates", count.cast("long")).withColumn(text, woven))
     return changed.select(*columns, "n_surrogates").union(
         plain.where(~has).select(*columns, F.lit(0).cast("long").alias("n_surrogates")))
 
