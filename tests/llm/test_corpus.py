@@ -169,6 +169,14 @@ def test_main_text():
     assert page_text.main_text("", {}) == ""
 
 
+def test_main_text_keeps_what_only_sounds_like_furniture():
+    text = _text(50)
+    for names in ("class='layout with-sidebar'", "class=widget", "id='related-work'", "class='share-price'"):
+        assert page_text.main_text(f"<body><div {names}><p>{text}</p><div class='share-buttons'>Send</div></div></body>", {}) == text
+    page = f"<article><div class='post-header'><h1>Title</h1></div><p>{text}</p><div class=siteFooter>Legal</div></article>"
+    assert page_text.main_text(page, {"": 1.0, "h1": -0.01, "div": -0.01, "p": -0.01}) == f"Title {text}"
+
+
 def test_subwords_equal_the_library():
     sentencepiece = pytest.importorskip("sentencepiece")
     path = subwords.default_model_path()

@@ -13,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,24 +37,61 @@ _MARKUP = re.compile(
 #: Tags that stand within a line of text.
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
               "small span strike strong sub sup time tt u var wbr".split())
-#: Elements that are never part of the content, by tag or by a word in their class, id or role.
+#: Elements that are never part of the content, by tag or by a name in their class, id or role.
 _FURNITURE = set("nav header footer aside form button select menu dialog".split())
-_FURNITURE_WORD = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|"
-    r"cookies?|disclaimer|disqus|footer|header|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|"
-    r"share|sidebar|social|sponsor(?:ed)?|subscribe|widget)(?![a-z])", re.I)
+_FURNITURE_WORDS = set(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disclaimer disqus "
+    "footer header menu nav navbar navigation newsletter notice popup promo related share sidebar social sponsor sponsored "
+    "subscribe widget".split())
+#: Words that may stand beside those in a name, as in site-footer or share-buttons.
+_PLACE_WORDS = set(
+    "area articles bar block bottom box button buttons consent container form global icons inner item items left link links "
+    "list main media outer overlay page posts primary right secondary section signup site slot top unit wrap wrapper".split())
+_NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)|'([^']*)|([^\s\"'>]+))", re.I)
+_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 
 #: (tag name or None, text after it, whether it lies in furniture, whether in an article)
 Piece = tuple[str | None, str, bool, bool]
 
 
-def _pieces(page: str) -> Iterator[Piece]:
-    """The page as tags, each with the text that follows it."""
-    at, tag = 0, None
-    hidden, depth, articles = None, 0, 0
+@lru_cache(10_000)
+def _names_furniture(attributes: str) -> bool:
+    """Whether a whole name in the attributes says furniture: share-buttons
+    does, share-price does not."""
+    for name in " ".join("".join(found) for found in _NAMES.findall(attributes)).split():
+        parts = {part.lower() for part in _NAME_PARTS.findall(name)}
+        if parts & _FURNITURE_WORDS and parts <= _FURNITURE_WORDS | _PLACE_WORDS:
+            return True
+    return False
+
+
+def _pieces(page: str) -> list[Piece]:
+    """The page as tags, each with the text that follows it. An element that
+    holds most of the page's words is no furniture, whatever its name."""
+    spared: set[int] = set()
+    while True:
+        pieces, named = _scanned(page, spared)
+        most = sum(len(piece[1].split()) for piece in pieces) / 2 if named else 0
+        wrappers = {at for at, words in named.items() if words > most}
+        if not wrappers:
+            return pieces
+        spared |= wrappers
+
+
+def _scanned(page: str, spared: set[int]) -> tuple[list[Piece], dict[int, int]]:
+    """The pieces, and the words in each element that is furniture by its name
+    only, by where its tag ends. Those in ``spared`` are not furniture."""
+    pieces, named = [], {}
+    at, tag, hidden, depth, articles, opened = 0, None, None, 0, 0, None
+
+    def add(text: str) -> None:
+        pieces.append((tag, text, hidden is not None, articles > 0))
+        if hidden is not None and opened is not None:
+            named[opened] = named.get(opened, 0) + len(text.split())
+
     for m in _MARKUP.finditer(page):
-        yield tag, page[at:m.start()], hidden is not None, articles > 0
+        add(page[at:m.start()])
         at, tag = m.end(), None
         if not m[3]:
             continue
@@ -63,13 +101,14 @@ def _pieces(page: str) -> Iterator[Piece]:
         articles = max(0, articles + (-1 if closing else 1)) if tag == "article" else articles
         if tag in _VOID:
             continue
-        if hidden is None and not closing and (tag in _FURNITURE or tag not in ("html", "body", "article", "main")
-                                               and _FURNITURE_WORD.search(m[4])):
-            hidden, depth = tag, 1
+        if hidden is None and not closing and at not in spared and (
+                tag in _FURNITURE or tag not in ("html", "body", "article", "main") and _names_furniture(m[4])):
+            hidden, depth, opened = tag, 1, None if tag in _FURNITURE - {"form"} else at
         elif tag == hidden:
             depth += -1 if closing else 1
             hidden = hidden if depth else None
-    yield tag, page[at:], hidden is not None, articles > 0
+    add(page[at:])
+    return pieces, named
 
 
 def learn_scores(pages: DataFrame, html_column: str = "html", max_pages: int = MAX_LABELLED_PAGES) -> dict[str, float]:
