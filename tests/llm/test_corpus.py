@@ -177,6 +177,15 @@ def test_main_text_keeps_what_only_sounds_like_furniture():
     assert page_text.main_text(page, {"": 1.0, "h1": -0.01, "div": -0.01, "p": -0.01}) == f"Title {text}"
 
 
+def test_main_text_with_a_long_table():
+    first, last = _text(100), _text(150)
+    table = f"<table>{'<tr><td>a</td><td>b</td><td>c</td></tr>' * 60}</table>"
+    content, expected = f"<p>{first}</p>{table}<p>{last}</p>", f"{first} {'a b c ' * 60}{last}"
+    menu = "<ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li></ul>"
+    for page in (f"{menu}<article>{content}</article>{menu}", f"{menu}<div>{content}</div>{menu}", f"<div>{menu}{content}{menu}</div>"):
+        assert page_text.main_text(f"<body>{page}</body>", {}) == expected
+
+
 def test_subwords_equal_the_library():
     sentencepiece = pytest.importorskip("sentencepiece")
     path = subwords.default_model_path()

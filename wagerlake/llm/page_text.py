@@ -1,7 +1,8 @@
 """Extract the main text of web pages as a maximum-scoring subsequence.
 
 A page is a row of words and tags. Words score positive, tags negative; the
-contiguous part with the highest sum is the content. The scores are log-odds
+contiguous part with the highest sum is the core of the content, which goes on to
+the bounds of the element around it. The scores are log-odds
 of a word or tag inside against outside the content, counted on pages that
 label their content themselves with an ``article`` element.
 """
@@ -51,8 +52,11 @@ _NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)|'([^']*)|(
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 
-#: (tag name or None, text after it, whether it lies in furniture, whether in an article)
-Piece = tuple[str | None, str, bool, bool]
+#: Elements that may hold the whole content, the surest first.
+_CONTAINERS = (("article",), ("main",), ("section", "div", "td"))
+
+#: (tag name or None, text after it, whether it lies in furniture, whether in an article, whether the tag closes)
+Piece = tuple[str | None, str, bool, bool, bool]
 
 
 @lru_cache(10_000)
@@ -83,16 +87,16 @@ def _scanned(page: str, spared: set[int]) -> tuple[list[Piece], dict[int, int]]:
     """The pieces, and the words in each element that is furniture by its name
     only, by where its tag ends. Those in ``spared`` are not furniture."""
     pieces, named = [], {}
-    at, tag, hidden, depth, articles, opened = 0, None, None, 0, 0, None
+    at, tag, closing, hidden, depth, articles, opened = 0, None, False, None, 0, 0, None
 
     def add(text: str) -> None:
-        pieces.append((tag, text, hidden is not None, articles > 0))
+        pieces.append((tag, text, hidden is not None, articles > 0, closing))
         if hidden is not None and opened is not None:
             named[opened] = named.get(opened, 0) + len(text.split())
 
     for m in _MARKUP.finditer(page):
         add(page[at:m.start()])
-        at, tag = m.end(), None
+        at, tag, closing = m.end(), None, False
         if not m[3]:
             continue
         tag, closing = m[3].lower(), bool(m[2])
@@ -124,7 +128,7 @@ def learn_scores(pages: DataFrame, html_column: str = "html", max_pages: int = M
         seen = Counter()
         for batch in batches:
             for page in batch.column(0).to_pylist():
-                for tag, text, _, inside in _pieces(page):
+                for tag, text, _, inside, _ in _pieces(page):
                     seen["", inside] += len(text.split())
                     if tag:
                         seen[tag, inside and tag != "article"] += 1
@@ -141,13 +145,48 @@ def learn_scores(pages: DataFrame, html_column: str = "html", max_pages: int = M
     return {t: max(o, 0.1) if t == "" else min(max(o, lowest(t)), -0.01) for t, o in odds.items()} or {"": 1.0}
 
 
+def _extended(pieces: list[Piece], start: int, end: int) -> tuple[int, int]:
+    """The bounds of the element around the text in [start, end), so that lists
+    and tables do not cut it. Without an article or main element it is the
+    smallest block, less the links at its ends, which are menus."""
+    filled = [i for i in range(start, end) if not pieces[i][2] and pieces[i][1].strip()]
+    if not filled:
+        return start, end
+    for tags in _CONTAINERS:
+        opened, around = [], []
+        for i, (tag, _, _, _, closing) in enumerate(pieces):
+            if tag in tags and not closing:
+                opened.append((i, tag))
+            elif tag in tags and any(name == tag for _, name in opened):
+                while (last := opened.pop())[1] != tag:
+                    pass
+                around.append((last[0], i))
+        around += [(i, len(pieces)) for i, _ in opened]
+        around = [(low, high) for low, high in around if low <= filled[0] and filled[-1] < high]
+        if around:
+            low, high = min(around, key=lambda bounds: bounds[1] - bounds[0])
+            return (low, high) if tags[0] in ("article", "main") else _without_menus(pieces, low, high, filled[0], filled[-1] + 1)
+    return start, end
+
+
+def _without_menus(pieces: list[Piece], low: int, high: int, start: int, end: int) -> tuple[int, int]:
+    """[low, high) without links at its ends, but with all of [start, end)."""
+    linked, own = False, [start, end - 1]
+    for i, (tag, text, hidden, _, closing) in enumerate(pieces[:high]):
+        linked = not closing if tag == "a" else linked
+        if i >= low and not linked and not hidden and any(map(str.isalnum, text)):
+            own.append(i)
+    return min(own), max(own) + 1
+
+
 def main_text(page: str, scores: dict[str, float]) -> str:
-    """The text of the highest-scoring part of a page, without its furniture.
-    A tag without a score counts as one word against the content."""
+    """The text of the element around the highest-scoring part of a page,
+    without its furniture. A tag without a score counts as one word against the
+    content."""
     word = scores.get("", 1.0)
     best, total = (0.0, 0, 0), 0.0
-    start, kept = 0, []
-    for i, (tag, text, hidden, _) in enumerate(_pieces(page)):
+    start, kept, pieces = 0, [], _pieces(page)
+    for i, (tag, text, hidden, _, _) in enumerate(pieces):
         if tag:
             total += scores.get(tag, -word)
             if total <= 0:
@@ -156,7 +195,8 @@ def main_text(page: str, scores: dict[str, float]) -> str:
         kept.append(("" if tag in _INLINE else " ") + ("" if hidden else text))
         if total > best[0]:
             best = (total, start, i + 1)
-    return " ".join(html.unescape("".join(kept[best[1]:best[2]])).split())
+    low, high = _extended(pieces, *best[1:])
+    return " ".join(html.unescape("".join(kept[low:high])).split())
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", scores: dict[str, float] | None = None) -> DataFrame:
