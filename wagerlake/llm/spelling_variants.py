@@ -1,14 +1,14 @@
 """Group spelling variants: words that one inserted, deleted or replaced letter
 tells apart, joined through pivotal bigrams.
 
-Every word has two pivots, disjoint bigrams that few words have. One edit can
-break only one of them, so of two near words at least one pivot of the one
-stands in the other too: the left pivot, with all before it, if the edit comes
-after it; else the right pivot, with all after it. Bigrams are ordered from
-rare to common, and a word is indexed under its rarest ones only (its prefix):
-of two words, the pivots of the one whose prefix ends with the rarer bigram are
-looked up among the prefix bigrams of the other. Position limits are part of
-the join key, as the untouched side of the word goes with the pivot.
+Every word has two pivots, disjoint bigrams that few words have. One edit falls
+on the left pivot or before it, on the right one or after it, or between them,
+so the rest of the word, with one pivot or both, is the same in both words.
+Bigrams are ordered from rare to common, and a word is indexed under its rarest
+ones only (its prefix): of two words, the pivots of the one whose prefix ends
+with the rarer bigram are looked up among the prefix bigrams of the other.
+Position limits are part of the join key: the letters that the edit leaves alone
+stand with their pivot, at the same distance from the start or the end.
 """
 
 from __future__ import annotations
@@ -27,8 +27,11 @@ from wagerlake.sources.tables import read_table
 
 LETTERS = "A-Za-zÀ-ÿ"
 _LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
-#: Bigrams that one edit can break, plus one: the rarest so many of a word hold two disjoint ones.
-_PREFIX = 3
+#: Bigrams in the prefix of a word. Three always hold two disjoint ones; the
+#: fourth gives more choice of pivots.
+_PREFIX = 4
+#: About how many times fewer words share one more letter beside a bigram.
+_NARROWS = 20.0
 
 
 def word_counts(docs: DataFrame, key_column: str = "doc_id", text_column: str = "text", min_length: int = 5,
@@ -63,49 +66,69 @@ def word_counts(docs: DataFrame, key_column: str = "doc_id", text_column: str =
             .where(F.col("n") >= min_count))
 
 
-def pivots(grams: list[tuple[int, int]]) -> tuple[int, int]:
-    """The starts of the two disjoint bigrams with the smallest sum of costs,
-    from (start, cost) in order of start.
+def pivots(word: str, prefix: list[int], frequency: dict[str, int]) -> tuple[int, int]:
+    """The starts of the two disjoint bigrams, among those that start at
+    ``prefix`` (ascending), that the fewest words should share with the letters
+    their zones leave alone: those after the left one, those before the right.
 
     Going from left to right, the best pair that ends here is this bigram with
     the cheapest one that ended before it began."""
     best, pair, cheapest, waiting = None, None, None, []
-    for start, cost in grams:
+    for start in prefix:
         while waiting and waiting[0][1] <= start - 2:
             done = waiting.pop(0)
-            cheapest = done if cheapest is None or done[0] < cheapest[0] else cheapest
+            cheapest = done if cheapest is None or done < cheapest else cheapest
+        count = frequency[word[start:start + 2]]
+        cost = count * _NARROWS ** -start
         if cheapest is not None and (best is None or cheapest[0] + cost < best):
             best, pair = cheapest[0] + cost, (cheapest[1], start)
-        waiting.append((cost, start))
+        waiting.append((count * _NARROWS ** -(len(word) - start - 2), start))
     return pair
 
 
-def _gram_keys(words: DataFrame, word_counts_by_gram: dict[str, int]) -> DataFrame:
-    """The join keys of every word: (word, last, side, key, pivot, start).
-    ``last`` ranks the commonest bigram of the word's prefix; ``start`` is the
-    word up to its left pivot."""
-    order = sorted(word_counts_by_gram, key=lambda g: (word_counts_by_gram[g], g))
-    known = words.sparkSession.sparkContext.broadcast(
-        {g: (rank, word_counts_by_gram[g]) for rank, g in enumerate(order)})
+def pivot_keys(word: str, prefix: list[int], frequency: dict[str, int]) -> Iterator[tuple[str, str | None]]:
+    """What another word must share, by where the edit falls: (key, found).
+    Partners that begin with ``found`` have turned up under an earlier key."""
+    left, right = pivots(word, prefix, frequency)
+    yield f"{word[:right]}*", None
+    if right > left + 2:
+        yield f"{word[:left + 2]}*{word[right:]}", word[:right]
+    yield f"*{word[left + 2:]}", word[:left + 2]
+
+
+def index_keys(word: str, prefix: list[int]) -> Iterator[str]:
+    """Every key that holds a prefix bigram, or two disjoint ones, of ``word``."""
+    for end in range(prefix[0] + 2, len(word) + 1):
+        yield f"{word[:end]}*"
+    for begin in range(prefix[-1] + 1):
+        yield f"*{word[begin:]}"
+    for left in prefix:
+        for right in prefix:
+            if right >= left + 2:
+                yield f"{word[:left + 2]}*{word[right:]}"
+
+
+def _keys(words: DataFrame, frequency: dict[str, int]) -> DataFrame:
+    """The join keys of every word: (word, last, key, seeks, found). ``last``
+    ranks the commonest bigram of the word's prefix."""
+    known = words.sparkSession.sparkContext.broadcast(frequency)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams = known.value
+        counts = known.value
+        ranks = {g: i for i, g in enumerate(sorted(counts, key=lambda g: (counts[g], g)))}
         for batch in batches:
             rows = []
             for word in batch.column(0).to_pylist():
-                ranked = [(grams[word[i:i + 2]], i) for i in range(len(word) - 1)]
-                last = sorted(ranked)[_PREFIX - 1][0][0]
-                prefix = [(i, cost) for (rank, cost), i in ranked if rank <= last]
-                left, right = pivots(prefix)
-                for i, _ in prefix:
-                    rows.append((word, last, "left", word[:i + 2], i == left, word[:left + 2]))
-                    rows.append((word, last, "right", word[i:], i == right, word[:left + 2]))
+                ranked = [ranks[word[i:i + 2]] for i in range(len(word) - 1)]
+                last = sorted(ranked)[min(_PREFIX, len(ranked)) - 1]
+                prefix = [i for i, rank in enumerate(ranked) if rank <= last]
+                rows += [(word, last, key, True, found) for key, found in pivot_keys(word, prefix, counts)]
+                rows += [(word, last, key, False, None) for key in index_keys(word, prefix)]
             yield pa.record_batch([pa.array(column, kind) for column, kind in zip(
-                zip(*rows) if rows else [()] * 6, (pa.string(), pa.int32(), pa.string(), pa.string(), pa.bool_(), pa.string()))],
-                names=["word", "last", "side", "key", "pivot", "start"])
+                zip(*rows) if rows else [()] * 5, (pa.string(), pa.int32(), pa.string(), pa.bool_(), pa.string()))],
+                names=["word", "last", "key", "seeks", "found"])
 
-    return words.select("word").mapInArrow(
-        keys, "word string, last int, side string, key string, pivot boolean, start string")
+    return words.select("word").mapInArrow(keys, "word string, last int, key string, seeks boolean, found string")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -116,16 +139,16 @@ def near_words(words: DataFrame) -> DataFrame:
     disjoint); shorter ones and nulls have no partner. Repeated words count
     once. The table of bigram frequencies is broadcast; it is bounded by the
     square of the alphabet."""
-    words = staged(words.select("word").where(F.char_length("word") >= _PREFIX + 1).distinct(), "words")
+    words = words.select("word").where(F.char_length("word") >= 4).distinct()
     bigrams = words.select(F.explode(F.array_distinct(F.transform(
         F.sequence(F.lit(1), F.char_length("word") - 1), lambda i: F.col("word").substr(i, F.lit(2))))).alias("gram"))
-    keys = staged(_gram_keys(words, {r.gram: r["count"] for r in bigrams.groupBy("gram").count().collect()}), "grams")
-    seek = keys.where("pivot").select(F.col("word").alias("a"), F.col("last").alias("a_last"), "side", "key", "start")
-    index = keys.select(F.col("word").alias("b"), F.col("last").alias("b_last"), "side", "key")
-    once = (F.col("side") == "left") | ~F.startswith("b", "start")  # else the left pivot finds the pair as well
-    return seek.join(index, ["side", "key"]).where(
-        (F.struct(F.col("a_last"), F.col("a")) < F.struct(F.col("b_last").alias("a_last"), F.col("b").alias("a")))
-        & (F.abs(F.char_length("a") - F.char_length("b")) <= 1) & once
+    keys = staged(_keys(words, {r.gram: r["count"] for r in bigrams.groupBy("gram").count().collect()}), "pivots")
+    seek = keys.where("seeks").select(F.col("word").alias("a"), F.col("last").alias("a_last"), "key", "found")
+    index = keys.where("NOT seeks").select(F.col("word").alias("b"), F.col("last").alias("b_last"), "key")
+    return seek.join(index, "key").where(
+        (F.abs(F.char_length("a") - F.char_length("b")) <= 1)
+        & ((F.col("a_last") < F.col("b_last")) | ((F.col("a_last") == F.col("b_last")) & (F.col("a") < F.col("b"))))
+        & (F.col("found").isNull() | ~F.startswith("b", "found"))
         & (F.levenshtein("a", "b", 1) == 1)).select("a", "b")
 
 
