@@ -68,6 +68,11 @@ def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
         "window_start", "as_of")
 
 
+def account_rings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ring of players that any chain of shared devices joins."""
+    return risk_ops.account_rings(inputs.raw_events(spark, folder))
+
+
 def peer_baselines(spark: SparkSession, folder: str) -> DataFrame:
     return risk_ops.peer_baselines(inputs.features(spark, folder))
 
