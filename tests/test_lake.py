@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wagerlake.plans import lake as lake_plans
 from wagerlake.sources import lake
+from wagerlake.sources.day_versions import LAKE_TABLES, LakeVersion, differing_days
 
 
 def test_landing_twice_doubles_rows(spark, small_dir):
@@ -87,3 +88,36 @@ def test_unconsumed_rows(spark):
     assert lake.unconsumed_rows(rows, "dt", "t1", pubs, marks, "d").count() == 3
     with pytest.raises(Exception, match="incomplete"):
         lake.unconsumed_rows(rows, "dt", "t2", pubs, marks, "d").count()
+
+
+def same_rows(one, other):
+    columns = sorted(one.columns)
+    return one.select(columns).exceptAll(other.select(columns)).count() == 0 and one.count() == other.count()
+
+
+def test_refresh_equals_a_full_build(spark, small_dir):
+    raw = spark.read.parquet(os.path.join(small_dir, "raw_events.parquet"))
+    path, full = (os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "lake") for _ in range(2))
+    late = F.crc32("event_id") % 50 == 0  # some records of every day arrive after it was built
+    cut = F.col("dt") <= F.lit("2026-06-14").cast("date")
+    lake_plans.build_lake(spark, raw.where(cut & ~late), path)
+    before = LakeVersion.newest(spark, path)
+    lake_plans.refresh_lake(spark, raw.where(F.col("dt") > F.lit("2026-06-20").cast("date")), path)
+    middle = LakeVersion.newest(spark, path)
+    hourly = "gold_hourly_kpi"
+    assert all(middle.days[hourly][d] == v for d, v in before.days[hourly].items())
+    assert len(middle.days[hourly]) > len(before.days[hourly])
+    rest = raw.where((cut & late) | F.col("dt").between("2026-06-15", "2026-06-20"))
+    report = lake_plans.refresh_lake(spark, rest, path).collect()
+    lake_plans.build_lake(spark, raw, full)
+    for name in LAKE_TABLES:
+        now, built = lake_plans.lake_table(spark, path, name), lake_plans.lake_table(spark, full, name)
+        assert same_rows(now, built), name
+        assert not same_rows(now, middle.read(name)), name  # readers of the earlier state still have it
+        counts = {r[0]: r[1] for r in built.groupBy(LAKE_TABLES[name][1]).count().collect()}
+        assert {r.day: r.row_count for r in report if r.table_name == name} == counts
+        changed = set(differing_days(middle.read(name), now, LAKE_TABLES[name][1]))
+        assert {r.day for r in report if r.table_name == name and r.changed} == changed
+    again = lake_plans.refresh_lake(spark, raw.limit(0), path).collect()
+    assert not any(r.changed for r in again) and len(again) == len(report)
+    assert spark.read.parquet(f"{path}/publications").count() == 18

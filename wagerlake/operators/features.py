@@ -49,17 +49,21 @@ def daily_activity(events: DataFrame) -> DataFrame:
     )
 
 
-def player_day_activity(events: DataFrame, end: _dt.date | str | None = None) -> DataFrame:
-    """Every registered player on every day from registration through ``end``
-    (default: the last landing day present), with that day's activity. Idle days
-    have 0 and empty arrays; money sums are unrounded with NULLs ignored."""
+def player_day_activity(events: DataFrame, end: _dt.date | str | None = None,
+                        start: _dt.date | None = None) -> DataFrame:
+    """Every registered player on every day from registration (or ``start``, if
+    later) through ``end`` (default: the last landing day present), with that
+    day's activity. Idle days have 0 and empty arrays; money sums are unrounded
+    with NULLs ignored."""
     regs = first_registrations(events)
     last = (events.select(F.max("dt")).scalar() if end is None
             else F.lit(end).cast("date"))
+    first = (F.col("registration_date") if start is None
+             else F.greatest("registration_date", F.lit(start)))
     spine = (regs.withColumn("_end", last)
-             .where(F.col("registration_date") <= F.col("_end"))
+             .where(first <= F.col("_end"))
              .select("player_id", "client_site_id", "region", "registration_date",
-                     F.explode(F.sequence("registration_date", "_end")).alias("dt")))
+                     F.explode(F.sequence(first, F.col("_end"))).alias("dt")))
     act = daily_activity(events)
     joined = spine.join(act, ["player_id", "dt"], "left")
     empty = F.array().cast("array<string>")
@@ -92,9 +96,10 @@ FEATURE_ORDER = (
     "withdrawal_to_deposit_ratio_7d")
 
 
-def _feature_columns() -> list[Column]:
+def _feature_columns(opening: Column | None = None) -> list[Column]:
     """The feature columns, in table order, as window expressions over a
-    player-day table."""
+    player-day table. ``opening`` is a player's net deposits before its first
+    day in the table, in money units."""
     life = (Window.partitionBy("player_id").orderBy("dt")
             .rowsBetween(Window.unboundedPreceding, 0))
     cols = {
@@ -114,6 +119,7 @@ def _feature_columns() -> list[Column]:
     win7 = F.sum(money(F.col("win_amount_usd"))).over(_trail(7))
     dep7, wd7 = sums[("deposit_amount_usd", 7)], sums[("withdrawal_amount_usd", 7)]
     net = F.sum(money(F.col("deposit_amount_usd")) - money(F.col("withdrawal_amount_usd"))).over(life)
+    net = net if opening is None else net + opening
     cols["win_amount_usd_7d"] = round_money(win7)
     cols["ggr_usd_7d"] = round_money(sums[("bet_amount_usd", 7)] - win7)
     cols["bonus_claims_30d"] = F.sum("bonus_claims").over(_trail(30)).cast("long")
@@ -170,6 +176,24 @@ def player_feature_table(player_days: DataFrame) -> DataFrame:
     return player_days.select(*_feature_columns(), *_footprint_columns())
 
 
+def player_feature_table_since(events: DataFrame, start: _dt.date) -> DataFrame:
+    """The rows of ``player_feature_table`` from snapshot day ``start`` on.
+
+    Windows run over the days from 29 before ``start``; what lifetime net
+    deposits need from before that is one sum per player."""
+    first = start - _dt.timedelta(days=29)
+    earlier = daily_activity(events.where((F.col("dt") < F.lit(first))
+                                          & F.col("event_type").isin("deposit", "withdrawal")))
+    zero = money(F.lit(0))
+    opening = (earlier.join(first_registrations(events).select("player_id", "registration_date"), "player_id")
+               .where(F.col("dt") >= F.col("registration_date")).groupBy("player_id")
+               .agg(F.sum(F.coalesce("deposit_amount_usd", zero) - F.coalesce("withdrawal_amount_usd", zero))
+                    .alias("opening")))
+    days = player_day_activity(events, start=first).join(opening, "player_id", "left")
+    return days.select(*_feature_columns(F.coalesce("opening", zero)), *_footprint_columns()).where(
+        F.col("snapshot_date") >= F.lit(start))
+
+
 def player_feature_history(features: DataFrame, as_of: _dt.date | str | None = None,
                            n: int = 10) -> DataFrame:
     """The ``n`` latest snapshots of each player up to ``as_of`` (default: the

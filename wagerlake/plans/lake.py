@@ -3,7 +3,9 @@ returns the result DataFrame of one table or job."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerlake.operators import cohorts as cohort_ops
@@ -18,6 +20,8 @@ from wagerlake.operators.kpi import same_hour_baseline as baseline_op
 from wagerlake.plans import inputs
 from wagerlake.session import work_folder
 from wagerlake.sources import lake as lake_io
+from wagerlake.sources.day_versions import LAKE_TABLES, LakeVersion, differing_days
+from wagerlake.sources.staging import staged
 from wagerlake.sources.versions import new_version
 
 
@@ -92,43 +96,85 @@ def raw_event_landing(spark: SparkSession, folder: str) -> DataFrame:
 def build_lake(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
     """Build the normalised events and the five aggregate tables as a new
     build under ``path``, read each table back, and only then append their
-    publication rows (table, row count, day range, build and location) to
-    ``path/publications``. A rerun makes a newer build that supersedes the
-    earlier one for readers (``lake_table``); nothing is overwritten, so a
-    failed build publishes nothing and leaves the published one intact.
-    Returns this build's publication rows."""
-    build = new_version()
-    root = f"{path.rstrip('/')}/builds/{build}"
-    events = normalize_events(raw)
-    lake_io.write_table(events, f"{root}/silver_events", "dt")
-    silver = spark.read.parquet(f"{root}/silver_events")
-    lake_io.write_table(kpi_ops.daily_kpi(silver), f"{root}/gold_daily_kpi", None)
-    lake_io.write_table(cohort_ops.cohort_retention(silver), f"{root}/gold_cohort_retention", None)
-    lake_io.write_table(kpi_ops.hourly_kpi(silver), f"{root}/gold_hourly_kpi", "dt")
-    hourly = spark.read.parquet(f"{root}/gold_hourly_kpi")
-    lake_io.write_table(baseline_op(intraday_op(hourly)), f"{root}/gold_hourly_monitoring", "dt")
-    days = feature_ops.player_day_activity(silver)
-    lake_io.write_table(feature_ops.player_feature_table(days), f"{root}/gold_player_features",
-                        "snapshot_date")
-    ranges = None
-    for name, _, day_col in lake_io.LAKE_TABLES:
-        r = lake_io.table_range(spark, name, f"{root}/{name}", day_col)
-        ranges = r if ranges is None else ranges.unionByName(r)
-    pubs = ranges.select("*", F.current_timestamp().alias("published_at"),
-                         F.lit(build).alias("build"),
-                         F.concat(F.lit(f"{root}/"), F.col("table_name")).alias("location"))
-    pubs.write.mode("append").parquet(f"{path.rstrip('/')}/publications")
-    return (spark.read.parquet(f"{path.rstrip('/')}/publications")
-            .where(F.col("build") == build).drop("published_at", "build", "location"))
+    publication rows. A rerun makes a newer build that supersedes the earlier
+    one for readers (``lake_table``); nothing is overwritten, so a failed
+    build publishes nothing and leaves the published one intact. Returns this
+    build's row count and day range per table."""
+    lake = LakeVersion(spark, path.rstrip("/"), new_version())
+    lake.write("silver_events", normalize_events(raw))
+    events = lake.read("silver_events")
+    lake.write("gold_daily_kpi", kpi_ops.daily_kpi(events))
+    lake.write("gold_cohort_retention", cohort_ops.cohort_retention(events))
+    lake.write("gold_hourly_kpi", kpi_ops.hourly_kpi(events))
+    lake.write("gold_hourly_monitoring", baseline_op(intraday_op(lake.read("gold_hourly_kpi"))))
+    lake.write("gold_player_features", feature_ops.player_feature_table(feature_ops.player_day_activity(events)))
+    return lake.publish().drop("published_at", "build")
+
+
+def refresh_lake(spark: SparkSession, arrivals: DataFrame, path: str) -> DataFrame:
+    """Bring the lake under ``path`` up to date with newly landed raw events.
+
+    Each table is computed anew only for the days that the arrivals can touch,
+    and only those of them whose rows differ are written; every table then
+    equals a full build over all events. Readers see the old tables until the
+    new publication is appended. Without arrivals nothing is written.
+
+    Returns one row per table and day: table_name, day, row_count, changed."""
+    before = LakeVersion.newest(spark, path)
+    lake = before.following(new_version())
+    new = staged(normalize_events(arrivals), "arrivals")
+    landed, happened = new.agg(F.collect_set("dt"), F.collect_set(F.to_date("event_ts"))).first()
+    changed: dict[str, set] = {}
+
+    def update(name: str, rows: DataFrame, touched: Column) -> None:
+        """Replace the days of ``touched`` whose rows are not as they were."""
+        partition, day = LAKE_TABLES[name]
+        old, rows = before.read(name), staged(rows, name)
+        changed[name] = set(differing_days(old.where(touched), rows, day))
+        if changed[name]:
+            differs = F.col(day).isin(list(changed[name]))
+            lake.write(name, rows.where(differs) if partition else old.where(~differs).unionByName(rows.where(differs)),
+                       changed[name])
+
+    if landed:
+        silver = before.read("silver_events")
+        lake.write("silver_events", silver.where(F.col("dt").isin(landed)).unionByName(new), landed)
+        changed["silver_events"] = set(landed)
+        events = lake.read("silver_events")
+        on_landing_days = F.col("dt").isin(landed)
+        update("gold_daily_kpi", kpi_ops.daily_kpi(events.where(on_landing_days)), on_landing_days)
+        update("gold_hourly_kpi", kpi_ops.hourly_kpi(events.where(on_landing_days)), on_landing_days)
+
+        # A cohort looks at sessions one and seven days after registration.
+        back = lambda days, *steps: sorted({d + dt.timedelta(days=n) for d in days for n in steps})
+        cohorts = back(landed, 0, -1, -7)
+        update("gold_cohort_retention",
+               cohort_ops.cohort_retention(events.where(F.col("dt").isin(back(cohorts, 0, 1, 7))))
+               .where(F.col("registration_date").isin(cohorts)), F.col("registration_date").isin(cohorts))
+
+        # Bands reach forward from every hour that changes; hours of other days are as stored.
+        if happened:
+            hours = lake.read("gold_hourly_kpi").where(F.to_date("event_hour").isin(happened))
+            kept = before.read("gold_hourly_monitoring").where(~F.col("dt").isin(happened))
+            cumulative = intraday_op(hours)
+            since = F.col("dt") >= F.lit(min(happened))
+            update("gold_hourly_monitoring",
+                   baseline_op(cumulative.unionByName(kept.select(cumulative.columns))).where(since), since)
+
+        # Every player gets a row for every day up to the newest one, so a gap in landing days counts as well.
+        last = max(before.days["gold_player_features"], default=None)
+        first = min(landed) if last is None else min(min(landed), last + dt.timedelta(days=1))
+        update("gold_player_features", feature_ops.player_feature_table_since(events, first),
+               F.col("snapshot_date") >= F.lit(first))
+        lake.publish()
+    return spark.createDataFrame(
+        [(name, day, count, day in changed.get(name, ())) for name, days in lake.days.items()
+         for day, (_, count) in days.items()], "table_name string, day date, row_count long, changed boolean")
 
 
 def lake_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The table ``name`` of the newest published build under ``path``."""
-    pubs = spark.read.parquet(f"{path.rstrip('/')}/publications").where(F.col("table_name") == name)
-    newest = pubs.orderBy(F.col("published_at").desc(), F.col("build").desc()).select("location").first()
-    if newest is None:
-        raise lake_io.IncompletePublication(f"{name}: no publication under {path}")
-    return spark.read.parquet(newest["location"])
+    """The table ``name`` as last published under ``path``."""
+    return LakeVersion.newest(spark, path).read(name)
 
 
 def lake_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,3 +182,12 @@ def lake_build(spark: SparkSession, folder: str) -> DataFrame:
     its publication rows, recorded only after every table was written and
     read back."""
     return build_lake(spark, inputs.raw_events(spark, folder), work_folder(spark, "lake"))
+
+
+def lake_refresh_job(spark: SparkSession, folder: str, base_through: str = "2026-06-14") -> DataFrame:
+    """A lake built from the events landed through ``base_through``, brought up
+    to date with all that landed later."""
+    raw, path = inputs.raw_events(spark, folder), work_folder(spark, "lake")
+    landed_before = F.col("dt") <= F.lit(base_through).cast("date")
+    build_lake(spark, raw.where(landed_before), path)
+    return refresh_lake(spark, raw.where(~landed_before), path)
