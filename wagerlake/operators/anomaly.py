@@ -98,18 +98,22 @@ def hourly_anomalies(monitoring: DataFrame, at=None, min_points: int = 30) -> Da
     return band_breaches(rows_at_hour(monitoring, at), min_points)
 
 
+def last_mature_monday(through: Column) -> Column:
+    """The Monday of the last week that is old enough to judge on day ``through``."""
+    return F.date_sub(F.date_trunc("week", F.date_sub(through, 6)).cast("date"), 7)
+
+
 def mature_cohort_weeks(cohorts: DataFrame, published_through) -> DataFrame:
     """Pool daily cohorts into Monday-Sunday weeks, up to and including the
     last week whose Sunday lies at least 7 days before ``published_through``
     (a date, text or a scalar ``Column``)."""
     through = (published_through if isinstance(published_through, Column)
                else F.lit(published_through).cast("date"))
-    last_monday = F.date_sub(F.date_trunc("week", F.date_sub(through, 6)).cast("date"), 7)
     weeks = cohorts.select(
         "client_site_id",
         F.date_trunc("week", F.col("registration_date")).cast("date").alias("cohort_week_start"),
         "cohort_size", "d1_retained", "d7_retained")
-    return (weeks.where(F.col("cohort_week_start") <= last_monday)
+    return (weeks.where(F.col("cohort_week_start") <= last_mature_monday(through))
             .groupBy("client_site_id", "cohort_week_start")
             .agg(F.sum("cohort_size").cast("long").alias("cohort_size"),
                  F.sum("d1_retained").cast("long").alias("d1_retained"),

@@ -14,6 +14,7 @@ from wagerlake.operators.features import player_features_on
 from wagerlake.plans import inputs
 from wagerlake.session import work_folder
 from wagerlake.sources import lake as lake_io
+from wagerlake.sources.staging import staged
 
 
 def ewma_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,18 +133,24 @@ def first_look_reports(spark: SparkSession, folder: str) -> DataFrame:
         diag_ops.hour_vs_baseline(mon), retention_anomalies(spark, folder))
 
 
-def pending_publication(spark: SparkSession, folder: str, consumer: str, table_name: str):
+def consumption_marks(spark: SparkSession, folder: str, kept: str) -> DataFrame:
+    """Marks given as input and marks that earlier runs kept."""
+    return inputs.table(spark, folder, "consumer_marks").unionByName(lake_io.kept_marks(spark, kept))
+
+
+def pending_publication(spark: SparkSession, folder: str, consumer: str, table_name: str, kept: str):
     """The latest publication of ``table_name`` if ``consumer`` still has to
-    handle it (a one-row DataFrame), ``None`` if it already did. Raises
-    ``IncompletePublication`` when the latest publication never completed."""
+    handle it (a one-row DataFrame), ``None`` if it already did, by the marks
+    in the folder or those ``kept``. Raises ``IncompletePublication`` when the
+    latest publication never completed."""
     state = lake_io.publication_state(inputs.table(spark, folder, "publications"),
-                                      inputs.table(spark, folder, "consumer_marks"), consumer, table_name)
+                                      consumption_marks(spark, folder, kept), consumer, table_name)
     found = state.select("status").limit(1).collect()
     if not found or found[0]["status"] == "already_consumed":
         return None
     if found[0]["status"] == "incomplete":
         raise lake_io.IncompletePublication(f"{table_name}: latest publication is incomplete")
-    return state
+    return staged(state, "publication")
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
@@ -154,29 +161,25 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def record_consumption(publication: DataFrame, consumer: str, path: str) -> None:
-    """Append the consumption mark of a handled publication."""
-    (publication.select(F.lit(consumer).alias("consumer"), "table_name", "published_at")
-     .write.mode("append").parquet(path))
-
-
 HOURLY_JOB_COLUMNS = ("client_site_id", "event_hour", "metric", "actual", "baseline",
                       "deviation_pct", "incident_id", "status")
 
 
-def hourly_detection_job(spark: SparkSession, folder: str, min_points: int = 30) -> DataFrame:
+def hourly_detection_job(spark: SparkSession, folder: str, min_points: int = 30, kept_marks: str | None = None) -> DataFrame:
     """For a new monitoring publication: each site's latest hour within it is
     checked, incidents are updated, one evidence document per alerted
-    site-hour is written and the consumption is recorded."""
-    pub = pending_publication(spark, folder, "hourly_detector", "gold_hourly_monitoring")
+    site-hour is written and the consumption is recorded, in the folder
+    ``kept_marks`` if later runs are to know of it."""
+    root = work_folder(spark, "hourly-detection")
+    kept = kept_marks or f"{root}/consumer_marks"
+    pub = pending_publication(spark, folder, "hourly_detector", "gold_hourly_monitoring", kept)
     empty_schema = ("client_site_id STRING, event_hour TIMESTAMP, metric STRING, actual DOUBLE, "
                     "baseline DOUBLE, deviation_pct DOUBLE, incident_id STRING, status STRING")
     if pub is None:
         return spark.createDataFrame([], empty_schema)
-    root = work_folder(spark, "hourly-detection")
     within = stage(lake_io.unconsumed_rows(
         inputs.monitoring(spark, folder), "dt", "gold_hourly_monitoring",
-        inputs.table(spark, folder, "publications"), inputs.table(spark, folder, "consumer_marks"),
+        inputs.table(spark, folder, "publications"), consumption_marks(spark, folder, kept),
         "hourly_detector"), f"{root}/monitoring")
     alerts = anomaly_ops.hourly_anomalies(within, min_points=min_points)
     ledger = anomaly_ops.incident_ledger(
@@ -186,39 +189,41 @@ def hourly_detection_job(spark: SparkSession, folder: str, min_points: int = 30)
         *HOURLY_JOB_COLUMNS), f"{root}/alerts")
     lake_io.export_evidence(out.drop("status"), ["client_site_id", "event_hour"], ["metric"],
                             f"{root}/evidence")
-    record_consumption(pub, "hourly_detector", f"{root}/consumer_marks")
+    lake_io.record_consumption(pub, "hourly_detector", kept)
     return out
 
 
-def weekly_retention_detection_job(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_retention_detection_job(spark: SparkSession, folder: str, kept_marks: str | None = None) -> DataFrame:
     """For a new cohort publication: test each site's latest mature week and
     write one finding document per site that needs review."""
-    pub = pending_publication(spark, folder, "retention_detector", "gold_cohort_retention")
+    root = work_folder(spark, "retention-detection")
+    kept = kept_marks or f"{root}/consumer_marks"
+    pub = pending_publication(spark, folder, "retention_detector", "gold_cohort_retention", kept)
     schema = ("client_site_id STRING, cohort_week_start DATE, metric STRING, z DOUBLE, "
               "fired BOOLEAN, skip_reason STRING, site_verdict STRING")
     if pub is None:
         return spark.createDataFrame([], schema)
     through = pub.select(F.max("published_through")).scalar()
-    root = work_folder(spark, "retention-detection")
     weeks = anomaly_ops.mature_cohort_weeks(inputs.cohorts(spark, folder), through)
     result = stage(anomaly_ops.retention_anomalies(weeks), f"{root}/result")
     lake_io.export_evidence(result.where(F.col("site_verdict") == "REVIEW_REQUIRED"),
                             ["client_site_id"], ["metric"], f"{root}/findings")
-    record_consumption(pub, "retention_detector", f"{root}/consumer_marks")
+    lake_io.record_consumption(pub, "retention_detector", kept)
     return result.select("client_site_id", "cohort_week_start", "metric", "z", "fired",
                          "skip_reason", "site_verdict")
 
 
-def ring_detection_job(spark: SparkSession, folder: str) -> DataFrame:
+def ring_detection_job(spark: SparkSession, folder: str, kept_marks: str | None = None) -> DataFrame:
     """For a new feature publication: the review queue as of its last day,
     with each site's peer figures as evidence, and one document per site."""
-    pub = pending_publication(spark, folder, "ring_detector", "gold_player_features")
+    root = work_folder(spark, "ring-detection")
+    kept = kept_marks or f"{root}/consumer_marks"
+    pub = pending_publication(spark, folder, "ring_detector", "gold_player_features", kept)
     schema = ("client_site_id STRING, player_id STRING, as_of DATE, reasons ARRAY<STRING>, "
               "review_score DOUBLE, rank INT")
     if pub is None:
         return spark.createDataFrame([], schema)
     through = pub.select(F.max("published_through")).scalar()
-    root = work_folder(spark, "ring-detection")
     as_of = spark.range(1).select(through.alias("snapshot_date"))
     feats = stage(player_features_on(inputs.player_days(spark, folder), as_of), f"{root}/features")
     links = risk_ops.linked_accounts(inputs.raw_events(spark, folder), as_of=through)
@@ -226,5 +231,5 @@ def ring_detection_job(spark: SparkSession, folder: str) -> DataFrame:
     peers = risk_ops.peer_baselines(feats).withColumnRenamed("snapshot_date", "as_of")
     evidence = queue.join(peers, ["client_site_id", "as_of"], "left")
     lake_io.export_evidence(evidence, ["client_site_id"], ["rank"], f"{root}/evidence")
-    record_consumption(pub, "ring_detector", f"{root}/consumer_marks")
+    lake_io.record_consumption(pub, "ring_detector", kept)
     return queue.select("client_site_id", "player_id", "as_of", "reasons", "review_score", "rank")
