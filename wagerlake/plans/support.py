@@ -12,6 +12,7 @@ from wagerlake.operators.text import relevance as rel_ops
 from wagerlake.operators.text import replies as reply_ops
 from wagerlake.operators.text import screening as screen_ops
 from wagerlake.operators.text import triage as triage_ops
+from wagerlake.operators.text import usage as usage_ops
 from wagerlake.plans import inputs
 from wagerlake.plans import monitoring as monitoring_plans
 
@@ -182,3 +183,9 @@ def governed_question_job(spark: SparkSession, folder: str) -> DataFrame:
           for c in ("scope_active_users", "scope_active_users_pct", "scope_status")],
         outcome.alias("automation_outcome"),
         (F.col("status") == "no_template_match").alias("requires_human"))
+
+
+def answer_usage_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer analysts who ask why user numbers fell."""
+    return usage_ops.answer_usage_questions(inputs.table(spark, folder, "analyst_questions"),
+                                        monitoring_plans.scope_usage(spark, folder))
