@@ -202,16 +202,16 @@ def test_replay_guardrails_against_python(spark, sf_dir):
 
 def test_redaction_against_python(spark, sf_dir):
     from wagerlake.plans import support as support_plans
-    value = re.compile(r"""(partner_id|client_secret)(["']?[ \t]*[:=][ \t]*)("[^"]*"|'[^']*'|\S+)""", re.I | re.A)
+    value = re.compile(r"""(partner_id|client_secret)(["']?\s*[:=]\s*)("[^"]*"|'[^']*'|[^\s&,}]+)""", re.I)
 
-    def mask(found):
-        label = "partner_ref" if found[1].lower() == "partner_id" else found[1]
-        return f"{label}{found[2]}[REDACTED]"
+    def redacted(text):
+        masked = value.sub(lambda found: f"{found[1]}{found[2]}[REDACTED]", text)
+        return re.sub(r"\bpartner_id\b", "partner_ref", masked, flags=re.I)
 
     questions = spark.read.parquet(os.path.join(sf_dir, "support_questions.parquet")).collect()
     got = {r.request_id: r.redacted for r in support_plans.redact_credentials(spark, sf_dir).collect()}
     for q in questions:
-        assert got[q.request_id] == (None if q.question is None else value.sub(mask, q.question))
+        assert got[q.request_id] == redacted(q.question)
 
 
 def test_isolation_audit_against_python(spark, sf_dir):

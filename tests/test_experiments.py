@@ -58,6 +58,14 @@ def test_validation_rules(spark):
     assert out == {"ok": None, "heavy": "invalid_variants", "site": "unknown_site", "tenth": None}
 
 
+def test_lineage_of_a_long_chain(spark):
+    rows = [(f"e{i}", f"e{i + 1}") for i in range(150)] + [("e150", "gone"), ("self", "self"), ("none", None)]
+    out = registry.experiment_lineage(spark.createDataFrame(rows, "experiment_id string, related_experiment_id string"))
+    found = {(r.root_experiment_id, r.ancestor_experiment_id): (r.depth, r.cycle) for r in out.collect()}
+    expected = {(f"e{i}", f"e{j}"): (j - i, False) for i in range(151) for j in range(i, 151)}
+    assert found == expected | {("self", "self"): (0, True), ("none", "none"): (0, False)}
+
+
 def test_lineage_with_cycle(spark):
     t = dt.datetime(2026, 5, 1)
     rows = [(1, "a", "INSERT", t, image("a", related="b")),

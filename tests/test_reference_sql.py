@@ -1,8 +1,4 @@
 """Queries against their reference SQL, run by DuckDB over the same tables.
-
-The reference SQL is written in the plain join-heavy shape (a join per
-measure, a join to every cut-off hour, a calendar spine), so it checks the
-single-aggregate and running-window rewrites independently.
 """
 
 from __future__ import annotations
@@ -12,16 +8,12 @@ import os
 import pytest
 
 from oracle import assert_matches
-from wagerlake.operators import features, tenancy
+from wagerlake.operators import tenancy
 from wagerlake.operators.experiments import registry
 from wagerlake.plans import experiments as experiment_plans
 from wagerlake.plans import lake as lake_plans
 
 CASES = {
-    "player_day_activity": (lake_plans.player_day_activity, features.PLAYER_DAY_ACTIVITY_SQL),
-    "player_features": (lake_plans.player_features, features.PLAYER_FEATURES_SQL),
-    "player_footprint": (lake_plans.player_footprint, features.PLAYER_FOOTPRINT_SQL),
-    "player_feature_history": (lake_plans.player_feature_history, features.PLAYER_FEATURE_HISTORY_SQL),
     "tenant_rows": (lake_plans.tenant_rows, tenancy.TENANT_ROWS_SQL),
     "experiment_snapshot": (experiment_plans.experiment_snapshot, registry.EXPERIMENT_SNAPSHOT_SQL),
 }

@@ -10,8 +10,6 @@ changes do not alter the result.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -149,26 +147,28 @@ def started_experiments(snapshot: DataFrame) -> DataFrame:
 def experiment_lineage(snapshot: DataFrame) -> DataFrame:
     """For every experiment, the chain of earlier rounds through
     ``related_experiment_id``, depth 0 at the experiment itself, with a cycle
-    guard. Runs as one recursive query from all starts at once."""
-    spark = snapshot.sparkSession
-    view = f"lineage_{uuid.uuid4().hex}"
-    snapshot.select("experiment_id", "related_experiment_id").createOrReplaceTempView(view)
-    out = spark.sql(f"""
-        WITH RECURSIVE walk (root, node, depth, path) AS (
-            SELECT experiment_id, experiment_id, 0, array(experiment_id) FROM {view}
-            UNION ALL
-            SELECT w.root, nxt.experiment_id, w.depth + 1, concat(w.path, array(nxt.experiment_id))
-            FROM walk w
-            JOIN {view} cur ON cur.experiment_id = w.node
-            JOIN {view} nxt ON nxt.experiment_id = cur.related_experiment_id
-            WHERE NOT array_contains(w.path, nxt.experiment_id)
-        )
-        SELECT w.root AS root_experiment_id, w.node AS ancestor_experiment_id,
-               CAST(w.depth AS INT) AS depth,
-               coalesce(array_contains(w.path, cur.related_experiment_id), false) AS cycle
-        FROM walk w JOIN {view} cur ON cur.experiment_id = w.node
-    """)
-    return out
+    guard, for chains of any length.
+
+    The registry is small: its links are one map value, and each chain is
+    walked by a fold over as many steps as there are experiments."""
+    linked = snapshot.where("experiment_id IS NOT NULL").agg(
+        F.map_from_entries(F.collect_list(F.struct("experiment_id", "related_experiment_id"))).alias("next"),
+        F.count("experiment_id").cast("int").alias("rounds"))
+    starts = snapshot.select("experiment_id").withColumn("_links", linked.select(F.struct("next", "rounds")).scalar())
+    links = F.col("_links")
+    following = lambda path: F.try_element_at(links["next"], F.element_at(path, -1))
+
+    def step(path: Column, _: Column) -> Column:
+        after = following(path)
+        goes_on = F.map_contains_key(links["next"], F.coalesce(after, F.lit(""))) & ~F.array_contains(path, F.coalesce(after, F.lit("")))
+        return F.when(after.isNotNull() & goes_on, F.concat(path, F.array(after))).otherwise(path)
+
+    walked = starts.withColumn("_path", F.aggregate(F.sequence(F.lit(1), links["rounds"]), F.array("experiment_id"), step))
+    returns = F.coalesce(F.array_contains("_path", following(F.col("_path"))), F.lit(False))
+    return (walked.select("experiment_id", F.size("_path").alias("_length"), returns.alias("_returns"),
+                          F.posexplode("_path").alias("depth", "ancestor_experiment_id"))
+            .select(F.col("experiment_id").alias("root_experiment_id"), "ancestor_experiment_id", "depth",
+                    (F.col("_returns") & (F.col("depth") == F.col("_length") - 1)).alias("cycle")))
 
 
 # Reference SQL (DuckDB): the last effective change per experiment, found by

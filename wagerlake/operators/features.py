@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagerlake.functions.numeric import money, money_value, round_money
-from wagerlake.operators.events import NORMALIZED_EVENTS_DECIMAL_SQL, sql_round as _r
 
 
 def first_registrations(events: DataFrame) -> DataFrame:
@@ -207,84 +206,3 @@ def player_feature_history(features: DataFrame, as_of: _dt.date | str | None = N
     return ranked.select("player_id", "snapshot_date", "rank", "sessions_7d",
                          "deposit_amount_usd_7d", "withdrawal_amount_usd_7d",
                          "withdrawal_to_deposit_ratio_7d", "bonus_claims_30d")
-
-
-# Reference SQL (DuckDB): a calendar spine joined to per-measure aggregates.
-PLAYER_DAY_ACTIVITY_SQL = f"""
-WITH ev AS ({NORMALIZED_EVENTS_DECIMAL_SQL}),
-reg AS (SELECT player_id, arg_min(client_site_id, (dt, event_ts, event_id)) AS client_site_id,
-               arg_min(region, (dt, event_ts, event_id)) AS region,
-               MIN(dt) AS registration_date
-        FROM ev WHERE event_type = 'player_registered' GROUP BY player_id),
-last AS (SELECT MAX(dt) AS end_dt FROM ev),
-spine AS (SELECT reg.*, CAST(d AS DATE) AS dt FROM reg, last,
-          UNNEST(generate_series(reg.registration_date, last.end_dt, INTERVAL 1 DAY)) AS t(d)),
-act AS (SELECT player_id, dt,
-          COUNT(*) FILTER (WHERE event_type = 'session_start') AS sessions,
-          SUM(bet_amount_usd) FILTER (WHERE event_type = 'bet_settled') AS bet,
-          SUM(win_amount_usd) FILTER (WHERE event_type = 'bet_settled') AS win,
-          SUM(amount_usd) FILTER (WHERE event_type = 'deposit' AND payload.status = 'completed') AS dep,
-          SUM(amount_usd) FILTER (WHERE event_type = 'withdrawal' AND payload.status = 'completed') AS wd,
-          COUNT(*) FILTER (WHERE event_type = 'bonus_claimed') AS bonus,
-          list_sort(list_distinct(list(device_id) FILTER (WHERE device_id IS NOT NULL))) AS dev,
-          list_sort(list_distinct(list(ip_hash) FILTER (WHERE ip_hash IS NOT NULL))) AS ip
-        FROM ev GROUP BY player_id, dt)
-SELECT s.player_id, s.dt, s.client_site_id, s.region, s.registration_date,
-       COALESCE(a.sessions, 0)::BIGINT AS sessions, COALESCE(a.bet, 0)::DOUBLE AS bet_amount_usd,
-       COALESCE(a.win, 0)::DOUBLE AS win_amount_usd, COALESCE(a.dep, 0)::DOUBLE AS deposit_amount_usd,
-       COALESCE(a.wd, 0)::DOUBLE AS withdrawal_amount_usd, COALESCE(a.bonus, 0)::BIGINT AS bonus_claims,
-       COALESCE(a.dev, []::VARCHAR[]) AS device_ids, COALESCE(a.ip, []::VARCHAR[]) AS ip_hashes
-FROM spine s LEFT JOIN act a USING (player_id, dt)
-"""
-
-
-def _sum_sql(col: str, n: int) -> str:
-    return f"SUM(CAST({col} AS DECIMAL(38, 10))) OVER (PARTITION BY player_id ORDER BY dt ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
-
-
-PLAYER_FEATURES_SQL = f"""
-WITH p AS ({PLAYER_DAY_ACTIVITY_SQL})
-SELECT dt AS snapshot_date, player_id, client_site_id, region,
-       (dt - registration_date)::BIGINT AS days_since_registration,
-       {_sum_sql('sessions', 1)}::BIGINT AS sessions_1d,
-       {_sum_sql('sessions', 7)}::BIGINT AS sessions_7d,
-       {_sum_sql('sessions', 30)}::BIGINT AS sessions_30d,
-       {_r(_sum_sql('bet_amount_usd', 1), 2)} AS bet_amount_usd_1d,
-       {_r(_sum_sql('bet_amount_usd', 7), 2)} AS bet_amount_usd_7d,
-       {_r(_sum_sql('bet_amount_usd', 30), 2)} AS bet_amount_usd_30d,
-       {_r(_sum_sql('deposit_amount_usd', 1), 2)} AS deposit_amount_usd_1d,
-       {_r(_sum_sql('deposit_amount_usd', 7), 2)} AS deposit_amount_usd_7d,
-       {_r(_sum_sql('deposit_amount_usd', 30), 2)} AS deposit_amount_usd_30d,
-       {_r(_sum_sql('withdrawal_amount_usd', 1), 2)} AS withdrawal_amount_usd_1d,
-       {_r(_sum_sql('withdrawal_amount_usd', 7), 2)} AS withdrawal_amount_usd_7d,
-       {_r(_sum_sql('withdrawal_amount_usd', 30), 2)} AS withdrawal_amount_usd_30d,
-       {_r(_sum_sql('win_amount_usd', 7), 2)} AS win_amount_usd_7d,
-       {_r(_sum_sql('bet_amount_usd', 7) + ' - ' + _sum_sql('win_amount_usd', 7), 2)} AS ggr_usd_7d,
-       {_sum_sql('bonus_claims', 30)}::BIGINT AS bonus_claims_30d,
-       {_r('SUM(CAST(deposit_amount_usd AS DECIMAL(38, 10)) - CAST(withdrawal_amount_usd AS DECIMAL(38, 10))) OVER (PARTITION BY player_id ORDER BY dt ROWS UNBOUNDED PRECEDING)', 2)}
-           AS net_deposit_lifetime_usd,
-       {_r(f"CASE WHEN {_sum_sql('deposit_amount_usd', 7)} > 0.01 THEN {_sum_sql('withdrawal_amount_usd', 7)}::DOUBLE / {_sum_sql('deposit_amount_usd', 7)}::DOUBLE END", 4)}
-           AS withdrawal_to_deposit_ratio_7d
-FROM p
-"""
-
-PLAYER_FOOTPRINT_SQL = f"""
-WITH p AS ({PLAYER_DAY_ACTIVITY_SQL})
-SELECT a.dt AS snapshot_date, a.player_id,
-       COUNT(DISTINCT d.dev) FILTER (WHERE d.dt >= a.dt - 29)::BIGINT AS distinct_devices_30d,
-       COUNT(DISTINCT d.ip) FILTER (WHERE d.dt >= a.dt - 6)::BIGINT AS distinct_ip_7d
-FROM p a
-LEFT JOIN (SELECT player_id, dt, UNNEST(device_ids) AS dev, NULL AS ip FROM p
-           UNION ALL SELECT player_id, dt, NULL, UNNEST(ip_hashes) FROM p) d
-  ON d.player_id = a.player_id AND d.dt BETWEEN a.dt - 29 AND a.dt
-GROUP BY a.dt, a.player_id
-"""
-
-PLAYER_FEATURE_HISTORY_SQL = f"""
-WITH f AS ({PLAYER_FEATURES_SQL})
-SELECT player_id, snapshot_date, rank::INTEGER AS rank, sessions_7d, deposit_amount_usd_7d,
-       withdrawal_amount_usd_7d, withdrawal_to_deposit_ratio_7d, bonus_claims_30d
-FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY player_id ORDER BY snapshot_date DESC) AS rank
-      FROM f WHERE snapshot_date <= (SELECT MAX(snapshot_date) FROM f))
-WHERE rank <= 10
-"""

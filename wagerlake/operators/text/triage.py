@@ -20,8 +20,9 @@ ENVIRONMENT_NAME = r"(?i)\b(?:sandbox|staging|production|(?:live|test) (?:site|s
 # Something does not work, as against a request for information.
 PROBLEM_REPORT = (r"(?i)\b(?:fail(?:s|ed|ing|ures?)?|errors?|time(?:d )?outs?|reject(?:s|ed)|refused|stuck|crash(?:es|ed)?|broken|"
                   r"cannot|\w+n['’]t|not (?:work|arriv|respond|load|match)\w*)\b|失败|失敗|错误|錯誤|延迟|延遲|超时|逾時")
-# Markers that together identify the documented OAuth invalid-request error.
-KNOWN_ERROR_MARKERS = ("/oauth/token", "content-type", "application/json", "400", "invalid_request")
+# An error that a help article explains: its code and a colon, as in "E436: ...".
+EXPLAINED_ERROR = r"\b([A-Z]{1,6}[-_]?\d{3,5}):"
+ERROR_CODE = r"\b([A-Z]{1,6}[-_]?\d{3,5})\b"
 # References that mean something only inside the company, by kind.
 INTERNAL_REFERENCES = {
     "ticket_number": r"\b(?:INC|CHG|REQ|PRB|TASK)-\d+\b",
@@ -43,15 +44,6 @@ _FEWER = (r"(?:\b(?:drop(?:s|ped|ping)?|fell|fall(?:s|ing|en)?|declin(?:e[sd]?|i
 USAGE_DROP_PATTERN = rf"(?i){_USERS}[^.?!。？！]{{0,40}}{_FEWER}|{_FEWER}[^.?!。？！]{{0,40}}{_USERS}"
 CJK_PATTERN = r"[\x{3400}-\x{9fff}]"
 
-# Outcome of each final category, and whether it needs a person.
-AUTOMATION_OUTCOMES = {
-    "ANSWERED": "self_service_answer",
-    "CLARIFICATION_NEEDED": "self_service_clarification",
-    "OUT_OF_SCOPE": "deflected_out_of_scope",
-    "BLOCKED_CONTENT": "blocked_content",
-    "ESCALATION": "human_escalation",
-}
-
 
 def _matches(text: Column, pattern: str) -> Column:
     return F.coalesce(text.rlike(pattern), F.lit(False))
@@ -62,20 +54,26 @@ def usable_answer(body: Column) -> Column:
     return F.when((F.trim(F.coalesce(body, F.lit(""))) == "") | _matches(body, SOURCE_TALK), F.lit("")).otherwise(body)
 
 
-def triage_questions(questions: DataFrame, relevance: DataFrame) -> DataFrame:
+def explained_errors(visible_articles: DataFrame) -> DataFrame:
+    """Per audience, the codes of the errors that an article it may read explains."""
+    codes = F.regexp_extract_all(F.col("body"), F.lit(EXPLAINED_ERROR), F.lit(1))
+    return visible_articles.select("audience", F.explode(codes).alias("code")).groupBy("audience").agg(
+        F.collect_set("code").alias("explained"))
+
+
+def triage_questions(questions: DataFrame, relevance: DataFrame, explained: DataFrame) -> DataFrame:
     """Route each support question; the first matching rule wins:
     moderation flag -> ``BLOCKED_CONTENT``; relevance below the minimum or no
-    anchor term -> ``OUT_OF_SCOPE``; all markers of the documented OAuth error
-    -> ``ANSWERED``; an environment-sensitive term without an environment, or
+    anchor term -> ``OUT_OF_SCOPE``; the code of an error that ``explained``
+    lists for the audience -> ``ANSWERED``; an environment-sensitive term without an environment, or
     too few matched terms -> ``CLARIFICATION_NEEDED``; then ``ANSWERED`` when
     the draft answer is usable and the context sufficient, else
     ``ESCALATION``. Also tags problem reports and CJK text."""
     j = questions.join(relevance.select("request_id", "overall_score", "matched_terms",
                                         "anchor_terms"), "request_id", "left")
-    low = F.lower(F.col("question"))
-    known_error = F.lit(True)
-    for marker in KNOWN_ERROR_MARKERS:
-        known_error = known_error & (F.instr(low, marker) > 0)
+    j = j.join(explained, "audience", "left")
+    quoted = F.regexp_extract_all(F.upper("question"), F.lit(ERROR_CODE), F.lit(1))
+    known_error = F.coalesce(F.arrays_overlap(quoted, "explained"), F.lit(False))
     env_sensitive = _matches(F.col("question"), ENVIRONMENT_SETTING) & ~_matches(F.col("question"), ENVIRONMENT_NAME)
     score = F.coalesce(F.col("overall_score"), F.lit(0.0))
     anchors = F.coalesce(F.size("anchor_terms"), F.lit(0))
@@ -92,7 +90,7 @@ def triage_questions(questions: DataFrame, relevance: DataFrame) -> DataFrame:
         F.when(F.coalesce(F.col("blocked"), F.lit(False)), F.lit("moderation_flag"))
         .when(score < RELEVANCE_MIN, F.lit("relevance_below_minimum"))
         .when(anchors == 0, F.lit("no_domain_anchor_term"))
-        .when(known_error, F.lit("documented_oauth_invalid_request"))
+        .when(known_error, F.lit("error_explained"))
         .when(env_sensitive, F.lit("environment_sensitive_term_without_environment"))
         .when(F.coalesce(F.col("matched_terms"), F.lit(0)) < SPECIFIC_TERMS_MIN,
               F.lit("question_underspecified"))
@@ -139,44 +137,38 @@ def audit_answers(questions: DataFrame, triage: DataFrame) -> DataFrame:
         F.when(drafted & blank & F.coalesce("context_sufficient", F.lit(False)), F.lit("empty_answer"))))
     audited = j.select("request_id", "category", body.alias("answer_body"), leaks.alias("leaks"), problems.alias("problems"))
     final = F.when(F.size("problems") > 0, F.lit("ESCALATION")).otherwise(F.col("category"))
-    outcome = None
-    for cat, out in AUTOMATION_OUTCOMES.items():
-        outcome = (F.when(final == cat, F.lit(out)) if outcome is None
-                   else outcome.when(final == cat, F.lit(out)))
     return audited.select(
         "request_id", F.col("category").alias("triage_category"), final.alias("final_category"),
         F.when(final.isin("ANSWERED", "ESCALATION"), F.col("answer_body")).alias("answer_body"),
-        "leaks", "problems",
-        outcome.alias("automation_outcome"), (final == "ESCALATION").alias("requires_human"))
+        "leaks", "problems", (final == "ESCALATION").alias("requires_human"))
+
+
+CATEGORIES = ("ANSWERED", "CLARIFICATION_NEEDED", "OUT_OF_SCOPE", "BLOCKED_CONTENT", "ESCALATION")
 
 
 def outcome_rates(audited: DataFrame, questions: DataFrame) -> DataFrame:
-    """Per audience and UTC day: requests, the count and share of each
-    automation outcome, and the number that need a person (the ticket queue)."""
+    """Per audience and UTC day: requests, the count and share of each final
+    category, and the number that need a person (the ticket queue)."""
     j = audited.join(questions.select("request_id", "audience",
                                       F.to_date("asked_at").alias("day")), "request_id")
-    cols = []
-    for out in AUTOMATION_OUTCOMES.values():
-        cols.append(F.count_if(F.col("automation_outcome") == out).alias(f"{out}_count"))
     agg = j.groupBy("audience", "day").agg(
-        F.count(F.lit(1)).alias("requests"), *cols,
+        F.count(F.lit(1)).alias("requests"),
+        *[F.count_if(F.col("final_category") == c).alias(f"{c.lower()}_count") for c in CATEGORIES],
         F.count_if(F.col("requires_human")).alias("requires_human_count"))
-    shares = [F.round(F.col(f"{out}_count") / F.col("requests"), 4).alias(f"{out}_share")
-              for out in AUTOMATION_OUTCOMES.values()]
-    return agg.select("*", *shares)
+    return agg.select("*", *[F.round(F.col(f"{c.lower()}_count") / F.col("requests"), 4).alias(f"{c.lower()}_share")
+                             for c in CATEGORIES])
 
 
-# Credential labels whose values are masked in pasted text.
-CREDENTIAL_VALUE = (r"(?i)(partner_id|client_secret)([\"']?[ \t]*[:=][ \t]*)"
-                    r"(\"[^\"]*\"|'[^']*'|[^\s]+)")
+# A credential label with its value: quoted, or up to white space, '&', ',' or '}'.
+CREDENTIAL_VALUE = (r"(?iU)(partner_id|client_secret)([\"']?\s*[:=]\s*)"
+                    r"(\"[^\"]*\"|'[^']*'|[^\s&,}]+)")
 
 
 def redact_credentials(messages: DataFrame, text_col: str = "question") -> DataFrame:
-    """Mask the value after ``partner_id`` or ``client_secret`` (quoted with its
-    quotes, else the run of non-space characters) with ``[REDACTED]``, and
-    rename the ``partner_id`` label of a masked value to ``partner_ref``. Other
-    text is kept."""
+    """Mask the value after ``partner_id`` or ``client_secret``, its quotes
+    included, with ``[REDACTED]``, and turn every ``partner_id`` that is a word
+    of its own into ``partner_ref``. All other text is kept as it is."""
     masked = F.regexp_replace(F.col(text_col), CREDENTIAL_VALUE, "$1$2[REDACTED]")
-    renamed = F.regexp_replace(masked, r"(?i)partner_id(?=[\"']?[ \t]*[:=][ \t]*\[REDACTED\])", "partner_ref")
+    renamed = F.regexp_replace(masked, r"(?i)(?<![\p{L}\p{N}_])partner_id(?![\p{L}\p{N}_])", "partner_ref")
     return messages.select("request_id", renamed.alias("redacted"),
                            (renamed != F.col(text_col)).alias("changed"))

@@ -40,8 +40,13 @@ def lexical_relevance(spark: SparkSession, folder: str) -> DataFrame:
     return _relevance(spark, folder).drop("anchor_terms")
 
 
+def _triage(spark: SparkSession, folder: str, questions: DataFrame) -> DataFrame:
+    explained = triage_ops.explained_errors(rel_ops.visible_articles(_articles(spark, folder)))
+    return triage_ops.triage_questions(questions, _relevance(spark, folder, questions), explained)
+
+
 def triage_questions(spark: SparkSession, folder: str) -> DataFrame:
-    return triage_ops.triage_questions(_questions(spark, folder), _relevance(spark, folder))
+    return _triage(spark, folder, _questions(spark, folder))
 
 
 def tag_question_intent(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +69,7 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_answers(spark: SparkSession, folder: str) -> DataFrame:
     questions = _questions(spark, folder)
-    triage = triage_ops.triage_questions(questions, _relevance(spark, folder))
+    triage = _triage(spark, folder, questions)
     return triage_ops.audit_answers(questions, triage)
 
 
@@ -87,7 +92,7 @@ def support_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def outcome_rates(spark: SparkSession, folder: str) -> DataFrame:
     questions = _questions(spark, folder)
-    triage = triage_ops.triage_questions(questions, _relevance(spark, folder))
+    triage = _triage(spark, folder, questions)
     return triage_ops.outcome_rates(triage_ops.audit_answers(questions, triage), questions)
 
 
@@ -102,15 +107,14 @@ def support_triage_job(spark: SparkSession, folder: str) -> DataFrame:
     accepted = questions.join(quota.where(F.col("quota_status") == "accepted")
                               .select("request_id"), "request_id", "left_semi")
     redacted = triage_ops.redact_credentials(accepted)
-    triage = triage_ops.triage_questions(accepted, _relevance(spark, folder, accepted))
+    triage = _triage(spark, folder, accepted)
     audited = triage_ops.audit_answers(accepted, triage)
     return (quota.join(sessions.select("request_id", "session_seq", "first_turn"), "request_id", "left")
             .join(redacted.select("request_id", F.col("redacted").alias("question_redacted"),
                                   F.col("changed").alias("credentials_redacted")), "request_id", "left")
             .join(triage.select("request_id", "category", "trigger", "problem_report", "cjk",
                                 "overall_score"), "request_id", "left")
-            .join(audited.select("request_id", "final_category", "problems", "automation_outcome",
-                                 "requires_human"), "request_id", "left")
+            .join(audited.select("request_id", "final_category", "problems", "requires_human"), "request_id", "left")
             .withColumn("ticket", F.coalesce(F.col("requires_human"), F.lit(False))))
 
 
@@ -140,22 +144,12 @@ def answer_metric_requests(spark: SparkSession, folder: str) -> DataFrame:
         _publication_windows(spark, folder), inputs.grants(spark, folder))
 
 
-# Self-service outcome of each request status, and whether it needs a person.
-REQUEST_OUTCOMES = {
-    "answerable": "answer_delivered",
-    "routed": "diagnosis_delivered",
-    "needs_clarification": "clarification_requested",
-    "no_template_match": "human_ticket_or_no_data",
-    "scope_blocked": "scope_refused",
-}
-
-
 def governed_question_job(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every governed question: validate, scope to the tenant, compute
     the metric, or for a diagnosis attach the site-day's DAU and GGR change
     and their co-movement pattern (with a site), or the principal's active
     users across its sites against their baseline at the latest hour
-    (without one); log the self-service outcome."""
+    (without one); say whether a person is needed."""
     answers = answer_metric_requests(spark, folder)
     movement = diag_ops.co_movement(diag_ops.site_vs_baseline(inputs.daily(spark, folder)))
     requests = inputs.table(spark, folder, "metric_requests").select(
@@ -169,10 +163,6 @@ def governed_question_job(spark: SparkSession, folder: str) -> DataFrame:
          .join(movement.withColumnRenamed("dt", "_day"), ["client_site_id", "_day"], "left")
          .join(usage, "principal", "left"))
     routed = F.col("status") == "routed"
-    outcome = None
-    for status, out in REQUEST_OUTCOMES.items():
-        outcome = (F.when(F.col("status") == status, F.lit(out)) if outcome is None
-                   else outcome.when(F.col("status") == status, F.lit(out)))
     return j.select(
         "request_id", "principal", "category", "metric", "client_site_id", "game_id", "status",
         "value", "unit", "source_table", "definition_version", "route",
@@ -181,7 +171,6 @@ def governed_question_job(spark: SparkSession, folder: str) -> DataFrame:
         F.when(routed, F.col("pattern")).alias("pattern"),
         *[F.when(routed & F.col("client_site_id").isNull(), F.col(c)).alias(c)
           for c in ("scope_active_users", "scope_active_users_pct", "scope_status")],
-        outcome.alias("automation_outcome"),
         (F.col("status") == "no_template_match").alias("requires_human"))
 
 
