@@ -30,7 +30,9 @@ _NATIONAL = (r"(?:\(\d{2,5}\)[ -]?\d{2,4}(?:[ .-]?\d{2,4}){1,3}"
 #: What is looked for, by kind, in order of precedence. The values of a title
 #: followed by two names are the given name and, after it, the family name.
 _PATTERNS = {
-    "secret": r"(?i:[\w-]{0,40}?(?:token|secret(?:[_-]?key)?|password|passwd|api[_-]?key|access[_-]?key)[\"']?\s?[=:]\s?[\"']?)"
+    "secret": r"(?i:[\w-]{0,40}?(?:token|secret(?:[_-]?key)?|password|passwd|api[_-]?key|access[_-]?key)[\"']?)"
+              # Quoted or after an equals sign, any value; in running text ("token: required"), none that is a plain word.
+              r"(?:(?:\s?=\s?[\"']?|\s?:\s?[\"'])(?=[+/_-]*[A-Za-z0-9])|\s?:\s?(?=[A-Za-z+/_-]*(?:\d|[a-z][A-Z])))"
               r"[A-Za-z0-9+/_-]{8,}",
     "email": rf"(?<!{_LOCAL}){_LOCAL}++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
@@ -56,9 +58,21 @@ _GIVEN = {
     ("male", "latin"): "Adam Bruno Daniel David Emil Felix Hugo Jan Leo Luis Martin Oskar Paul Simon Thomas Victor".split(),
     ("female", "cyrillic"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга".split(),
     ("male", "cyrillic"): "Антон Борис Виктор Иван Павел Роман Сергей Юрий".split(),
+    ("female", "greek"): "Άννα Ελένη Ζωή Ηρώ Ιωάννα Κατερίνα Μαρία Σοφία".split(),
+    ("male", "greek"): "Αλέξης Γιώργος Δημήτρης Κώστας Νίκος Παύλος Πέτρος Στέφανος".split(),
+    ("female", "armenian"): "Անահիտ Անի Գայանե Լիլիթ Մարիամ Նարե Շուշան Սոնա".split(),
+    ("male", "armenian"): "Արամ Արմեն Գագիկ Դավիթ Կարեն Հայկ Սուրեն Տիգրան".split(),
 }
 _SYLLABLES = {"latin": "ba be da do fa fe ga ka ke la le li ma me mo na ne no pa ra re ri ro sa se ta te to va ve".split(),
-              "cyrillic": "ба ва га да за ка ла ма на па ра са та фа ша ко ло мо но ро".split()}
+              "cyrillic": "ба ва га да за ка ла ма на па ра са та фа ша ко ло мо но ро".split(),
+              "greek": "βα γα δα ζα θα κα λα μα να πα ρα σα τα φα χα κο λο μο νο ρο".split(),
+              "armenian": "բա գա դա զա լա կա մա նա պա սա տա րա կո լո մո նո րո սո տո վա".split()}
+
+
+def _script(name: Column) -> Column:
+    """The script of a name; those without surrogates of their own count as Latin."""
+    return reduce(lambda rest, script: F.when(name.rlike(rf"\p{{Is{script.capitalize()}}}"), script).otherwise(rest),
+                  [s for s in _SYLLABLES if s != "latin"], F.lit("latin"))
 
 
 def _may_hold_mentions(text: Column) -> Column:
@@ -122,6 +136,8 @@ def _surrogate(key: str, attempt: int) -> Column:
     return (F.when(kind == "email", F.concat(local, F.lit("@"), domain, F.lit(".example.com")))
             .when(kind == "ip", octets)
             .when(kind.isin("female", "male", "family"), _name_surrogate(kind, F.col("script"), root, attempt))
+            # Values with few letters and digits have few surrogates of their shape, so late attempts are longer.
+            .when(kind == "secret", F.concat(_same_shape(value, root), F.substring(root, 1, max(0, attempt - 4))))
             .otherwise(_same_shape(value, root)))
 
 
@@ -137,7 +153,7 @@ def _parsed(mention: Column) -> Column:
         value = (F.when(kind.isin("phone", "number"), F.regexp_replace(rest, r"\D", ""))
                  .when(kind == "email", F.lower(rest)).otherwise(rest))
         return F.struct(lead.alias("lead"), kind.alias("kind"), value.alias("value"), rest.alias("rest"),
-                        F.when(rest.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin").alias("script"))
+                        _script(rest).alias("script"))
     return of(_kind(mention))
 
 
@@ -246,7 +262,9 @@ def documents_without_personal_data(spark: SparkSession, folder: str, key: str =
     return replace_personal_data(docs, key)
 
 
-def replace_with_surrogates(spark: SparkSession, docs: DataFrame, folder: str, key: str = "documents") -> DataFrame:
-    """``docs`` with surrogates for personal data."""
-    replaced = replace_personal_data(docs, key)
+def replace_with_surrogates(spark: SparkSession, docs: DataFrame, folder: str, key: str | None = None) -> DataFrame:
+    """``docs`` with surrogates for personal data. The key is ``key`` or the
+    session's ``spark.wagerlake.surrogateKey``; set one to keep the originals
+    from being guessed."""
+    replaced = replace_personal_data(docs, key or spark.conf.get("spark.wagerlake.surrogateKey", "documents"))
     return replaced.select(*[F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
