@@ -26,6 +26,8 @@ LINE_DOCUMENTS = 10
 LINE_SHARE = 0.01
 #: A document is depleted if less than this share of its words is left.
 REMAINING_SHARE = 0.2
+#: Common lines of so many words together are a copied text, not boilerplate; the first document with them keeps them.
+COPIED_WORDS = 50
 
 _SPACES = r"[\x20\x09-\x0D]+"
 _SYMBOLS = "#*$%&|<>"
@@ -137,18 +139,22 @@ def document_lines(docs: DataFrame, host: str, text: str) -> DataFrame:
 
 
 def boilerplate_lines(lines: DataFrame, min_documents: int = LINE_DOCUMENTS, share: float = LINE_SHARE) -> DataFrame:
-    """(host, line) for lines above the limits."""
-    marks = lines.select("host", "line", "mark").distinct()
-    counts = marks.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).where(
+    """(host, line, first) for lines above the limits; ``first`` is one of the
+    documents that hold the line."""
+    marks = lines.groupBy("host", "line", "mark").agg(F.min("__key").alias("first"))
+    counts = marks.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"), F.min("first").alias("first")).where(
         F.col("documents") >= min_documents)
     hosts = lines.select("host", "mark").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
-    return counts.join(hosts, "host").where(F.col("documents") > share * F.col("host_documents")).select("host", "line")
+    return counts.join(hosts, "host").where(F.col("documents") > share * F.col("host_documents")).select("host", "line", "first")
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", text: str = "text",
                         min_documents: int = LINE_DOCUMENTS, share: float = LINE_SHARE) -> DataFrame:
     """Measure every document and decide whether to keep it.
 
+    All lines of a group of near copies are common. One document of the group
+    keeps them, so that the text is not lost; the others are depleted.
+
     Returns ``docs`` with n_words, word_chars, n_symbols, n_dup_lines (repeats
     of an earlier line), n_repeat_words (words in repeated phrases),
     base_failed, n_boilerplate_words, kept and clean_text (the text without
@@ -160,7 +166,10 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", text: str = "text
     keyed = plain.withColumn("__key", F.xxhash64(*[c for c in dict.fromkeys(("doc_id", host, text)) if c in plain.columns]))
     lines = document_lines(keyed, host, text)
     found = (lines.join(boilerplate_lines(lines, min_documents, share), ["host", "line"])
-             .groupBy("__key").agg(F.sum("words").alias("n_boilerplate_words"), F.collect_set("line").alias("__found")))
+             .withColumn("own", F.col("__key") == F.col("first")).groupBy("__key", "own")
+             .agg(F.sum("words").alias("words"), F.collect_set("line").alias("found"))
+             .where(~F.col("own") | (F.col("words") < COPIED_WORDS))
+             .groupBy("__key").agg(F.sum("words").alias("n_boilerplate_words"), F.flatten(F.collect_list("found")).alias("__found")))
     left = F.col("n_words") - F.col("n_boilerplate_words")
     depleted = left < REMAINING_SHARE * F.col("n_words")
     judged = (_measured(keyed, host, text).join(found, "__key", "left")
