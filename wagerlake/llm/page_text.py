@@ -39,11 +39,15 @@ _MARKUP = re.compile(
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
               "small span strike strong sub sup time tt u var wbr".split())
 #: Elements that are never part of the content, by tag or by a name in their class, id or role.
-_FURNITURE = set("nav header footer aside form button select menu dialog".split())
+_FURNITURE = set("nav header footer aside form button select textarea menu dialog".split())
+_COMMENT_WORDS = {"comment", "comments", "disqus"}
 _FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disclaimer disqus "
     "footer header menu nav navbar navigation newsletter notice popup promo related share sidebar social sponsor sponsored "
     "subscribe widget".split())
+_COMMENTS = frozenset(_COMMENT_WORDS)
+#: Furniture that the content follows.
+_BEFORE_CONTENT = {"nav", "header", "menu"}
 #: Words that may stand beside those in a name, as in site-footer or share-buttons.
 _PLACE_WORDS = set(
     "area articles bar block bottom box button buttons consent container form global icons inner item items left link links "
@@ -60,19 +64,20 @@ Piece = tuple[str | None, str, bool, bool, bool]
 
 
 @lru_cache(10_000)
-def _names_furniture(attributes: str) -> bool:
+def _names_furniture(attributes: str, words: frozenset[str] = frozenset(_FURNITURE_WORDS)) -> bool:
     """Whether a whole name in the attributes says furniture: share-buttons
-    does, share-price does not."""
+    does, share-price does not. One of ``words`` must be in it."""
     for name in " ".join("".join(found) for found in _NAMES.findall(attributes)).split():
         parts = {part.lower() for part in _NAME_PARTS.findall(name)}
-        if parts & _FURNITURE_WORDS and parts <= _FURNITURE_WORDS | _PLACE_WORDS:
+        if parts & words and parts <= _FURNITURE_WORDS | _PLACE_WORDS:
             return True
     return False
 
 
 def _pieces(page: str) -> list[Piece]:
     """The page as tags, each with the text that follows it. An element that
-    holds most of the page's words is no furniture, whatever its name."""
+    holds most of the page's words is no furniture, whatever its name, unless it
+    holds comments: a thread may be longer than the article."""
     spared: set[int] = set()
     while True:
         pieces, named = _scanned(page, spared)
@@ -100,14 +105,15 @@ def _scanned(page: str, spared: set[int]) -> tuple[list[Piece], dict[int, int]]:
         if not m[3]:
             continue
         tag, closing = m[3].lower(), bool(m[2])
-        if tag in ("article", "main") and not closing:
-            hidden = None
+        comments = not closing and tag not in ("html", "body", "main") and _names_furniture(m[4], _COMMENTS)
+        if tag in ("article", "main") and not closing and hidden in _BEFORE_CONTENT and opened is None and not comments:
+            hidden = None  # the menu before the content was never closed
         articles = max(0, articles + (-1 if closing else 1)) if tag == "article" else articles
         if tag in _VOID:
             continue
         if hidden is None and not closing and at not in spared and (
-                tag in _FURNITURE or tag not in ("html", "body", "article", "main") and _names_furniture(m[4])):
-            hidden, depth, opened = tag, 1, None if tag in _FURNITURE - {"form"} else at
+                comments or tag in _FURNITURE or tag not in ("html", "body", "article", "main") and _names_furniture(m[4])):
+            hidden, depth, opened = tag, 1, None if comments or tag in _FURNITURE - {"form"} else at
         elif tag == hidden:
             depth += -1 if closing else 1
             hidden = hidden if depth else None
