@@ -170,8 +170,9 @@ def parity_sketch(values: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def near_duplicate_links(signed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links (a, b) that connect the distinct texts of ``signed``.
+def near_duplicate_links(signed: DataFrame, firsts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Links (a, b) that connect the distinct texts of ``signed``, of which
+    ``firsts`` (doc_id) names one document each.
 
     Every bucket of a band has a hub, its smallest id. Comparing each document
     with the smallest of its hubs connects most of a large group; then it is
@@ -180,7 +181,8 @@ def near_duplicate_links(signed: DataFrame, similarity: float = SIMILARITY) -> D
     large group, and at last with all, so that no link between two is missed.
     """
     shingles = signed.select("doc_id", "shingles")
-    members = signed.select(F.col("doc_id").alias("member"), F.explode("bands").alias("bucket"))
+    members = (signed.select("doc_id", "bands").join(firsts, "doc_id", "left_semi")
+               .select(F.col("doc_id").alias("member"), F.explode("bands").alias("bucket")))
     hubs = (members.groupBy("bucket").agg(F.min("member").alias("hub"), F.max("member").alias("last"))
             .where("hub < last").select("bucket", "hub"))
     met = staged(members.join(hubs, "bucket"), "buckets")
@@ -248,8 +250,8 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     copies = signed.groupBy("text_key").agg(F.min("doc_id").alias("first_id"))
     same = (signed.select("doc_id", "text_key").join(copies, "text_key").where("doc_id <> first_id")
             .select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
-    firsts = signed.join(copies.select(F.col("first_id").alias("doc_id"), "text_key"), ["doc_id", "text_key"], "left_semi")
-    links = near_duplicate_links(staged(firsts, "signatures"), similarity).union(same)
+    firsts = copies.select(F.col("first_id").alias("doc_id"))
+    links = near_duplicate_links(signed, firsts, similarity).union(same)
     found = connected_components(links)
     classes = (keyed.select("doc_id").distinct().join(found, F.col("doc_id") == F.col("node"), "left")
                .select("doc_id", F.coalesce("component", "doc_id").alias("class_id")))
@@ -264,6 +266,10 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` with one document of each near-duplicate class, the one with
-    the smallest id. Documents without an id stay."""
+    the smallest id. Documents without an id stay; of rows that share an id and
+    text, one does."""
     others = near_duplicate_classes(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(
+        kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
