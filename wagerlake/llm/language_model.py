@@ -31,6 +31,8 @@ from wagerlake.sources.tables import read_table
 
 CHUNK_TOKENS = 2_000_000
 PART_KEYS = 1_500_000
+#: Tokens of a chunk that are estimated at a time.
+RUN_TOKENS = 200_000
 SMOOTHING = 0.1
 #: Contexts are grouped by the logarithm of their count, and the evidence of
 #: each group by that of the two estimates' ratio, 20 steps per factor e.
@@ -160,14 +162,22 @@ def _counted(chunks: DataFrame, answers: DataFrame) -> DataFrame:
         put, "ids array<long>, trained array<boolean>, lengths array<int>, tokens binary, seen binary, paired binary")
 
 
-def _estimates(row: dict) -> tuple[np.ndarray, ...]:
-    """(lengths, tokens, count of each token, of its predecessor, of both)."""
+def _estimates(row: dict) -> Iterator[tuple[np.ndarray, ...]]:
+    """The texts of a chunk in runs of about ``RUN_TOKENS``: (texts, lengths,
+    tokens, token before each, count of each token, of its predecessor, of both)."""
     lengths = np.array(row["lengths"], dtype=np.int64)
-    tokens = np.frombuffer(row["tokens"], dtype=np.uint32).astype(np.int64)
-    seen = np.frombuffer(row["seen"], dtype=np.uint32)[tokens].astype(np.float64)
-    before = np.roll(seen, 1)
-    before[np.cumsum(lengths) - lengths] = seen[lengths[0] - 1]  # every text ends alike, and starts after an end
-    return lengths, tokens, seen, before, np.frombuffer(row["paired"], dtype=np.uint32).astype(np.float64)
+    ends = np.cumsum(lengths)
+    tokens, seen, paired = (np.frombuffer(row[n], dtype=np.uint32) for n in ("tokens", "seen", "paired"))
+    first = 0
+    while first < len(lengths):
+        begin = ends[first] - lengths[first]
+        last = max(first + 1, int(np.searchsorted(ends, begin + RUN_TOKENS, side="right")))
+        place, own = slice(begin, ends[last - 1]), tokens[begin:ends[last - 1]].astype(np.int64)
+        previous = np.roll(own, 1)
+        previous[ends[first:last] - lengths[first:last] - begin] = own[-1]  # every text ends alike, and starts after an end
+        yield (slice(first, last), lengths[first:last], own, previous, seen[own].astype(np.float64),
+               seen[previous].astype(np.float64), paired[place].astype(np.float64))
+        first = last
 
 
 def _own_counts(texts: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -189,19 +199,18 @@ def learn_weights(counted: DataFrame, total: int, distinct: int) -> np.ndarray:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                lengths, tokens, seen, before, paired = _estimates(row)
-                texts = np.repeat(np.arange(len(lengths)), lengths)
-                previous = np.roll(tokens, 1)
-                previous[np.cumsum(lengths) - lengths] = tokens[lengths[0] - 1]
-                pair_ids = np.unique(previous << 32 | tokens, return_inverse=True)[1]
-                rest = total - np.repeat(lengths, lengths)
-                context = before - _own_counts(texts, previous)
-                single = (seen - _own_counts(texts, tokens) + SMOOTHING) / (rest + SMOOTHING * (distinct + 1))
-                pair = (paired - _own_counts(texts, pair_ids)) / np.maximum(context, 1)
-                use = np.repeat(np.array(row["trained"], dtype=bool), lengths) & (context > 0)
-                ratio = np.log(np.maximum(pair[use], 1e-300) / single[use])
-                place = np.clip(np.round(ratio * 20) + RATIO_BINS // 2, 0, RATIO_BINS - 1).astype(np.int64)
-                bins += np.bincount(_bucket(context[use]) * RATIO_BINS + place, minlength=len(bins))
+                trained = np.array(row["trained"], dtype=bool)
+                for place, lengths, tokens, previous, seen, before, paired in _estimates(row):
+                    texts = np.repeat(np.arange(len(lengths)), lengths)
+                    pair_ids = np.unique(previous << 32 | tokens, return_inverse=True)[1]
+                    rest = total - np.repeat(lengths, lengths)
+                    context = before - _own_counts(texts, previous)
+                    single = (seen - _own_counts(texts, tokens) + SMOOTHING) / (rest + SMOOTHING * (distinct + 1))
+                    pair = (paired - _own_counts(texts, pair_ids)) / np.maximum(context, 1)
+                    use = np.repeat(trained[place], lengths) & (context > 0)
+                    ratio = np.log(np.maximum(pair[use], 1e-300) / single[use])
+                    bin_ = np.clip(np.round(ratio * 20) + RATIO_BINS // 2, 0, RATIO_BINS - 1).astype(np.int64)
+                    bins += np.bincount(_bucket(context[use]) * RATIO_BINS + bin_, minlength=len(bins))
         found = np.flatnonzero(bins)
         yield pa.record_batch([pa.array(found), pa.array(bins[found])], names=["bin", "n"])
 
@@ -244,16 +253,17 @@ def score_texts(docs: DataFrame, trained: str = "trained", id_column: str = "doc
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                lengths, _, seen, before, paired = _estimates(row)
-                single = (seen + SMOOTHING) / (total + SMOOTHING * (distinct + 1))
-                weight = np.where(before > 0, weights[_bucket(before)], 0)
-                mixed = weight * paired / np.maximum(before, 1) + (1 - weight) * single
-                begins = np.cumsum(lengths) - lengths
-                yield pa.record_batch(
-                    [batch.column("ids")[i].values, pa.array(lengths),
-                     pa.array(np.add.reduceat((seen > 0).astype(np.int64), begins)), pa.array(np.full(len(lengths), total)),
-                     pa.array(np.add.reduceat(np.log10(single), begins)), pa.array(np.add.reduceat(np.log10(mixed), begins))],
-                    names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+                ids = batch.column("ids")[i].values
+                for place, lengths, _, _, seen, before, paired in _estimates(row):
+                    single = (seen + SMOOTHING) / (total + SMOOTHING * (distinct + 1))
+                    weight = np.where(before > 0, weights[_bucket(before)], 0)
+                    mixed = weight * paired / np.maximum(before, 1) + (1 - weight) * single
+                    begins = np.cumsum(lengths) - lengths
+                    yield pa.record_batch(
+                        [ids[place.start:place.stop], pa.array(lengths),
+                         pa.array(np.add.reduceat((seen > 0).astype(np.int64), begins)), pa.array(np.full(len(lengths), total)),
+                         pa.array(np.add.reduceat(np.log10(single), begins)), pa.array(np.add.reduceat(np.log10(mixed), begins))],
+                        names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return counted.mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
