@@ -209,3 +209,46 @@ def test_language_model_counts(spark, docs):
     by_id = {r.doc_id: r for r in found}
     assert len(found) == len(ROWS) and by_id[8].train_tokens == 6 and by_id[8].n_known == 3
     assert by_id[1].n_tokens == 1 and by_id[1].base_score == pytest.approx(np.log10(2.1 / 6.4))
+
+
+def test_secrets_are_no_plain_words_and_names_keep_their_script(spark):
+    # Made-up credentials and names for the test.
+    texts = ["Password: ________", "Your token: required", 'password = "________"', "api_key=a_______ and token: Ab12_____",
+             "Mr Παπαδόπουλος met Mrs Սարգսյան", "Password: hunter2hunter"]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(10 + i, f"token={c}_______") for i, c in enumerate("bcdefghijklmnopqrstuvwxyz")]
+    found = {r.doc_id: r.text for r in surrogates.replace_personal_data(
+        spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    assert [found[i] for i in range(3)] == texts[:3]
+    assert len({found[i] for i in range(10, 35)}) == 25 and not {found[i] for i in range(10, 35)} & {t for _, t in rows}
+    assert "hunter" not in found[5] and "Ab12" not in found[3]
+    greek, armenian = re.fullmatch(r"Mr (\w+) met Mrs (\w+)", found[4]).groups()
+    assert "Α" <= greek[0] <= "Ω" and "Ա" <= armenian[0] <= "Ֆ" and "Παπαδόπουλος" != greek
+
+
+def test_one_of_a_group_of_near_copies_outlives_both_stages(spark):
+    lines = [_text(12) for _ in range(30)]
+    copies = [(i, "\n".join([*lines[:i], _text(12), *lines[i + 1:]]), "host") for i in range(12)]
+    others = [(100 + i, _text(60), "host") for i in range(100)]
+    docs = spark.createDataFrame(copies + others + others[:3], "doc_id long, text string, source string")
+    good = quality.keep_good_documents(spark, docs, "")
+    kept = near_duplicates.keep_one_per_class(spark, good, "")
+    ids = [r.doc_id for r in kept.select("doc_id").collect()]
+    assert sorted(i for i in ids if i >= 100) == [i for i, *_ in others]
+    assert len([i for i in ids if i < 100]) == 1
+
+
+def test_comments_are_no_content(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    article = f"<article><h1>Title</h1><p>{words('a', 60)}</p><ul><li>one</li><li>two</li></ul></article>"
+    thread = "".join(f"<article class='comment'><p>{words('c', 80)}</p></article>" for _ in range(9))
+    pages = [f"<body>{article}<div class='comments'>{thread}</div></body>",
+             f"<body>{article}<section id=comments><p>{words('c', 900)}</p></section></body>",
+             f"<body><nav>menu{article}{thread}</body>",
+             f"<body>{article}<aside><article><p>{words('c', 90)}</p></article></aside><textarea>c0 c1</textarea></body>",
+             None, ""]
+    table = spark.createDataFrame([(i, "u", h, "own") for i, h in enumerate(pages)], "page_id long, url string, html string, text string")
+    found = {r.page_id: r.text for r in page_text.extract_main_text(table).collect()}
+    for i in range(4):
+        assert found[i].startswith("Title a0") and found[i].endswith("one two") and "c0" not in found[i], found[i][-80:]
+    assert found[4] == found[5] == ""
+    assert page_text.extract_main_text(table.limit(0)).count() == 0
