@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -242,6 +243,24 @@ def score_texts(docs: DataFrame, trained: str = "trained", id_column: str = "doc
                         F.coalesce(F.col(trained), F.lit(False)).alias("trained"), F.col(text_column).alias("text"))
     chunks = staged(_chunks(texts), "chunks")
     parts = max(4, chunks.count() * CHUNK_TOKENS // PART_KEYS)
+    with _one_chunk_at_a_time(docs.sparkSession):
+        return _scored(chunks, parts)
+
+
+@contextmanager
+def _one_chunk_at_a_time(spark: SparkSession) -> Iterator[None]:
+    """Jobs run inside send Python one row, that is one chunk, at a time."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _scored(chunks: DataFrame, parts: int) -> DataFrame:
+    """Count, learn and score; the result is stored."""
     answers = staged(_answers(chunks, parts), "answers")
     sums = answers.agg(F.coalesce(F.sum("total"), F.lit(0)).alias("total"),
                        F.coalesce(F.sum("distinct"), F.lit(0)).alias("distinct")).first()
@@ -265,7 +284,8 @@ def score_texts(docs: DataFrame, trained: str = "trained", id_column: str = "doc
                          pa.array(np.add.reduceat(np.log10(single), begins)), pa.array(np.add.reduceat(np.log10(mixed), begins))],
                         names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return counted.mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return staged(counted.mapInArrow(
+        score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"), "scores")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
