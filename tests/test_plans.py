@@ -3,6 +3,8 @@ filters reach the scans, and results do not depend on partitioning."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +67,8 @@ def test_split_position_equals_row_number(spark):
     got = split_position(df, ["k"], order, -F.floor(F.col("t") / 50), name="pos")
     want = df.withColumn("pos", F.row_number().over(Window.partitionBy("k").orderBy(*order)).cast("int"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_audit_counts_sites_before_principals(spark, small_dir):
+    plan = lake.tenant_isolation_audit(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[client_site_id#\d+\], \[client_site_id#\d+, count\(1\)", plan)

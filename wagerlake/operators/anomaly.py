@@ -86,10 +86,8 @@ def rows_at_hour(monitoring: DataFrame, at: _dt.datetime | str | Column | None =
     if at is not None:
         hour = at if isinstance(at, Column) else F.lit(at).cast("timestamp")
         return monitoring.where(F.col("event_hour") == hour)
-    latest = (monitoring.groupBy("client_site_id")
-              .agg(F.max("event_hour").alias("_latest")))
-    return (monitoring.join(latest, "client_site_id")
-            .where(F.col("event_hour") == F.col("_latest")).drop("_latest"))
+    row = F.struct(*monitoring.columns)
+    return monitoring.groupBy("client_site_id").agg(F.max_by(row, "event_hour").alias("_latest")).select("_latest.*")
 
 
 def hourly_anomalies(monitoring: DataFrame, at=None, min_points: int = 30) -> DataFrame:

@@ -67,7 +67,9 @@ def exposure_decisions(requests: DataFrame, snapshot: DataFrame, history: DataFr
         "_decision": F.when(running, F.lit("EXPOSE")).otherwise(F.lit("DO_NOT_EXPOSE")),
         "_variant": F.when(running, variant).otherwise(F.lit("control"))})
 
-    w = Window.partitionBy("experiment_id", "event_id", F.col("_gate").isNull()).orderBy(
+    # A rejected request is alone in its window: many may share an empty event id.
+    asked = F.when(F.col("_gate").isNull(), F.col("event_id")).otherwise(F.col("request_id").cast("string"))
+    w = Window.partitionBy("experiment_id", asked, F.col("_gate").isNull()).orderBy(
         "requested_at", "request_id")
     first = F.first(F.struct(F.col("request_id").alias("id"), F.col("player_id").alias("player"),
                              F.col("_decision").alias("decision"),

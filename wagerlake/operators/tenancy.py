@@ -78,11 +78,11 @@ def granted_sites(grants: DataFrame, sites: DataFrame) -> DataFrame:
 def tenant_isolation_audit(events: DataFrame, grants: DataFrame) -> DataFrame:
     """Per principal: sites seen and rows seen through ``tenant_rows``, the
     sites granted, and whether the two site sets are equal."""
-    visible = tenant_rows(events.select("client_site_id"), grants)
-    seen = visible.groupBy("principal").agg(
-        F.array_sort(F.collect_set("client_site_id")).alias("sites_seen"),
-        F.count(F.lit(1)).alias("rows_seen"))
-    granted = granted_sites(grants, events.select("client_site_id"))
+    # Rows are counted per site first, so that principals meet sites and not events.
+    per_site = events.groupBy("client_site_id").agg(F.count(F.lit(1)).alias("rows"))
+    seen = tenant_rows(per_site, grants).groupBy("principal").agg(
+        F.array_sort(F.collect_set("client_site_id")).alias("sites_seen"), F.sum("rows").alias("rows_seen"))
+    granted = granted_sites(grants, per_site)
     out = granted.join(seen, "principal", "left")
     empty = F.array().cast("array<string>")
     sites_seen = F.coalesce("sites_seen", empty)

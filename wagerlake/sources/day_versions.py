@@ -76,11 +76,12 @@ class LakeVersion:
         """Store ``rows`` under this build and read back their days, which take
         the place of earlier versions; days in ``replaced`` without rows go.
 
-        A table stored whole must be given whole. No shuffle precedes a write
-        by day: each task sorts its own rows, so a large day has many writers."""
+        A table stored whole must be given whole. Rows are dealt out by day
+        before a write by day, so that not every task writes a file for every
+        day; adaptive execution gives a large day several writers."""
         partition, day = LAKE_TABLES[name]
         folder = f"{self.path}/tables/{name}/version={self.build}"
-        writer = rows.write.mode("errorifexists")
+        writer = (rows.hint("rebalance", partition) if partition else rows).write.mode("errorifexists")
         (writer.partitionBy(partition) if partition else writer).parquet(folder)
         current = self.days.setdefault(name, {})
         for gone in list(current) if partition is None else replaced:
