@@ -162,6 +162,55 @@ def test_archives_round_trip_with_quoted_records(spark):
         assert found[f"<urn:page:{i}>"].digest == hashlib.sha256(payload).hexdigest()
 
 
+def test_pages_through_archives(spark, scratch):
+    """Repeated payloads, null and empty ones, a quoted record and a row given twice, against plain Python."""
+    quoted = "y" * 120 + "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1."
+    pages = [(5, "a", "é" * 50), (3, "b", "é" * 50), (9, None, "é" * 50), (4, "c", "é" * 49), (6, "c", "é" * 49), (7, "d", None),
+             (8, "e", ""), (10, "f", quoted), (11, "g", quoted), (12, "h", "z" * 300_000), (12, "h", "z" * 300_000)]
+    expected = Counter()
+    for page, _, html in pages:
+        payload = (html or "").encode()
+        first = min(p for p, _, h in pages if (h or "") == (html or ""))
+        revisit = len(payload) >= 100 and page != first
+        expected[page, len(payload), hashlib.sha256(payload).hexdigest(), "revisit" if revisit else "response",
+                 first if revisit else None] += 1
+    schema = "page_id long, url string, html string"
+    for name, rows in (("some", pages), ("none", [])):
+        spark.createDataFrame(rows, schema).coalesce(2).write.parquet(f"{scratch}/{name}/pages.parquet")
+    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    assert Counter(tuple(r) for r in warc.archived_pages(spark, f"{scratch}/some").select(*columns).collect()) == expected
+    assert warc.archived_pages(spark, f"{scratch}/none").count() == 0
+
+
+def _is_near(one: str, other: str) -> bool:
+    shingles = [Counter(zip(*(t.split()[i:] for i in range(5)))) for t in (one, other)]
+    return (shingles[0] & shingles[1]).total() >= 0.8 * (shingles[0] | shingles[1]).total()
+
+
+def test_near_duplicates_against_all_pairs(spark):
+    # Made-up texts, each with copies in which more and more words are replaced.
+    texts = []
+    for _ in range(40):
+        words = _text(_random.randrange(60, 300)).split()
+        texts.append(" ".join(words))
+        for share in (0.005, 0.01, 0.02, 0.025, 0.03, 0.05):
+            texts.append(" ".join(_text(1) + "x" if _random.random() < share else w for w in words))
+    parent = list(range(len(texts)))
+
+    def root(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    for i in range(len(texts)):
+        for j in range(i - i % 7, i):
+            if _is_near(texts[i], texts[j]):
+                low, high = sorted((root(i), root(j)))
+                parent[high] = low
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {i: root(i) for i in range(len(texts))}
+
+
 def test_main_text():
     page = ("<body><nav><a>Home</a> <a>News</a></nav><div class='cookie-notice'>We use cookies a lot here</div><article><h1>A "
             "&amp; B</h1><p>Some <b>bo</b>ld\n text.</p><script>var x = '<p>';</script></article><div id=comments>me too</div>")

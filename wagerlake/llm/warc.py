@@ -42,13 +42,18 @@ def write_pages(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z")
     Of records with equal payloads of at least ``MIN_REVISIT_BYTES`` bytes, that
     with the smallest page_id is a response and the others revisit it; rows
     that repeat the smallest page_id are responses as well. Null pages have an
-    empty payload.
+    empty payload, and an empty table gives no records.
+
+    Only digests are shuffled to find repeats. Their list is stored first, so
+    that Spark knows its size and sends it to the pages while it is small; a
+    longer one is joined by shuffling the pages once.
     """
     payload = F.coalesce("html", F.lit(""))
     records = pages.select("page_id", "url", payload.alias("payload"), F.octet_length(payload).alias("bytes"),
                            F.sha2(payload, 256).alias("digest"))
-    repeated = (records.where(F.col("bytes") >= MIN_REVISIT_BYTES).groupBy("digest")
-                .agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    repeated = staged(records.where(F.col("bytes") >= MIN_REVISIT_BYTES).groupBy("digest")
+                      .agg(F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id"))
+                      .where("first_id < last_id").drop("last_id"), "repeated-pages")
     marked = records.join(repeated, "digest", "left").withColumn(
         "revisit", F.coalesce(F.col("page_id") > F.col("first_id"), F.lit(False)))
     record_id = lambda column: F.concat(F.lit("<urn:page:"), F.col(column).cast("string"), F.lit(">"))
@@ -105,13 +110,18 @@ def _candidates(spark: SparkSession, path: str, content: str | None = None) -> D
     return lines.mapInArrow(parse, _CANDIDATES)
 
 
-def _placed(candidates: DataFrame) -> DataFrame:
-    """``candidates`` with ``start``, the offset of their first byte in the
-    file, and ``next``, where the following record starts. Offsets within
-    blocks are known, so only the blocks' sizes are summed."""
+def _block_starts(candidates: DataFrame) -> DataFrame:
+    """(file, block, base): the offset in its file of each block's first
+    candidate. Offsets within blocks are known, so only the blocks' sizes are
+    summed."""
     size = candidates.groupBy("file", "block").agg(F.max(F.col("at") + F.col("size") + len(_SPLIT)).alias("bytes"))
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = size.select("file", "block", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("base"))
+    return size.select("file", "block", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("base"))
+
+
+def _placed(candidates: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``candidates`` with ``start``, the offset of their first byte in the
+    file, and ``next``, where the following record starts."""
     # All but the first candidate of a file lack the magic that they were split at.
     magic = len(_SPLIT) - len(_END)
     content = F.col("base") + F.col("at")
@@ -143,26 +153,29 @@ def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> D
 
     ``digest`` is the SHA-256 of the payload, of the one referred to for
     revisits. Text that looks like a record inside a payload stays part of that
-    payload. A record cut off at the end of its file is left out, and an empty
-    folder gives no rows.
+    payload. A record cut off at the end of its file is left out, as is a file
+    that does not begin with a record, and an empty folder gives no rows.
     """
-    slim = staged(_placed(_candidates(spark, path)).select("file", "block", "at", "start", "next", "size"), "candidates")
-    chain = staged(slim.join(reachable_records(slim), ["file", "start"]).select("file", "block", "at", "start"), "records")
-    columns = ["file", "start", "record_type", "record_id", "refers_to", "uri", "length", "digest", "payload"]
-    found = _candidates(spark, path, "payload" if with_payload else None).join(chain, ["file", "block", "at"])
-    whole = found.where("digest is not null").select(columns)
-    # Payloads that quote the start of a record were split there: join the parts.
+    found = staged(_candidates(spark, path).select("file", "block", "at", "size", "header", "length"), "candidates")
+    blocks = staged(_block_starts(found), "blocks")
+    slim = _placed(found, blocks).select("file", "block", "at", "start", "next")
+    # Payloads that quote the start of a record were split there. The parts of
+    # such payloads are few, so they are found first; all others stay in place.
     order = Window.partitionBy("file").orderBy("start")
-    owners = (slim.select("file", "block", "at", "start").join(chain.select("file", "start", F.lit(True).alias("real")),
-                                                                ["file", "start"], "left")
+    owners = (slim.join(reachable_records(slim).withColumn("real", F.lit(True)), ["file", "start"], "left")
               .withColumn("owner", F.max(F.when(F.col("real"), F.col("start"))).over(order)))
     torn = owners.where("real is null").select("file", "owner").distinct()
-    parts = owners.join(torn, ["file", "owner"], "left_semi").select("file", "block", "at", "owner", F.col("start").alias("place"))
-    texts = (_candidates(spark, path, "all").join(parts, ["file", "block", "at"])
+    parts = staged(owners.join(torn, ["file", "owner"], "left_semi")
+                   .select("file", "block", "at", "start", "owner", "real"), "parts")
+    columns = ["file", "start", "record_type", "record_id", "refers_to", "uri", "length", "digest", "payload"]
+    place = ["file", "block", "at"]
+    whole = (_placed(_candidates(spark, path, "payload" if with_payload else None), blocks)
+             .join(parts.where("real is null").select(place), place, "left_anti").where("digest is not null"))
+    texts = (_candidates(spark, path, "all").join(parts.select(*place, "owner", F.col("start").alias("place")), place)
              .groupBy("file", F.col("owner").alias("start"))
              .agg(F.sort_array(F.collect_list(F.struct("place", "header", "payload", "length", "record_type", "record_id",
                                                        "refers_to", "uri", "size"))).alias("parts")))
-    return whole.union(_joined(texts).select(columns))
+    return whole.select(columns).union(_joined(texts).select(columns))
 
 
 def _joined(texts: DataFrame) -> DataFrame:
@@ -172,6 +185,8 @@ def _joined(texts: DataFrame) -> DataFrame:
             rows = []
             for row in batch.to_pylist():
                 first = row["parts"][0]
+                if first["header"] is None or first["length"] is None:
+                    continue
                 raw = _SPLIT.encode().join(p["payload"] for p in row["parts"])
                 payload = raw[first["header"]:][:first["length"]]
                 torn = first["header"] + first["length"] > first["size"]
@@ -191,8 +206,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = work_folder(spark, "archives")
     write_pages(read_table(spark, folder, "pages"), path)
     number = lambda column: F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
-    records = read_records(spark, path, with_payload=False).select(
-        number("record_id").alias("page_id"), "length", "digest", "record_type", number("refers_to").alias("refers_to"))
+    records = staged(read_records(spark, path, with_payload=False).select(
+        number("record_id").alias("page_id"), "length", "digest", "record_type", number("refers_to").alias("refers_to")),
+        "records")
     originals = records.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to"), "digest").agg(
         F.max("length").alias("original_length"))
     return records.join(originals, ["refers_to", "digest"], "left").select(
