@@ -66,8 +66,11 @@ class _Inputs:
             "start_date", F.date_add("start_date", F.col("duration_days")))).alias("snapshot_date"))
         ends = exps.select(F.to_date("planned_end_at").alias("snapshot_date")).where(
             F.col("snapshot_date").isNotNull())
-        days = run.unionByName(ends).distinct()
-        return self._kept("features", player_features_on(inputs.player_days(self.spark, self.folder), days))
+        return self._kept("features", self.features_on(run.unionByName(ends).distinct()))
+
+    def features_on(self, days: DataFrame) -> DataFrame:
+        """Feature snapshots of the given days (snapshot_date)."""
+        return player_features_on(inputs.player_days(self.spark, self.folder), days)
 
     @cached_property
     def assignments(self) -> DataFrame:
@@ -114,12 +117,20 @@ class _Inputs:
         return monitor_ops.experiment_outcomes(self.experiments, srm, srm_days, checks)
 
 
+def _assignment_inputs(spark: SparkSession, folder: str) -> _Inputs:
+    """Inputs with the features of start days only, which is all that
+    assignment reads."""
+    job = _Inputs(spark, folder)
+    job.features = job.features_on(job.experiments.select(F.col("start_date").alias("snapshot_date")).distinct())
+    return job
+
+
 def assign_variants(spark: SparkSession, folder: str) -> DataFrame:
-    return _Inputs(spark, folder).assignments
+    return _assignment_inputs(spark, folder).assignments
 
 
 def assignment_srm(spark: SparkSession, folder: str) -> DataFrame:
-    job = _Inputs(spark, folder)
+    job = _assignment_inputs(spark, folder)
     return assign_ops.assignment_srm(job.assignments, job.experiments)
 
 
@@ -201,14 +212,15 @@ def experiment_run_job(spark: SparkSession, folder: str) -> DataFrame:
     feats = spark.read.parquet(f"{root}/features")
     inputs.experiments(spark, folder).write.mode("errorifexists").parquet(f"{root}/experiments")
     exps = spark.read.parquet(f"{root}/experiments")
-    job = _Inputs(spark, folder, features=feats, experiments=exps)
-    (job.assignments.write.mode("errorifexists").partitionBy("experiment_id")
+    job = _Inputs(spark, folder, features=feats, experiments=exps, stored=True)
+    (assign_ops.assign_variants(feats, exps).write.mode("errorifexists").partitionBy("experiment_id")
      .json(f"{root}/assignments"))
     job.assignments = spark.read.schema(
         "player_id STRING, bucket INT, variant STRING, assigned_on DATE, experiment_id STRING"
     ).json(f"{root}/assignments")
-    job.exposures.write.mode("errorifexists").partitionBy("dt").parquet(f"{root}/exposures")
-    job.exposures = spark.read.schema(job.exposures.schema).parquet(f"{root}/exposures")
+    exposures = exposure_ops.recorded_exposures(job.decisions)
+    exposures.write.mode("errorifexists").partitionBy("dt").parquet(f"{root}/exposures")
+    job.exposures = spark.read.schema(exposures.schema).parquet(f"{root}/exposures")
     job.outcomes().write.mode("errorifexists").parquet(f"{root}/outcomes")
     outcomes = spark.read.parquet(f"{root}/outcomes")
     analysed = outcomes.where(F.col("analysed")).select("experiment_id")

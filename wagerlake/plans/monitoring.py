@@ -122,11 +122,12 @@ def scope_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_look_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Drill-down reports for every daily, hourly and retention alert."""
-    daily = inputs.daily(spark, folder)
+    """Drill-down reports for every daily, hourly and retention alert. The
+    daily and hourly series feed several parts each, so both are stored once."""
+    daily = staged(inputs.daily(spark, folder), "daily")
     comparison = diag_ops.site_vs_baseline(daily)
     daily_alerts = anomaly_ops.ewma_anomalies(daily).where(F.col("is_anomaly"))
-    mon = inputs.monitoring(spark, folder)
+    mon = staged(inputs.monitoring(spark, folder), "monitoring")
     return diag_ops.first_look_reports(
         daily_alerts, comparison, diag_ops.game_breakdown(inputs.events(spark, folder), daily),
         diag_ops.co_movement(comparison), anomaly_ops.hourly_anomalies(mon),
