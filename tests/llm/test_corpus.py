@@ -260,6 +260,20 @@ def test_language_model_counts(spark, docs):
     assert by_id[1].n_tokens == 1 and by_id[1].base_score == pytest.approx(np.log10(2.1 / 6.4))
 
 
+def test_language_model_keeps_texts_in_short_runs(spark):
+    texts = spark.range(0, 9, 1, 1).selectExpr("id as doc_id", "id < 8 as trained", "repeat(concat('w', id, ' x '), 30000) as text")
+    chunks = language_model._chunks(texts).localCheckpoint()
+    runs = language_model._counted(chunks, language_model._answers(chunks, 4)).collect()
+    assert chunks.count() == 1 and sorted(i for r in runs for i in r.ids) == list(range(9))
+    for run in runs:
+        assert sum(run.lengths) == len(run.tokens) // 4 <= language_model.RUN_TOKENS
+        tokens, seen, paired = (np.frombuffer(run[n], dtype=np.uint32) for n in ("tokens", "seen", "paired"))
+        for i, first in zip(run.ids, np.cumsum([0, *run.lengths])):
+            own = 30000 if i < 8 else 0
+            assert seen[tokens[first:first + 2]].tolist() == [own, 240000]
+            assert paired[first:first + 3].tolist() == [own // 30000, own, max(own - 1, 0)]
+
+
 def test_secrets_are_no_plain_words_and_names_keep_their_script(spark):
     # Made-up credentials and names for the test.
     texts = ["Password: ________", "Your token: required", 'password = "________"', "api_key=a_______ and token: Ab12_____",

@@ -12,7 +12,8 @@ Neither the counts nor the texts fit on one machine, so they meet by key:
 2. Each chunk sends its distinct words and word pairs, with its training
    counts, to the part of the key space they belong to. A part adds up the
    counts and answers every chunk. A frequent word is one key per chunk.
-3. Chunks join their answers and hold then all counts that their texts need.
+3. Chunks join their answers and have then all counts that their texts need.
+   They go on in runs of about ``RUN_TOKENS`` tokens, each with its own counts.
 """
 
 from __future__ import annotations
@@ -32,8 +33,10 @@ from wagerlake.sources.tables import read_table
 
 CHUNK_TOKENS = 2_000_000
 PART_KEYS = 1_500_000
-#: Tokens of a chunk that are estimated at a time.
+#: Tokens of a chunk that are stored and estimated together.
 RUN_TOKENS = 200_000
+#: The keys of a chunk are sorted range by range, told by so many leading bits.
+RANGE_BITS = 4
 SMOOTHING = 0.1
 #: Contexts are grouped by the logarithm of their count, and the evidence of
 #: each group by that of the two estimates' ratio, 20 steps per factor e.
@@ -45,11 +48,27 @@ _KEY_BYTES = 7
 
 def _pairs(words: np.ndarray, tokens: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """A hash of each token with the one before it; a text starts after an end."""
-    hashes = words[tokens]
-    before = np.empty_like(hashes)
-    before[1:] = hashes[:-1]
-    before[begins] = _END
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + hashes)
+    pairs = np.empty(len(tokens), dtype=np.uint64)
+    pairs[1:] = words[tokens[:-1]]
+    pairs[begins] = _END
+    for first in range(0, len(tokens), RUN_TOKENS):
+        run = slice(first, first + RUN_TOKENS)
+        pairs[run] = mix(pairs[run] * np.uint64(0x9E3779B97F4A7C15) + words[tokens[run]])
+    return pairs
+
+
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order, and the place of each hash among them.
+    Sorting range by range takes a fraction of the memory of one sort."""
+    keys, places, count = [], np.empty(len(hashes), dtype=np.uint32), 0
+    ranges = (hashes >> np.uint64(64 - RANGE_BITS)).astype(np.uint8)
+    for number in range(1 << RANGE_BITS):
+        inside = np.flatnonzero(ranges == number)
+        found, which = np.unique(hashes[inside], return_inverse=True)
+        places[inside] = which + count
+        keys.append(found)
+        count += len(found)
+    return np.concatenate(keys), places
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
@@ -60,11 +79,13 @@ def _chunks(docs: DataFrame) -> DataFrame:
         ids, trained, lengths, hashes, size = [], [], [], [], 0
 
         def chunk() -> pa.RecordBatch:
-            words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
+            joined = np.concatenate(hashes)
+            hashes.clear()
+            words, tokens = _distinct(joined)
             return pa.record_batch(
                 [pa.array([uuid.uuid4().int >> 65]), pa.array([ids], pa.list_(pa.int64())), pa.array([trained], pa.list_(pa.bool_())),
                  pa.array([np.concatenate(lengths)], pa.list_(pa.int32())), pa.array([words.tobytes()], pa.binary()),
-                 pa.array([tokens.astype(np.uint32).tobytes()], pa.binary())],
+                 pa.array([tokens.tobytes()], pa.binary())],
                 names=["chunk", "ids", "trained", "lengths", "words", "tokens"])
 
         for batch in batches:
@@ -85,11 +106,23 @@ def _chunks(docs: DataFrame) -> DataFrame:
                                    "words binary, tokens binary")
 
 
-def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _numbers(batch: pa.RecordBatch, i: int, name: str, kind: type = np.uint32) -> np.ndarray:
+    """The numbers that a binary column holds in row ``i``, not copied."""
+    return np.frombuffer(batch.column(name)[i].as_buffer(), dtype=kind)
+
+
+def _lengths(batch: pa.RecordBatch, i: int) -> np.ndarray:
+    return batch.column("lengths")[i].values.to_numpy().astype(np.int64)
+
+
+def _trained(batch: pa.RecordBatch, i: int) -> np.ndarray:
+    return batch.column("trained")[i].values.to_numpy(zero_copy_only=False)
+
+
+def _unpack(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(lengths, first token of each text, word hashes, tokens) of a chunk."""
-    lengths = np.array(row["lengths"], dtype=np.int64)
-    return (lengths, np.cumsum(lengths) - lengths, np.frombuffer(row["words"], dtype=np.uint64),
-            np.frombuffer(row["tokens"], dtype=np.uint32).astype(np.int64))
+    lengths = _lengths(batch, i)
+    return lengths, np.cumsum(lengths) - lengths, _numbers(batch, i, "words", np.uint64), _numbers(batch, i, "tokens")
 
 
 def _answers(chunks: DataFrame, parts: int) -> DataFrame:
@@ -101,18 +134,17 @@ def _answers(chunks: DataFrame, parts: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                lengths, begins, words, tokens = _unpack(row)
-                weights = np.repeat(np.array(row["trained"], dtype=np.float64), lengths)
-                pairs, which = np.unique(_pairs(words, tokens, begins), return_inverse=True)
-                for kind, keys, places in ((0, words, tokens), (1, pairs, which)):
-                    counts = np.bincount(places, weights=weights, minlength=len(keys)).astype(np.uint32)
+                lengths, begins, words, tokens = _unpack(batch, i)
+                trained = np.repeat(_trained(batch, i), lengths)
+                for kind in (0, 1):
+                    keys, places = _distinct(_pairs(words, tokens, begins)) if kind else (words, tokens)
+                    counts = np.bincount(places[trained], minlength=len(keys)).astype(np.uint32)
                     bounds = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
                     filled = np.flatnonzero(np.diff(bounds))
                     # Pairs go without their lowest byte: what is left still tells them apart.
                     short = keys.view(np.uint8).reshape(-1, 8)[:, 8 - (_KEY_BYTES if kind else 8):]
                     yield pa.record_batch(
-                        [pa.array(np.full(len(filled), row["chunk"])), pa.array(np.full(len(filled), kind, np.int32)),
+                        [pa.array(np.full(len(filled), batch.column("chunk")[i].as_py())), pa.array(np.full(len(filled), kind, np.int32)),
                          pa.array(filled.astype(np.int32)),
                          pa.array([short[bounds[p]:bounds[p + 1]].tobytes() for p in filled], pa.binary()),
                          pa.array([counts[bounds[p]:bounds[p + 1]].tobytes() for p in filled], pa.binary())],
@@ -141,44 +173,47 @@ def _answers(chunks: DataFrame, parts: int) -> DataFrame:
 
 
 def _counted(chunks: DataFrame, answers: DataFrame) -> DataFrame:
-    """Chunks with the training counts of every token (``seen``) and of the
-    token with its predecessor (``paired``)."""
+    """The texts of the chunks in runs of about ``RUN_TOKENS``, with the place
+    of every token among the run's words, the training counts of these words
+    (``seen``) and of every token with its predecessor (``paired``)."""
     lists = answers.groupBy("chunk").agg(
         F.sort_array(F.collect_list(F.struct("kind", "part", "counts"))).alias("answers"))
 
     def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                _, begins, words, tokens = _unpack(row)
-                seen, paired = (np.frombuffer(b"".join(a["counts"] for a in row["answers"] if a["kind"] == k),
-                                              dtype=np.uint32) for k in (0, 1))
-                _, which = np.unique(_pairs(words, tokens, begins), return_inverse=True)
-                yield pa.record_batch([*[batch.column(n).slice(i, 1) for n in ("ids", "trained", "lengths", "tokens")],
-                                       pa.array([seen.tobytes()], pa.binary()),
-                                       pa.array([paired[which].tobytes()], pa.binary())],
-                                      names=["ids", "trained", "lengths", "tokens", "seen", "paired"])
+                lengths, begins, words, tokens = _unpack(batch, i)
+                answered = batch.column("answers")[i].values
+                kinds, counts = answered.field("kind").to_numpy(), answered.field("counts")
+                seen, paired = (np.frombuffer(b"".join(counts.filter(pa.array(kinds == k)).to_pylist()), dtype=np.uint32)
+                                for k in (0, 1))
+                paired = paired[_distinct(_pairs(words, tokens, begins))[1]]
+                ends, places, first = begins + lengths, np.empty(len(words), dtype=np.uint32), 0
+                while first < len(lengths):
+                    last = max(first + 1, int(np.searchsorted(ends, begins[first] + RUN_TOKENS, side="right")))
+                    run = slice(begins[first], ends[last - 1])
+                    own = np.unique(tokens[run])
+                    places[own] = np.arange(len(own))
+                    yield pa.record_batch(
+                        [*[pa.ListArray.from_arrays([0, last - first], batch.column(n)[i].values[first:last]) for n in ("ids", "trained", "lengths")],
+                         *[pa.array([v.tobytes()], pa.binary()) for v in (places[tokens[run]], seen[own], paired[run])]],
+                        names=["ids", "trained", "lengths", "tokens", "seen", "paired"])
+                    first = last
 
     return chunks.join(lists, "chunk").mapInArrow(
         put, "ids array<long>, trained array<boolean>, lengths array<int>, tokens binary, seen binary, paired binary")
 
 
-def _estimates(row: dict) -> Iterator[tuple[np.ndarray, ...]]:
-    """The texts of a chunk in runs of about ``RUN_TOKENS``: (texts, lengths,
-    tokens, token before each, count of each token, of its predecessor, of both)."""
-    lengths = np.array(row["lengths"], dtype=np.int64)
-    ends = np.cumsum(lengths)
-    tokens, seen, paired = (np.frombuffer(row[n], dtype=np.uint32) for n in ("tokens", "seen", "paired"))
-    first = 0
-    while first < len(lengths):
-        begin = ends[first] - lengths[first]
-        last = max(first + 1, int(np.searchsorted(ends, begin + RUN_TOKENS, side="right")))
-        place, own = slice(begin, ends[last - 1]), tokens[begin:ends[last - 1]].astype(np.int64)
-        previous = np.roll(own, 1)
-        previous[ends[first:last] - lengths[first:last] - begin] = own[-1]  # every text ends alike, and starts after an end
-        yield (slice(first, last), lengths[first:last], own, previous, seen[own].astype(np.float64),
-               seen[previous].astype(np.float64), paired[place].astype(np.float64))
-        first = last
+def _estimates(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, ...]:
+    """Of a run of texts: (lengths, tokens, token before each, count of each
+    token, of its predecessor, of both)."""
+    lengths = _lengths(batch, i)
+    tokens, seen, paired = (_numbers(batch, i, n) for n in ("tokens", "seen", "paired"))
+    tokens = tokens.astype(np.int64)
+    previous = np.roll(tokens, 1)
+    previous[np.cumsum(lengths) - lengths] = tokens[-1]  # every text ends alike, and starts after an end
+    return (lengths, tokens, previous, seen[tokens].astype(np.float64), seen[previous].astype(np.float64),
+            paired.astype(np.float64))
 
 
 def _own_counts(texts: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -199,19 +234,17 @@ def learn_weights(counted: DataFrame, total: int, distinct: int) -> np.ndarray:
         bins = np.zeros(CONTEXT_BUCKETS * RATIO_BINS, dtype=np.int64)
         for batch in batches:
             for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                trained = np.array(row["trained"], dtype=bool)
-                for place, lengths, tokens, previous, seen, before, paired in _estimates(row):
-                    texts = np.repeat(np.arange(len(lengths)), lengths)
-                    pair_ids = np.unique(previous << 32 | tokens, return_inverse=True)[1]
-                    rest = total - np.repeat(lengths, lengths)
-                    context = before - _own_counts(texts, previous)
-                    single = (seen - _own_counts(texts, tokens) + SMOOTHING) / (rest + SMOOTHING * (distinct + 1))
-                    pair = (paired - _own_counts(texts, pair_ids)) / np.maximum(context, 1)
-                    use = np.repeat(trained[place], lengths) & (context > 0)
-                    ratio = np.log(np.maximum(pair[use], 1e-300) / single[use])
-                    bin_ = np.clip(np.round(ratio * 20) + RATIO_BINS // 2, 0, RATIO_BINS - 1).astype(np.int64)
-                    bins += np.bincount(_bucket(context[use]) * RATIO_BINS + bin_, minlength=len(bins))
+                lengths, tokens, previous, seen, before, paired = _estimates(batch, i)
+                texts = np.repeat(np.arange(len(lengths)), lengths)
+                pair_ids = np.unique(previous << 32 | tokens, return_inverse=True)[1]
+                rest = total - np.repeat(lengths, lengths)
+                context = before - _own_counts(texts, previous)
+                single = (seen - _own_counts(texts, tokens) + SMOOTHING) / (rest + SMOOTHING * (distinct + 1))
+                pair = (paired - _own_counts(texts, pair_ids)) / np.maximum(context, 1)
+                use = np.repeat(_trained(batch, i), lengths) & (context > 0)
+                ratio = np.log(np.maximum(pair[use], 1e-300) / single[use])
+                bin_ = np.clip(np.round(ratio * 20) + RATIO_BINS // 2, 0, RATIO_BINS - 1).astype(np.int64)
+                bins += np.bincount(_bucket(context[use]) * RATIO_BINS + bin_, minlength=len(bins))
         found = np.flatnonzero(bins)
         yield pa.record_batch([pa.array(found), pa.array(bins[found])], names=["bin", "n"])
 
@@ -271,18 +304,16 @@ def _scored(chunks: DataFrame, parts: int) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                ids = batch.column("ids")[i].values
-                for place, lengths, _, _, seen, before, paired in _estimates(row):
-                    single = (seen + SMOOTHING) / (total + SMOOTHING * (distinct + 1))
-                    weight = np.where(before > 0, weights[_bucket(before)], 0)
-                    mixed = weight * paired / np.maximum(before, 1) + (1 - weight) * single
-                    begins = np.cumsum(lengths) - lengths
-                    yield pa.record_batch(
-                        [ids[place.start:place.stop], pa.array(lengths),
-                         pa.array(np.add.reduceat((seen > 0).astype(np.int64), begins)), pa.array(np.full(len(lengths), total)),
-                         pa.array(np.add.reduceat(np.log10(single), begins)), pa.array(np.add.reduceat(np.log10(mixed), begins))],
-                        names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+                lengths, _, _, seen, before, paired = _estimates(batch, i)
+                single = (seen + SMOOTHING) / (total + SMOOTHING * (distinct + 1))
+                weight = np.where(before > 0, weights[_bucket(before)], 0)
+                mixed = weight * paired / np.maximum(before, 1) + (1 - weight) * single
+                begins = np.cumsum(lengths) - lengths
+                yield pa.record_batch(
+                    [batch.column("ids")[i].values, pa.array(lengths),
+                     pa.array(np.add.reduceat((seen > 0).astype(np.int64), begins)), pa.array(np.full(len(lengths), total)),
+                     pa.array(np.add.reduceat(np.log10(single), begins)), pa.array(np.add.reduceat(np.log10(mixed), begins))],
+                    names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return staged(counted.mapInArrow(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"), "scores")
