@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
+import subprocess
+import sys
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +34,40 @@ def test_landing_twice_doubles_rows(spark, small_dir):
     assert back.exceptAll(src.unionByName(src)).count() == 0
 
 
+LANDING = """
+import sys
+from wagerlake.session import build_session
+from wagerlake.sources.lake import land_raw_events
+from wagerlake.sources.tables import RAW_EVENT_SCHEMA
+
+spark = build_session("local[1]")
+days = spark.range(3000).selectExpr("to_json(struct(cast(id as string) event_id, date_add(date'2026-05-01', int(id % 9)) dt)) j")
+land_raw_events(days.selectExpr(f"from_json(j, '{RAW_EVENT_SCHEMA.simpleString()}') r").select("r.*"), sys.argv[1])
+spark.stop()
+"""
+
+
+def test_landing_does_not_gather_records_in_memory(scratch):
+    settings = f"--conf spark.eventLog.enabled=true --conf spark.eventLog.dir=file://{scratch} --conf spark.eventLog.compress=false " \
+               "--conf spark.eventLog.rolling.enabled=false pyspark-shell"
+    root = str(Path(__file__).resolve().parent.parent)
+    subprocess.run([sys.executable, "-c", LANDING, f"{scratch}/raw"], check=True, cwd=root,
+                   env=os.environ | {"PYSPARK_SUBMIT_ARGS": settings, "PYTHONPATH": root})
+    events = [json.loads(line) for log in Path(scratch).iterdir() if log.is_file() for line in log.open()]
+    tasks = [e["Task Metrics"] for e in events if e["Event"] == "SparkListenerTaskEnd"]
+    assert sum(t["Output Metrics"]["Records Written"] for t in tasks) == 3000
+    assert {t["Peak Execution Memory"] for t in tasks} == {0}
+
+
+def test_landing_more_days_than_files_stay_open(spark, small_dir, scratch, monkeypatch):
+    monkeypatch.setattr(lake, "OPEN_DAYS", 2)
+    raw = spark.read.parquet(os.path.join(small_dir, "raw_events.parquet")).orderBy("event_id")
+    lake.land_raw_events(raw, f"{scratch}/raw")
+    back = lake.read_raw_events(spark, f"{scratch}/raw")
+    assert back.count() == raw.count() and back.exceptAll(raw).count() == 0
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_lake_build_rerun_is_identical(spark, small_dir):
     raw = spark.read.parquet(os.path.join(small_dir, "raw_events.parquet"))
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "lake")
